@@ -37,20 +37,28 @@ stopped AS (
 )"""
 
 
+def seq_dot(a: str, b: str) -> str:
+    """Dot product of two DOUBLE lists accumulated in element order."""
+    return f"list_reduce(list_transform(list_zip({a}, {b}), lambda p: p[1] * p[2]), lambda u, v: u + v)"
+
+
 def embedded_cte(dim: int, name: str = "embedded", source: str = "stopped") -> str:
-    """CTE ``name``: every row of ``source`` plus ``features`` of width ``dim``."""
+    """CTE ``name``: every row of ``source`` plus ``features`` of width ``dim``.
+
+    Known tokens' vectors are added in token order, then divided by the stop-token count.
+    """
     return f"""
 wv_{name} AS (SELECT DISTINCT word, vector FROM word_vectors WHERE dim = {dim}),
 tok_{name} AS (
-  SELECT s.mail_id, u.word FROM {source} s, unnest(s.stop_tokens) AS u(word)
-),
-sum_{name} AS (
-  SELECT t.mail_id, g.i, sum(w.vector[g.i]::DOUBLE) AS s
-  FROM tok_{name} t JOIN wv_{name} w ON t.word = w.word, range(1, {dim + 1}) g(i)
-  GROUP BY t.mail_id, g.i
+  SELECT s.mail_id, unnest(s.stop_tokens) AS word, generate_subscripts(s.stop_tokens, 1) AS pos
+  FROM {source} s
 ),
 vec_{name} AS (
-  SELECT mail_id, list(s ORDER BY i) AS sums FROM sum_{name} GROUP BY mail_id
+  SELECT t.mail_id,
+    list_reduce(list(w.vector::DOUBLE[] ORDER BY t.pos),
+                lambda a, b: list_transform(list_zip(a, b), lambda p: p[1] + p[2])) AS sums
+  FROM tok_{name} t JOIN wv_{name} w ON t.word = w.word
+  GROUP BY t.mail_id
 ),
 {name} AS (
   SELECT s.*,
