@@ -88,7 +88,7 @@ WITH c AS (
   WHERE body IS NOT NULL AND class IS NOT NULL GROUP BY class
 )
 SELECT class, n,
-  (row_number() OVER (ORDER BY n DESC, class::BLOB ASC) - 1)::DOUBLE AS code
+  (row_number() OVER (ORDER BY n DESC, encode(class) ASC) - 1)::DOUBLE AS code
 FROM c
 """
 
