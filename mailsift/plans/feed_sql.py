@@ -45,7 +45,9 @@ SELECT line_id, NULL::INTEGER AS pos, stream, received_at, 'malformed_line' AS r
        value AS raw
 FROM parsed WHERE recs IS NULL
 UNION ALL
-SELECT line_id, pos, stream, received_at, reason, rec::VARCHAR AS raw
+SELECT line_id, pos, stream, received_at, reason,
+  CASE WHEN json_type(rec) = 'NULL' THEN 'null'
+       ELSE to_json(json_extract_string(rec, '$[*]'))::VARCHAR END AS raw
 FROM judged WHERE reason IS NOT NULL
 """
 

@@ -21,11 +21,10 @@ def test_feed_job_matches_sql(spark, data_root, job, sql, key, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_quarantine_matches_sql_on_reasons(spark, data_root, scale):
+def test_quarantine_matches_sql(spark, data_root, scale):
     tables_dir = os.path.join(data_root, scale)
-    df = feed.quarantine_feed(spark, tables_dir).drop("raw")
-    sql = f"SELECT * EXCLUDE (raw) FROM ({feed_sql.QUARANTINE_FEED})"
-    assert_matches_sql(df, tables_dir, sql, ["line_id", "pos"])
+    df = feed.quarantine_feed(spark, tables_dir)
+    assert_matches_sql(df, tables_dir, feed_sql.QUARANTINE_FEED, ["line_id", "pos"])
 
 
 def test_accepted_plus_rejected_cover_all_records(spark, sf_mid):
