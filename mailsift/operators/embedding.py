@@ -107,50 +107,72 @@ def _collect_model(model: DataFrame, dim: int, max_bytes: int):
     return words, matrix
 
 
+class FrozenEmbedding:
+    """A word-vector model of one width, prepared once and applied to any token column.
+
+    The model is collected and broadcast once (when it fits ``max_broadcast_bytes``), so a
+    stream applying it to every micro-batch ships it only once.
+    """
+
+    def __init__(self, word_vectors: DataFrame, dim: int,
+                 max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES):
+        self.dim = dim
+        self.model = word_vector_model(word_vectors, dim)
+        spark: SparkSession = word_vectors.sparkSession
+        shipped = _collect_model(self.model, dim, max_broadcast_bytes)
+        self.udf = None
+        if shipped is not None:
+            ship_package(spark)
+            bc = spark.sparkContext.broadcast(shipped)
+
+            @F.pandas_udf(T.ArrayType(T.DoubleType()))
+            def _embed(tokens: pd.Series) -> pd.Series:
+                return _embed_series(tokens, bc, dim)
+
+            self.udf = _embed
+
+    def apply(self, df: DataFrame, tokens_col: str = "stop_tokens", out_col: str = "features",
+              key: str | list[str] | None = None) -> DataFrame:
+        if self.udf is not None:
+            return df.withColumn(out_col, self.udf(F.col(tokens_col)))
+        if key is None:
+            raise ValueError("a unique key is needed to embed with a model too large to broadcast")
+        return embed_by_join(df, self.model, self.dim, key, tokens_col, out_col)
+
+
 def embed(
     df: DataFrame,
     word_vectors: DataFrame,
     dim: int,
     tokens_col: str = "stop_tokens",
     out_col: str = "features",
-    key: str | None = None,
+    key: str | list[str] | None = None,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add ``out_col`` (ARRAY<DOUBLE> of ``dim``) = mean word vector of ``tokens_col``.
 
-    ``word_vectors`` is the stored table (word, dim, vector).  ``key`` names a unique row key,
-    needed only when the model is too large to broadcast.
+    ``word_vectors`` is the stored table (word, dim, vector).  ``key`` names the unique row
+    key, needed only when the model is too large to broadcast.
     """
-    spark: SparkSession = df.sparkSession
-    model = word_vector_model(word_vectors, dim)
-    shipped = _collect_model(model, dim, max_broadcast_bytes)
-    if shipped is None:
-        if key is None:
-            raise ValueError("a unique key column is needed to embed with a large model")
-        return embed_by_join(df, model, dim, key, tokens_col, out_col)
-    ship_package(spark)
-    bc = spark.sparkContext.broadcast(shipped)
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def _embed(tokens: pd.Series) -> pd.Series:
-        return _embed_series(tokens, bc, dim)
-
-    return df.withColumn(out_col, _embed(F.col(tokens_col)))
+    return FrozenEmbedding(word_vectors, dim, max_broadcast_bytes).apply(
+        df, tokens_col, out_col, key
+    )
 
 
 def embed_by_join(
-    df: DataFrame, model: DataFrame, dim: int, key: str, tokens_col: str, out_col: str
+    df: DataFrame, model: DataFrame, dim: int, key, tokens_col: str, out_col: str
 ) -> DataFrame:
     """Shuffle-based strategy for word-vector models too large to broadcast."""
-    exploded = df.select(key, F.explode(tokens_col).alias("word"))
+    keys = [key] if isinstance(key, str) else list(key)
+    exploded = df.select(*keys, F.explode(tokens_col).alias("word"))
     joined = exploded.join(model, "word", "inner")
-    sums = joined.groupBy(key).agg(
+    sums = joined.groupBy(*keys).agg(
         *[F.sum(F.col("vector")[i]).alias(f"_s{i}") for i in range(dim)]
     )
     n = F.greatest(F.size(tokens_col), F.lit(1))
     vec = F.array(*[F.coalesce(F.col(f"_s{i}"), F.lit(0.0)) / n for i in range(dim)])
     return (
-        df.join(sums, key, "left")
+        df.join(sums, keys, "left")
         .withColumn(out_col, F.when(F.col(tokens_col).isNotNull(), vec))
         .drop(*[f"_s{i}" for i in range(dim)])
     )

@@ -126,35 +126,40 @@ def _kernel(state_blob: bytes):
     return run
 
 
-def initial_centres(points: DataFrame, batch_col: str = "batch_date", key_col: str = "mail_id"):
+def initial_centres(points: DataFrame, batch_col: str = "batch_date",
+                    key_col: str | list[str] = "mail_id"):
     """c0: the first batch's lowest-key point; c1: that batch's point farthest from c0
     (ties: lowest key).  Fails when the first batch lacks two distinct points."""
+    keys = [key_col] if isinstance(key_col, str) else list(key_col)
     first_batch = points.agg(F.min(batch_col)).first()[0]
     if first_batch is None:
         raise ValueError("k-means needs at least one batch of points")
     fb = points.where(F.col(batch_col) == F.lit(first_batch))
-    p0 = fb.orderBy(key_col).select("x1", "x2").first()
+    p0 = fb.orderBy(*keys).select("x1", "x2").first()
     c0 = np.array([p0.x1, p0.x2])
     d = (F.col("x1") - F.lit(float(c0[0]))) ** 2 + (F.col("x2") - F.lit(float(c0[1]))) ** 2
-    p1 = fb.withColumn("_d", d).orderBy(F.col("_d").desc(), F.col(key_col).asc()).first()
+    p1 = fb.withColumn("_d", d).orderBy(F.col("_d").desc(), *[F.col(k).asc() for k in keys]) \
+        .first()
     if p1 is None or p1._d == 0:
         raise ValueError("the first batch needs two distinct points to seed two clusters")
     return np.array([c0, [p1.x1, p1.x2]])
 
 
 def train(points: DataFrame, centres: np.ndarray, counts=(0, 0), snapshot_dir: str | None = None,
-          batch_col: str = "batch_date", key_col: str = "mail_id") -> DataFrame:
+          batch_col: str = "batch_date", key_col: str | list[str] = "mail_id") -> DataFrame:
     """Fold ``points`` (batch_col, key_col, x1, x2) batch by batch; return the centre
     snapshots (batch_date, cluster, center_x1, center_x2, n), also appended to
     ``snapshot_dir`` after each chunk."""
     spark: SparkSession = points.sparkSession
     ship_package(spark)
     snapshot_dir = snapshot_dir or f"{new_run_dir(spark, 'kmeans')}/snapshots"
-    rows = points.select(F.col(batch_col).alias("batch_date"), F.col(key_col).alias("key"),
-                         "x1", "x2")
+    keys = [key_col] if isinstance(key_col, str) else list(key_col)
+    key_names = [f"_k{i}" for i in range(len(keys))]
+    rows = points.select(F.col(batch_col).alias("batch_date"),
+                         *[F.col(k).alias(n) for k, n in zip(keys, key_names)], "x1", "x2")
     n = rows.count()
     chunks = max(1, math.ceil(n / CHUNK_ROWS))
-    order = ["batch_date", "key"]
+    order = ["batch_date", *key_names]
     if chunks == 1:
         staged = rows.withColumn("chunk", F.lit(0))
     else:

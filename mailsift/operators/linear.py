@@ -320,21 +320,25 @@ def train_linear(
     shards: int = 1,
     start: LinearState | None = None,
     snapshot_dir: str | None = None,
-    batch_col: str = "batch_date",
-    key_col: str = "mail_id",
+    batch_col="batch_date",
+    key_col: str | list[str] = "mail_id",
     sparse: bool = False,
 ) -> DataFrame:
     """Train ``learner`` over ``rows`` batch by batch; return one snapshot per batch.
 
-    ``rows`` has ``batch_col``, ``key_col``, ``label`` and either ``features`` (dense
-    ARRAY<DOUBLE> of ``dim``) or, with ``sparse=True``, ``indices`` / ``values``.  Snapshots
-    (batch_date, n_rows, weights, intercept, steps, t) are appended to ``snapshot_dir`` after
-    each chunk; when it already holds snapshots, training resumes after the newest one.
+    ``rows`` has the batch column (a name or a Column), the ordering key column(s), ``label``
+    and either ``features`` (dense ARRAY<DOUBLE> of ``dim``) or, with ``sparse=True``,
+    ``indices`` / ``values``.  Within a batch rows are folded in ascending key order; shards
+    use the first key column.  Snapshots (batch_date, n_rows, weights, intercept, steps, t)
+    are appended to ``snapshot_dir`` after each chunk; when it already holds snapshots,
+    training resumes after the newest one.
     """
     if learner not in LEARNERS:
         raise ValueError(f"unknown learner {learner!r}")
     spark = rows.sparkSession
     ship_package(spark)
+    keys = [key_col] if isinstance(key_col, str) else list(key_col)
+    batch = F.col(batch_col) if isinstance(batch_col, str) else batch_col
     state = start or LinearState.initial(dim)
     snapshot_dir = snapshot_dir or f"{new_run_dir(spark, 'linear_' + learner)}/snapshots"
     saved = _snapshots_so_far(spark, snapshot_dir)
@@ -343,13 +347,14 @@ def train_linear(
         if last:
             r = last[0]
             state = LinearState.initial(dim, r.weights, r.intercept, r.t, r.steps)
-            rows = rows.where(F.col(batch_col) > F.lit(r.batch_date))
+            rows = rows.where(batch > F.lit(r.batch_date))
 
-    cols = [F.col(batch_col).alias("batch_date"), F.col(key_col).alias("key"),
+    key_names = [f"_k{i}" for i in range(len(keys))]
+    cols = [batch.alias("batch_date"), *[F.col(k).alias(n) for k, n in zip(keys, key_names)],
             F.col("label").cast("double").alias("label"),
-            (F.pmod(F.col(key_col), F.lit(shards)) if shards > 1 else F.lit(0)).alias("shard")]
+            (F.pmod(F.col(keys[0]), F.lit(shards)) if shards > 1 else F.lit(0)).alias("shard")]
     cols += [F.col("indices"), F.col("values")] if sparse else [F.col("features")]
-    order = ["batch_date", "shard", "key"]
+    order = ["batch_date", "shard", *key_names]
     row_bytes = 64 + (16 * 64 if sparse else 8 * dim)
     staged, chunks = _chunked(spark, rows.select(*cols), order, row_bytes, "linear_rows")
 

@@ -82,31 +82,32 @@ def assemble(weights: DataFrame, lengths: DataFrame, vocab_size: int) -> DataFra
 
 
 def sparse_tfidf_rows(tokens: DataFrame, vocab: DataFrame, idf: DataFrame,
-                      keep: list[str]) -> DataFrame:
+                      keep: list[str], key: list[str] | None = None) -> DataFrame:
     """One row per mail with ``keep`` columns and its TF-IDF vector as sorted
     ``indices`` / ``values``.  Mails without vocabulary terms get empty arrays.
 
     Columns that depend only on the mail ride along in the grouping keys, so no join back
     to the mail table is needed.
     """
+    key = key or ["mail_id"]
     lookup = F.broadcast(
         vocab.select("term", "term_index").join(idf.select("term_index", "idf"), "term_index")
     )
-    exploded = tokens.select("mail_id", *keep, F.explode_outer("stop_tokens").alias("term"))
+    exploded = tokens.select(*key, *keep, F.explode_outer("stop_tokens").alias("term"))
     counted = (
         exploded.join(lookup, "term", "left")
-        .groupBy("mail_id", *keep, "term_index", "idf")
+        .groupBy(*key, *keep, "term_index", "idf")
         .agg(F.count(F.lit(1)).alias("count"))
     )
     entry = F.when(
         F.col("term_index").isNotNull(),
         F.struct(F.col("term_index").alias("i"), (F.col("count") * F.col("idf")).alias("v")),
     )
-    per_mail = counted.groupBy("mail_id", *keep).agg(
+    per_mail = counted.groupBy(*key, *keep).agg(
         F.array_sort(F.collect_list(entry)).alias("_e")
     )
     return per_mail.select(
-        "mail_id", *keep,
+        *key, *keep,
         F.transform("_e", lambda e: e["i"]).alias("indices"),
         F.transform("_e", lambda e: e["v"]).alias("values"),
     )
