@@ -20,7 +20,9 @@ labelled AS (
   WHERE body IS NOT NULL AND lower(trim(class)) IN ('spam', 'ham')
 )"""
 
-TOKENS_CTE = LABELLED_CTE + f""",
+def tokens_cte(source: str = "labelled") -> str:
+    """CTEs ``tokenized`` and ``stopped``: ``source`` rows with tokens and stop tokens."""
+    return f"""
 tokenized AS (
   SELECT *,
     CASE WHEN regexp_matches(body, '\\A{WS}+\\z') THEN []::VARCHAR[]
@@ -28,7 +30,7 @@ tokenized AS (
                 regexp_replace(lower(replace(body, 'İ', 'i' || chr(775))), '{WS}+\\z', ''),
                 '{WS}')
     END AS tokens
-  FROM labelled
+  FROM {source}
 ),
 stopped AS (
   SELECT *, list_filter(tokens, lambda t: NOT list_contains({stop_words_sql_list()}, lower(t)))
@@ -37,34 +39,41 @@ stopped AS (
 )"""
 
 
+TOKENS_CTE = LABELLED_CTE + "," + tokens_cte("labelled")
+
+
 def seq_dot(a: str, b: str) -> str:
     """Dot product of two DOUBLE lists accumulated in element order."""
     return f"list_reduce(list_transform(list_zip({a}, {b}), lambda p: p[1] * p[2]), lambda u, v: u + v)"
 
 
-def embedded_cte(dim: int, name: str = "embedded", source: str = "stopped") -> str:
+def embedded_cte(dim: int, name: str = "embedded", source: str = "stopped",
+                 key: tuple[str, ...] = ("mail_id",)) -> str:
     """CTE ``name``: every row of ``source`` plus ``features`` of width ``dim``.
 
     Known tokens' vectors are added in token order, then divided by the stop-token count.
     """
+    sk = ", ".join(f"s.{k}" for k in key)
+    tk = ", ".join(f"t.{k}" for k in key)
+    using = ", ".join(key)
     return f"""
 wv_{name} AS (SELECT DISTINCT word, vector FROM word_vectors WHERE dim = {dim}),
 tok_{name} AS (
-  SELECT s.mail_id, unnest(s.stop_tokens) AS word, generate_subscripts(s.stop_tokens, 1) AS pos
+  SELECT {sk}, unnest(s.stop_tokens) AS word, generate_subscripts(s.stop_tokens, 1) AS tpos
   FROM {source} s
 ),
 vec_{name} AS (
-  SELECT t.mail_id,
-    list_reduce(list(w.vector::DOUBLE[] ORDER BY t.pos),
+  SELECT {tk},
+    list_reduce(list(w.vector::DOUBLE[] ORDER BY t.tpos),
                 lambda a, b: list_transform(list_zip(a, b), lambda p: p[1] + p[2])) AS sums
   FROM tok_{name} t JOIN wv_{name} w ON t.word = w.word
-  GROUP BY t.mail_id
+  GROUP BY {tk}
 ),
 {name} AS (
   SELECT s.*,
     CASE WHEN v.sums IS NULL THEN list_transform(range(0, {dim}), lambda k: 0.0::DOUBLE)
          ELSE list_transform(v.sums, lambda x: x / len(s.stop_tokens)) END AS features
-  FROM {source} s LEFT JOIN vec_{name} v USING (mail_id)
+  FROM {source} s LEFT JOIN vec_{name} v USING ({using})
 )"""
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from mailsift.plans import corpus_sql, evaluation_sql, feed_sql, tfidf_sql, training_sql
+from mailsift.plans import (
+    corpus_sql, evaluation_sql, feed_sql, streams_sql, tfidf_sql, training_sql,
+)
 
 
 def reference_sql() -> dict[str, str]:
@@ -39,4 +41,11 @@ def reference_sql() -> dict[str, str]:
         "tfidf": tfidf_sql.TFIDF,
         "assemble_tfidf_features": tfidf_sql.ASSEMBLE_TFIDF_FEATURES,
         "train_perceptron_tfidf": tfidf_sql.TRAIN_PERCEPTRON_TFIDF,
+        "stream_ingest_feed": streams_sql.STREAM_INGEST_FEED,
+        "stream_featurize_feed": streams_sql.STREAM_FEATURIZE_FEED,
+        "stream_score_feed": streams_sql.STREAM_SCORE_FEED,
+        "stream_evaluate_saved_models": streams_sql.STREAM_EVALUATE_SAVED_MODELS,
+        "stream_train_perceptron": streams_sql.STREAM_TRAIN_PERCEPTRON,
+        "stream_train_sgd": streams_sql.STREAM_TRAIN_SGD,
+        "stream_train_passive_aggressive": streams_sql.STREAM_TRAIN_PASSIVE_AGGRESSIVE,
     }
