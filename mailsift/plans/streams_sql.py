@@ -60,13 +60,19 @@ SELECT line_id, pos, model_id, label, margin, prediction FROM scored
 """
 
 STREAM_EVALUATE_SAVED_MODELS = _scored_records() + """,
-c AS (
-  SELECT model_id, learner, dim,
+counted AS (
+  SELECT model_id,
     count(*) FILTER (WHERE label = 0 AND prediction = 0)::BIGINT AS tn,
     count(*) FILTER (WHERE label = 0 AND prediction = 1)::BIGINT AS fp,
     count(*) FILTER (WHERE label = 1 AND prediction = 0)::BIGINT AS fn,
     count(*) FILTER (WHERE label = 1 AND prediction = 1)::BIGINT AS tp
-  FROM scored GROUP BY model_id, learner, dim
+  FROM scored GROUP BY model_id
+),
+c AS (
+  SELECT ch.model_id, ch.learner, ch.dim, coalesce(k.tn, 0)::BIGINT AS tn,
+         coalesce(k.fp, 0)::BIGINT AS fp, coalesce(k.fn, 0)::BIGINT AS fn,
+         coalesce(k.tp, 0)::BIGINT AS tp
+  FROM chosen ch LEFT JOIN counted k USING (model_id)
 )
 SELECT *,
   CASE WHEN tn + fp + fn + tp = 0 THEN 0.0 ELSE (tp + tn)::DOUBLE / (tn + fp + fn + tp) END AS accuracy,
@@ -82,7 +88,7 @@ def stream_train_sql(learner: str, dim: int) -> str:
     new_w, new_b, new_t = _step(learner)
     return f"""
 WITH RECURSIVE {ACCEPTED_CTE}, {embedded_cte(dim, key=KEY)},
-train_rows AS (
+train_rows AS MATERIALIZED (
   SELECT row_number() OVER (ORDER BY received_at, line_id, pos) AS rn, label,
          2.0 * label - 1.0 AS y, features AS x
   FROM embedded WHERE stream = 'train'

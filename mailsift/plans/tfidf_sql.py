@@ -62,7 +62,7 @@ dense AS (
   LEFT JOIN weights w ON w.mail_id = m.mail_id AND w.term_index = g.k
   GROUP BY m.mail_id
 ),
-train_rows AS (
+train_rows AS MATERIALIZED (
   SELECT row_number() OVER (ORDER BY m.batch_date, m.mail_id) AS rn, m.batch_date, m.label,
          2.0 * m.label - 1.0 AS y, d.x
   FROM train_mails m JOIN dense d USING (mail_id)

@@ -127,8 +127,11 @@ def predict_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confusion counts and ratios of each chosen snapshot on the test mails, stored."""
     scored = _scored_snapshots(spark, tables_dir, "test")
+    chosen = snapshots.latest_linear(tables.linear_models(spark, tables_dir)).select(
+        "model_id", "learner", "dim")
+    counts = scored.groupBy("model_id").agg(*confusion_aggs())
     result = (
-        scored.groupBy("model_id", "learner", "dim").agg(*confusion_aggs())
+        chosen.join(counts, "model_id", "left").na.fill(0, ["tn", "fp", "fn", "tp"])
         .select("*", *ratio_columns())
     )
     return write_table(result, f"{new_run_dir(spark, 'evaluate_saved_models')}/results")

@@ -78,6 +78,25 @@ class FeedStream:
         if query.exception() is not None:
             raise RuntimeError(f"stream {name} failed: {query.exception()}")
 
+    def empty_records(self) -> DataFrame:
+        """Accepted records of no lines: the record schema, for jobs that saw no input."""
+        empty = self.spark.createDataFrame([], MAIL_LINES)
+        return feed_source.accepted_records(feed_source.parse_lines(empty))
+
+    def exists(self, table: str) -> bool:
+        try:
+            self.spark.read.parquet(self.path(table)).schema
+            return True
+        except Exception:  # nothing written yet
+            return False
+
+    def table(self, table: str, when_empty: Callable[[], DataFrame]) -> DataFrame:
+        """All epochs of ``table`` (see :func:`landed`), or ``when_empty()`` if no
+        micro-batch wrote to it."""
+        if not self.exists(table):
+            return when_empty()
+        return landed(self.spark, self.path(table), [])
+
     def land(self, batch: DataFrame, epoch: int) -> DataFrame:
         """Decode a micro-batch: write its accepted records and its rejects; return the
         accepted records read back from storage."""

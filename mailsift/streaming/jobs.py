@@ -63,7 +63,7 @@ def ingest(spark: SparkSession, source_dir: str, root: str, **opts) -> DataFrame
     """Land decoded records exactly once; rejects go to the quarantine table."""
     fs = FeedStream(spark, source_dir, root, **opts)
     fs.run(fs.land, "ingest")
-    return landed(spark, fs.path("records"), RECORD_KEY)
+    return fs.table("records", fs.empty_records)
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -76,15 +76,16 @@ def featurize(spark: SparkSession, source_dir: str, root: str, tables_dir: str,
     fs = FeedStream(spark, source_dir, root, **opts)
     emb = FrozenEmbedding(tables.word_vectors(spark, tables_dir), dim)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        recs = fs.land(batch, epoch)
-        feats = emb.apply(_tokens(recs), key=RECORD_KEY).select(
+    def feats_of(recs: DataFrame) -> DataFrame:
+        return emb.apply(_tokens(recs), key=RECORD_KEY).select(
             "line_id", "pos", "stream", "label", "features"
         )
-        fs.write_epoch(feats, "features", epoch)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        fs.write_epoch(feats_of(fs.land(batch, epoch)), "features", epoch)
 
     fs.run(handle, "featurize")
-    return landed(spark, fs.path("features"), RECORD_KEY)
+    return fs.table("features", lambda: feats_of(fs.empty_records()))
 
 
 def _chosen_linear(spark: SparkSession, tables_dir: str):
@@ -128,7 +129,8 @@ def score(spark: SparkSession, source_dir: str, root: str, tables_dir: str, **op
         fs.write_epoch(preds, "predictions", epoch)
 
     fs.run(handle, "score")
-    return landed(spark, fs.path("predictions"), [*RECORD_KEY, "model_id"])
+    return fs.table("predictions",
+                    lambda: _predictions(_tokens(fs.empty_records()), chosen, embedders))
 
 
 def evaluate(spark: SparkSession, source_dir: str, root: str, tables_dir: str,
@@ -148,7 +150,9 @@ def evaluate(spark: SparkSession, source_dir: str, root: str, tables_dir: str,
     fs.run(handle, "evaluate")
     meta = spark.createDataFrame([(s.model_id, s.learner, s.dim) for s in chosen],
                                  "model_id long, learner string, dim int")
-    counts = spark.read.parquet(fs.path("results")).groupBy("model_id").agg(
+    per_epoch = fs.table("results", lambda: _predictions(
+        _tokens(fs.empty_records()), chosen, embedders).groupBy("model_id").agg(*confusion_aggs()))
+    counts = per_epoch.groupBy("model_id").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("tn", "fp", "fn", "tp")]
     )
     full = meta.join(counts, "model_id", "left").na.fill(0, ["tn", "fp", "fn", "tp"])
@@ -170,15 +174,17 @@ def assign_clusters(spark: SparkSession, source_dir: str, root: str, tables_dir:
     c0, c1 = latest[0].c0, latest[0].c1
     emb = FrozenEmbedding(tables.word_vectors(spark, tables_dir), 128)
 
-    def handle(batch: DataFrame, epoch: int) -> None:
-        feats = emb.apply(_tokens(fs.land(batch, epoch)), key=RECORD_KEY)
-        pts = pca.project(feats, loadings)
+    def points_of(recs: DataFrame) -> DataFrame:
+        pts = pca.project(emb.apply(_tokens(recs), key=RECORD_KEY), loadings)
         cluster, _dist = kmeans.nearest(F.col("x1"), F.col("x2"), c0, c1)
-        fs.write_epoch(pts.select("line_id", "pos", "x1", "x2", F.col("label").alias("y_true"),
-                                  cluster.alias("y_pred")), "points", epoch)
+        return pts.select("line_id", "pos", "x1", "x2", F.col("label").alias("y_true"),
+                          cluster.alias("y_pred"))
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        fs.write_epoch(points_of(fs.land(batch, epoch)), "points", epoch)
 
     fs.run(handle, "assign_clusters")
-    return landed(spark, fs.path("points"), RECORD_KEY)
+    return fs.table("points", lambda: points_of(fs.empty_records()))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -262,6 +268,10 @@ def _linear_stream(spark: SparkSession, fs: FeedStream, learner: str, dim: int,
         fs.write_epoch(acc, "scores", epoch)
 
     fs.run(handle, f"train_{learner}")
+    if not fs.exists("snapshots"):
+        return spark.createDataFrame([(0, [0.0] * dim, 0.0, 0)],
+                                     "n_rows long, weights array<double>, intercept double, "
+                                     "steps long")
     saved = spark.read.parquet(fs.path("snapshots"))
     return saved.orderBy(F.col("epoch").desc()).limit(1).select(
         "n_rows", "weights", "intercept", "steps"
@@ -301,9 +311,11 @@ def train_perceptron_tfidf_stream(spark: SparkSession, source_dir: str, root: st
 
 def training_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per micro-batch: records used and training accuracy of the updated model."""
-    return spark.read.parquet(f"{root.rstrip('/')}/scores").select(
-        "epoch_id", "n_rows", "train_accuracy"
-    )
+    path = f"{root.rstrip('/')}/scores"
+    try:
+        return spark.read.parquet(path).select("epoch_id", "n_rows", "train_accuracy")
+    except Exception:  # no micro-batch had records
+        return spark.createDataFrame([], "epoch_id long, n_rows long, train_accuracy double")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -366,6 +378,8 @@ def train_kmeans_stream(spark: SparkSession, source_dir: str, root: str, tables_
         fs.write_epoch(snaps, "day_snapshots", epoch)
 
     fs.run(handle, "train_kmeans")
+    if not fs.exists("day_snapshots"):
+        raise ValueError("the training feed held no usable records to cluster")
     days = effective_days(10 ** 18).drop("epoch")
     pts = spark.read.parquet(fs.path("points")).drop("epoch")
     scores = kmeans.batch_scores(pts, days)
