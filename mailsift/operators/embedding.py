@@ -16,6 +16,8 @@ Two physical strategies, chosen by the size of the word-vector model:
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -50,10 +52,9 @@ def word_vector_model(word_vectors: DataFrame, dim: int) -> DataFrame:
 
 
 def _load_model(bc):
-    key = id(bc.value)
+    key, words, matrix = bc.value
     hit = _MODEL_CACHE.get(key)
     if hit is None:
-        words, matrix = bc.value
         index = pd.Index(words)
         # One extra zero row that unknown words point at.
         ext = np.vstack([matrix, np.zeros((1, matrix.shape[1]))])
@@ -104,7 +105,8 @@ def _collect_model(model: DataFrame, dim: int, max_bytes: int):
     )
     if matrix.shape[1] != dim:
         raise ValueError(f"word vectors are {matrix.shape[1]} wide, expected {dim}")
-    return words, matrix
+    # A unique token names this model in the executors' cache.
+    return uuid.uuid4().hex, words, matrix
 
 
 class FrozenEmbedding:
