@@ -1,0 +1,40 @@
+"""Reuse of stored, frozen feature tables within one Spark application.
+
+A feature table derived from frozen models is a pure function of its input tables.  It is
+registered under a fingerprint of those inputs (path, size and modification time of each
+file, plus the job's parameters) and served again while the inputs are unchanged.  Inputs
+on storage without a local file view are never fingerprinted, so nothing is reused there.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from mailsift.session import local_path
+from mailsift.sources.tables import table_path
+
+_STORE: dict = {}
+
+
+def fingerprint(spark: SparkSession, tables_dir: str, names, *params):
+    parts = [spark.sparkContext.applicationId, *params]
+    for name in names:
+        path = local_path(table_path(tables_dir, name))
+        if "://" in path or not os.path.exists(path):
+            return None
+        st = os.stat(path)
+        parts.append((os.path.abspath(path), st.st_size, st.st_mtime_ns))
+    return tuple(parts)
+
+
+def lookup(spark: SparkSession, key) -> DataFrame | None:
+    if key is None or key not in _STORE:
+        return None
+    return _STORE[key]
+
+
+def remember(key, table: DataFrame) -> None:
+    if key is not None:
+        _STORE[key] = table

@@ -241,7 +241,7 @@ def _runs(batch: np.ndarray, shard: np.ndarray):
     return list(zip(starts, stops))
 
 
-def _kernel(learner: str, dim: int, sparse: bool, state_blob: bytes):
+def _kernel(learner: str, dim: int, sparse: bool, state_blob: bytes, last_chunk: bool = False):
     def run(batches):
         state: LinearState = pickle.loads(state_blob)
         for pdf in batches:
@@ -276,6 +276,13 @@ def _kernel(learner: str, dim: int, sparse: bool, state_blob: bytes):
                     "t": [r[5] for r in out],
                     "state": [None] * len(out),
                 })
+        if last_chunk:
+            r = state.finish_batch()
+            if r is not None:
+                yield pd.DataFrame({
+                    "kind": ["done"], "batch_date": [r[0]], "n_rows": [r[1]], "weights": [r[2]],
+                    "intercept": [r[3]], "steps": [r[4]], "t": [r[5]], "state": [None],
+                })
         yield pd.DataFrame({
             "kind": ["carry"], "batch_date": [None], "n_rows": [None], "weights": [None],
             "intercept": [None], "steps": [None], "t": [None],
@@ -363,21 +370,20 @@ def train_linear(
         part = staged.where(F.col("chunk") == k).drop("chunk")
         # One task per chunk; the shuffle keeps upstream stages parallel.
         part = (part.coalesce(1) if chunks > 1 else part.repartition(1)).sortWithinPartitions(*order)
-        out = part.mapInPandas(_kernel(learner, dim, sparse, blob), _KERNEL_OUT).collect()
+        kernel = _kernel(learner, dim, sparse, blob, last_chunk=(k == chunks - 1))
+        out = part.mapInPandas(kernel, _KERNEL_OUT).collect()
         done = [r for r in out if r.kind == "done"]
         blob = [r.state for r in out if r.kind == "carry"][0]
         if done:
+            # The batches this chunk finished, saved before the next chunk starts.
             snap = spark.createDataFrame(
                 [(r.batch_date, r.n_rows, r.weights, r.intercept, r.steps, r.t) for r in done],
                 SNAPSHOT_SCHEMA,
             )
             snap.coalesce(1).write.mode("append").parquet(snapshot_dir)
-    final: LinearState = pickle.loads(blob)
-    last = final.finish_batch()
-    if last is not None:
-        spark.createDataFrame([last], SNAPSHOT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            snapshot_dir
-        )
+    if _snapshots_so_far(spark, snapshot_dir) is None:
+        # No training rows at all: an empty snapshot table.
+        spark.createDataFrame([], SNAPSHOT_SCHEMA).write.mode("append").parquet(snapshot_dir)
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_dir)
 
 

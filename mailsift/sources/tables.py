@@ -82,8 +82,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Text featurisation is CPU-bound; a small file with few row groups would otherwise run
+    on a handful of cores.  Large inputs already split into many partitions are untouched,
+    so this never adds a shuffle at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def mails(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "mails")
+    """The labelled corpus (the largest table), spread over the cluster's cores."""
+    return spread(read_table(spark, tables_dir, "mails"))
 
 
 def mail_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
