@@ -167,7 +167,7 @@ class LinearState:
     batch_rows: int = 0
     shard: object = None           # shard in progress
     shard_model: tuple | None = None  # (w, b, t, n) of the shard in progress
-    done_shards: list = field(default_factory=list)  # [(n, w, b, t)] finished shards
+    done_shards: list = field(default_factory=list)  # [(shard, n, w, b, t)] finished shards
 
     @staticmethod
     def initial(dim: int, w=None, b: float = 0.0, t: int = 1, steps: int = 0) -> "LinearState":
@@ -179,7 +179,7 @@ class LinearState:
     def _close_shard(self):
         if self.shard_model is not None:
             w, b, t, n = self.shard_model
-            self.done_shards.append((n, w, b, t))
+            self.done_shards.append((self.shard, n, w, b, t))
             self.shard_model = None
 
     def finish_batch(self):
@@ -187,19 +187,19 @@ class LinearState:
         if self.batch is None:
             return None
         self._close_shard()
-        shards = self.done_shards
+        shards = sorted(self.done_shards, key=lambda s: s[0])
         if len(shards) == 1:
-            n, w, b, t = shards[0]
+            _s, n, w, b, t = shards[0]
             new_w, new_b, new_t = w, b, t
         else:
-            total = sum(n for n, *_ in shards)
+            total = sum(n for _s, n, *_ in shards)
             acc_w = np.zeros_like(self.w)
             acc_b = 0.0
-            for n, w, b, _t in shards:  # in shard order
+            for _s, n, w, b, _t in shards:  # in shard order
                 acc_w += n * w
                 acc_b += n * b
             new_w, new_b = acc_w / total, acc_b / total
-            new_t = self.t + max(n for n, *_ in shards)
+            new_t = self.t + max(n for _s, n, *_ in shards)
         self.w, self.b, self.t = new_w, float(new_b), int(new_t)
         self.steps += self.batch_rows
         row = (self.batch, self.batch_rows, self.w.tolist(), self.b, self.steps, self.t)
@@ -291,6 +291,51 @@ def _kernel(learner: str, dim: int, sparse: bool, state_blob: bytes, last_chunk:
     return run
 
 
+_SHARD_OUT = T.StructType([
+    T.StructField("shard", T.IntegerType()),
+    T.StructField("n", T.LongType()),
+    T.StructField("weights", T.ArrayType(T.DoubleType())),
+    T.StructField("intercept", T.DoubleType()),
+    T.StructField("t", T.LongType()),
+])
+
+
+def _shard_kernel(learner: str, dim: int, sparse: bool, state_blob: bytes):
+    """Fold the shards of one batch that reach this task, each from the batch-start model;
+    emit one row per shard (its row count and model)."""
+    def run(batches):
+        state: LinearState = pickle.loads(state_blob)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            bcol = pdf["batch_date"].to_numpy()
+            scol = pdf["shard"].to_numpy()
+            Y = 2.0 * pdf["label"].to_numpy(dtype=np.float64) - 1.0
+            if sparse:
+                idx_all = [np.asarray(a, dtype=np.int64) for a in pdf["indices"]]
+                val_all = [np.asarray(a, dtype=np.float64) for a in pdf["values"]]
+            else:
+                X_all = np.stack([np.asarray(a, dtype=np.float64) for a in pdf["features"]])
+                if X_all.shape[1] != dim:
+                    raise ValueError(f"feature width {X_all.shape[1]} differs from model width {dim}")
+            for lo, hi in _runs(bcol, scol):
+                if sparse:
+                    state.consume(learner, bcol[lo], scol[lo], Y=Y[lo:hi],
+                                  sparse=(idx_all[lo:hi], val_all[lo:hi]))
+                else:
+                    state.consume(learner, bcol[lo], scol[lo], X=X_all[lo:hi], Y=Y[lo:hi])
+        state._close_shard()
+        if state.done_shards:
+            yield pd.DataFrame({
+                "shard": [int(s[0]) for s in state.done_shards],
+                "n": [int(s[1]) for s in state.done_shards],
+                "weights": [s[2].tolist() for s in state.done_shards],
+                "intercept": [float(s[3]) for s in state.done_shards],
+                "t": [int(s[4]) for s in state.done_shards],
+            })
+    return run
+
+
 # ---------------------------------------------------------------------------------------------
 # Driver loop over chunks.
 # ---------------------------------------------------------------------------------------------
@@ -363,6 +408,9 @@ def train_linear(
     cols += [F.col("indices"), F.col("values")] if sparse else [F.col("features")]
     order = ["batch_date", "shard", *key_names]
     row_bytes = 64 + (16 * 64 if sparse else 8 * dim)
+    if shards > 1:
+        return _train_sharded(spark, rows.select(*cols), learner, dim, shards, state,
+                              snapshot_dir, order, row_bytes, sparse)
     staged, chunks = _chunked(spark, rows.select(*cols), order, row_bytes, "linear_rows")
 
     blob = pickle.dumps(state)
@@ -387,6 +435,74 @@ def train_linear(
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_dir)
 
 
+def _save(spark: SparkSession, rows: list, snapshot_dir: str) -> None:
+    if rows:
+        spark.createDataFrame(rows, SNAPSHOT_SCHEMA).coalesce(1).write.mode("append") \
+            .parquet(snapshot_dir)
+
+
+def _train_sharded(spark: SparkSession, rows: DataFrame, learner: str, dim: int, shards: int,
+                   state: LinearState, snapshot_dir: str, order: list[str], row_bytes: int,
+                   sparse: bool) -> DataFrame:
+    """Sharded training: small consecutive batches are folded together in one task; a batch
+    larger than one chunk runs as its own job with one task per shard (the shards of a
+    batch are independent), and the shard models are mixed on the driver."""
+    max_rows = max(1, CHUNK_BYTES // row_bytes)
+    per_batch = rows.groupBy("batch_date").count().orderBy("batch_date").collect()
+    total = sum(r["count"] for r in per_batch)
+    if total <= max_rows:
+        staged = rows
+        single = True
+    else:
+        # Stage once, by batch, spreading each batch over its shards (a hot day is not one task).
+        path = f"{new_run_dir(spark, 'linear_rows')}/rows"
+        parts = max(1, math.ceil(total / max_rows))
+        rows.repartition(parts, "batch_date", "shard").write.partitionBy("batch_date").parquet(path)
+        staged = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        single = False
+
+    units, group, group_rows = [], [], 0
+    for r in per_batch:
+        d, n = r["batch_date"], r["count"]
+        if n > max_rows:
+            if group:
+                units.append(("serial", group))
+                group, group_rows = [], 0
+            units.append(("parallel", [d]))
+        else:
+            if group and group_rows + n > max_rows:
+                units.append(("serial", group))
+                group, group_rows = [], 0
+            group.append(d)
+            group_rows += n
+    if group:
+        units.append(("serial", group))
+
+    for kind, days in units:
+        if kind == "serial":
+            part = staged if single else staged.where(F.col("batch_date").isin(*days))
+            part = (part.repartition(1) if single else part.coalesce(1)).sortWithinPartitions(*order)
+            kernel = _kernel(learner, dim, sparse, pickle.dumps(state), last_chunk=True)
+            out = part.mapInPandas(kernel, _KERNEL_OUT).collect()
+            state = pickle.loads([r.state for r in out if r.kind == "carry"][0])
+            _save(spark, [(r.batch_date, r.n_rows, r.weights, r.intercept, r.steps, r.t)
+                          for r in out if r.kind == "done"], snapshot_dir)
+        else:
+            d = days[0]
+            part = staged.where(F.col("batch_date") == F.lit(d)) \
+                .repartitionByRange(shards, "shard").sortWithinPartitions(*order)
+            out = part.mapInPandas(_shard_kernel(learner, dim, sparse, pickle.dumps(state)),
+                                   _SHARD_OUT).collect()
+            state.batch = d
+            state.batch_rows = sum(r.n for r in out)
+            state.done_shards = [(r.shard, r.n, np.asarray(r.weights, dtype=np.float64),
+                                  r.intercept, r.t) for r in sorted(out, key=lambda r: r.shard)]
+            _save(spark, [state.finish_batch()], snapshot_dir)
+    if _snapshots_so_far(spark, snapshot_dir) is None:
+        spark.createDataFrame([], SNAPSHOT_SCHEMA).write.mode("append").parquet(snapshot_dir)
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_dir)
+
+
 def final_model(snapshots: DataFrame):
     """(weights, intercept, steps, t) of the newest snapshot (model-sized)."""
     r = snapshots.orderBy(F.col("batch_date").desc()).limit(1).collect()

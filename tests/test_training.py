@@ -138,6 +138,32 @@ def test_small_chunks_give_the_same_model(spark, monkeypatch):
         assert a.steps == b.steps
 
 
+@pytest.mark.parametrize("learner", linear.LEARNERS)
+def test_parallel_shards_match_numpy_loop(spark, monkeypatch, learner):
+    """Batches larger than a chunk run one task per shard; the result must not change."""
+    rng = np.random.default_rng(11)
+    dim, shards = 4, 4
+    batches, data, key = [], [], 0
+    for day, size in enumerate([30, 3, 2, 40, 5]):
+        rows = []
+        for _ in range(size):
+            key += int(rng.integers(1, 4))
+            x = rng.normal(size=dim).round(3)
+            y = float(rng.random() < 0.5)
+            rows.append((key, x.tolist(), y))
+            data.append((dt.date(2026, 3, 1) + dt.timedelta(days=day), key, y, x.tolist()))
+        batches.append(rows)
+    df = spark.createDataFrame(data, "batch_date date, mail_id long, label double, "
+                                     "features array<double>")
+    monkeypatch.setattr(linear, "CHUNK_BYTES", 20 * (64 + 8 * dim))
+    got = linear.train_linear(df, learner, dim, shards=shards).orderBy("batch_date").collect()
+    want = _numpy_reference(batches, learner, dim, shards)
+    assert len(got) == len(want)
+    for g, (w, b) in zip(got, want):
+        assert np.allclose(g.weights, w, atol=1e-9)
+        assert abs(g.intercept - b) < 1e-9
+
+
 def test_resume_after_stop_matches_uninterrupted(spark, tmp_path):
     rng = np.random.default_rng(5)
     data = [(dt.date(2026, 3, 1) + dt.timedelta(days=i % 5), i, float(rng.random() < 0.5),
