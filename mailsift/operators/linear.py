@@ -509,6 +509,25 @@ def final_model(snapshots: DataFrame):
     return None if not r else (r[0].weights, r[0].intercept, r[0].steps, r[0].t)
 
 
+def score_snapshots(feats: DataFrame, chosen: list, keep: list[str],
+                    features: str = "features") -> DataFrame:
+    """One row per input row and snapshot: ``keep`` columns, model_id and margin.
+
+    ``chosen`` holds model-sized rows (model_id, weights, intercept) collected from a bounded
+    snapshot table.  Each snapshot's weights become a literal vector; the per-snapshot margins
+    are unnested, so no join (and no cross product with a table) is planned.
+    """
+    per = [
+        F.struct(
+            F.lit(s.model_id).cast("bigint").alias("model_id"),
+            (dot(F.col(features), F.lit([float(v) for v in s.weights]).cast("array<double>"))
+             + F.lit(float(s.intercept))).alias("margin"),
+        )
+        for s in chosen
+    ]
+    return feats.select(*keep, F.inline(F.array(*per)))
+
+
 def margin(features: str, weights: str, intercept: str):
     return dot(F.col(features), F.col(weights)) + F.col(intercept)
 

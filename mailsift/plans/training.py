@@ -106,26 +106,26 @@ def resume_training(spark: SparkSession, tables_dir: str,
 
 def _scored_snapshots(spark: SparkSession, tables_dir: str, split: str) -> DataFrame:
     """Rows of ``split`` scored by every chosen snapshot with features of its own width."""
+    # At most one chosen snapshot per (learner, width): a small, bounded set of models.
     chosen = snapshots.latest_linear(tables.linear_models(spark, tables_dir)).select(
         "model_id", "learner", "dim", "weights", "intercept"
-    )
-    # The chosen snapshots are at most one per (learner, width): a small, bounded table.
-    dims = sorted(r.dim for r in chosen.select("dim").distinct().collect())
+    ).collect()
+    if not chosen:
+        raise ValueError("no complete stored linear snapshot")
+    meta = spark.createDataFrame([(s.model_id, s.learner, s.dim) for s in chosen],
+                                 "model_id long, learner string, dim int")
     parts = []
-    for d in dims:
-        feats = corpus.featurize(
-            tables.mails(spark, tables_dir), tables.word_vectors(spark, tables_dir), d
-        ).where(F.col("split") == split).select("mail_id", "label", "features",
-                                                F.lit(d).alias("dim"))
-        scored = feats.join(F.broadcast(chosen.where(F.col("dim") == d)), "dim")
-        parts.append(scored.select(
-            "mail_id", "model_id", "learner", "dim", "label",
-            linear.margin("features", "weights", "intercept").alias("margin"),
-        ))
+    for d in sorted({s.dim for s in chosen}):
+        feats = feature_table(spark, tables_dir, d).where(F.col("split") == split)
+        parts.append(linear.score_snapshots(feats, [s for s in chosen if s.dim == d],
+                                            ["mail_id", "label"]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("prediction", F.when(F.col("margin") > 0, 1.0).otherwise(0.0))
+    return (
+        out.join(F.broadcast(meta), "model_id")
+        .withColumn("prediction", F.when(F.col("margin") > 0, 1.0).otherwise(0.0))
+    )
 
 
 def predict_linear(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -96,20 +96,12 @@ def _chosen_linear(spark: SparkSession, tables_dir: str):
 
 
 def _predictions(tokens: DataFrame, chosen, embedders: dict) -> DataFrame:
-    """One row per record and chosen snapshot: the snapshots of a width are applied as
-    literal weight vectors and unnested, so no join is needed."""
+    """One row per record and chosen snapshot (literal weights, unnested; no join)."""
     parts = []
     for d, emb in embedders.items():
         feats = emb.apply(tokens, key=RECORD_KEY)
-        per = [
-            F.struct(
-                F.lit(s.model_id).cast("bigint").alias("model_id"),
-                (dot(F.col("features"), F.lit([float(v) for v in s.weights])
-                            .cast("array<double>")) + F.lit(float(s.intercept))).alias("margin"),
-            )
-            for s in chosen if s.dim == d
-        ]
-        parts.append(feats.select("line_id", "pos", "label", F.inline(F.array(*per))))
+        parts.append(linear.score_snapshots(feats, [s for s in chosen if s.dim == d],
+                                            ["line_id", "pos", "label"]))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
