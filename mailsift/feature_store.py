@@ -38,3 +38,13 @@ def lookup(spark: SparkSession, key) -> DataFrame | None:
 def remember(key, table: DataFrame) -> None:
     if key is not None:
         _STORE[key] = table
+
+
+def stored(spark: SparkSession, key, build):
+    """The table remembered under ``key``, or ``build()`` (a written table) remembered."""
+    hit = lookup(spark, key)
+    if hit is not None:
+        return hit
+    table = build()
+    remember(key, table)
+    return table

@@ -33,9 +33,13 @@ def word_vocabulary(train_tokens: DataFrame, min_count: int = MIN_WORD_COUNT) ->
     )
 
 
-def featurize(mails: DataFrame, word_vectors: DataFrame, dim: int) -> DataFrame:
-    """Labelled mails with tokens, stop tokens, batch date and ``features`` of width ``dim``."""
-    return embed(labelled_tokens(mails), word_vectors, dim, key="mail_id")
+def featurize(mails: DataFrame, word_vectors: DataFrame, dim: int,
+              tokens: DataFrame | None = None) -> DataFrame:
+    """Labelled mails with tokens, stop tokens, batch date and ``features`` of width ``dim``.
+
+    ``tokens`` may supply already tokenised labelled mails (see :func:`labelled_tokens`)."""
+    source = tokens if tokens is not None else labelled_tokens(mails)
+    return embed(source, word_vectors, dim, key="mail_id")
 
 
 def text_length(labelled: DataFrame) -> DataFrame:

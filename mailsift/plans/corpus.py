@@ -8,10 +8,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsift import feature_store
 from mailsift.operators import corpus, labels
 from mailsift.session import new_run_dir
 from mailsift.sources import tables
-from mailsift.store import write_table
+from mailsift.store import materialize, write_table
+
+
+TOKEN_COLUMNS = ["mail_id", "split", "label", "class_norm", "batch_date", "body", "tokens",
+                 "stop_tokens"]
+
+
+def token_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled mails with their tokens and stop tokens, tokenised once and stored.
+
+    Tokens are a pure function of the corpus, so jobs of one application share the stored
+    table while the corpus file is unchanged."""
+    key = feature_store.fingerprint(spark, tables_dir, ("mails",), "tokens")
+
+    def build():
+        toks = corpus.labelled_tokens(tables.mails(spark, tables_dir)).select(*TOKEN_COLUMNS)
+        return materialize(spark, toks, "tokens", partition_by=["split"])
+
+    return feature_store.stored(spark, key, build)
 
 
 def validate_mails(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,33 +57,33 @@ def batch_label_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tokenize_mails(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus.labelled_tokens(tables.mails(spark, tables_dir)).select("mail_id", "tokens")
+    return token_table(spark, tables_dir).select("mail_id", "tokens")
 
 
 def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus.labelled_tokens(tables.mails(spark, tables_dir)).select("mail_id", "stop_tokens")
+    return token_table(spark, tables_dir).select("mail_id", "stop_tokens")
 
 
 def word_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training stop tokens occurring at least five times: the words a vector fit keeps."""
-    return corpus.word_vocabulary(corpus.training_rows(tables.mails(spark, tables_dir)))
+    train = token_table(spark, tables_dir).where(F.col("split") == "train")
+    return corpus.word_vocabulary(train)
 
 
 def embed_mails(spark: SparkSession, tables_dir: str) -> DataFrame:
     """32-wide document vectors from the stored word-vector table."""
-    feats = corpus.featurize(
-        tables.mails(spark, tables_dir), tables.word_vectors(spark, tables_dir), 32
-    )
+    feats = corpus.featurize(None, tables.word_vectors(spark, tables_dir), 32,
+                             tokens=token_table(spark, tables_dir))
     return feats.select("mail_id", "features")
 
 
 def text_length(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus.text_length(labels.labelled_mails(tables.mails(spark, tables_dir)))
+    return corpus.text_length(token_table(spark, tables_dir))
 
 
 def featurize_mails(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the frozen feature step once and store the feature table (partitioned by split)."""
     feats = corpus.featurize(
-        tables.mails(spark, tables_dir), tables.word_vectors(spark, tables_dir), 32
+        None, tables.word_vectors(spark, tables_dir), 32, tokens=token_table(spark, tables_dir)
     ).select("mail_id", "split", "label", "tokens", "stop_tokens", "features")
     return write_table(feats, f"{new_run_dir(spark, 'featurize_mails')}/features", ["split"])

@@ -6,10 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsift import feature_store
 from mailsift.functions.metrics import confusion_aggs, ratio_columns
 from mailsift.functions.vectors import sparse_dot
 from mailsift.operators import corpus, linear, terms
 from mailsift.operators.linear import PERCEPTRON
+from mailsift.plans.corpus import token_table
 from mailsift.plans.training import feature_table
 from mailsift.session import new_run_dir
 from mailsift.sources import tables
@@ -22,16 +24,19 @@ class FrozenTerms:
     """The vocabulary and IDF fitted once on the training split of ``tables_dir``."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
-        self.tokens = corpus.labelled_tokens(tables.mails(spark, tables_dir))
+        self.tokens = token_table(spark, tables_dir)
         train = self.tokens.where(F.col("split") == "train")
-        self.vocab = materialize(spark, terms.term_vocabulary(train), "term_vocabulary")
+        key = feature_store.fingerprint(spark, tables_dir, ("mails",), "term_vocabulary")
+        self.vocab = feature_store.stored(
+            spark, key, lambda: materialize(spark, terms.term_vocabulary(train),
+                                            "term_vocabulary"))
         self.size = self.vocab.count()
         self.n_train = train.count()
         self.idf = terms.inverse_document_frequency(self.vocab, self.n_train)
 
 
 def term_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    train = corpus.training_rows(tables.mails(spark, tables_dir))
+    train = token_table(spark, tables_dir).where(F.col("split") == "train")
     return terms.term_vocabulary(train)
 
 

@@ -29,8 +29,10 @@ def feature_table(spark: SparkSession, tables_dir: str, dim: int) -> DataFrame:
     stored = feature_store.lookup(spark, key)
     if stored is not None:
         return stored
+    from mailsift.plans.corpus import token_table
+
     feats = corpus.featurize(
-        tables.mails(spark, tables_dir), tables.word_vectors(spark, tables_dir), dim
+        None, tables.word_vectors(spark, tables_dir), dim, tokens=token_table(spark, tables_dir)
     ).select("mail_id", "split", "label", "batch_date", "features")
     table = materialize(spark, feats, f"features_{dim}", partition_by=["split"])
     feature_store.remember(key, table)
