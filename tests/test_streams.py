@@ -112,3 +112,73 @@ def test_stream_evaluation_counts_each_record_once(spark, sf_mid, feed_table, tm
     n_test = feed_plans.decode_feed(spark, sf_mid).where(F.col("stream") == "test").count()
     for r in res.collect():
         assert r.tn + r.fp + r.fn + r.tp == n_test
+
+
+def test_stream_tfidf_perceptron_matches_single_pass(spark, sf_mid, feed_table, tmp_path):
+    from mailsift.operators import terms
+    from mailsift.operators.corpus import training_rows
+
+    train = training_rows(tables.mails(spark, sf_mid))
+    vocab = terms.term_vocabulary(train)
+    size = vocab.count()
+    idf = terms.inverse_document_frequency(vocab, train.count())
+    recs = feed_source.decode(tables.mail_lines(spark, sf_mid)).where(F.col("stream") == "train")
+    rows = terms.sparse_tfidf_rows(with_tokens(recs, "body"), vocab, idf,
+                                   keep=["received_at", "label"], key=["line_id", "pos"])
+    want = linear.train_linear(rows, linear.PERCEPTRON, size, sparse=True,
+                               batch_col=F.lit(dt.date(1970, 1, 1)),
+                               key_col=jobs.ORDER_KEY).first()
+    src = str(tmp_path / "src")
+    _write_parts(src, _split(feed_table, 3, seed=5))
+    got = jobs.train_perceptron_tfidf_stream(spark, src, str(tmp_path / "out"), sf_mid,
+                                             max_files_per_trigger=1).first()
+    assert got.n_rows == want.n_rows
+    assert len(got.weights) == size
+    assert np.allclose(got.weights, want.weights, atol=1e-9)
+    assert got.intercept == want.intercept
+
+
+def test_stream_kmeans_matches_table_batches(spark, sf_mid, feed_table, tmp_path):
+    from mailsift.operators import kmeans, pca
+    from mailsift.operators.labels import utc_date
+    from mailsift.plans.clustering import Projection
+
+    loadings = Projection(spark, sf_mid).loadings
+    pts = pca.project(_batch_rows(spark, sf_mid, ("train",), 128), loadings).withColumn(
+        "batch_date", utc_date(F.col("received_at")))
+    centres = kmeans.initial_centres(pts, key_col=["line_id", "pos"])
+    snaps = kmeans.train(pts, centres, key_col=["line_id", "pos"])
+    last = snaps.agg(F.max("batch_date")).first()[0]
+    want = {r.cluster: r for r in snaps.where(F.col("batch_date") == last).collect()}
+    total = kmeans.batch_scores(pts, snaps).agg(F.sum("batch_score")).first()[0]
+
+    src = str(tmp_path / "src")
+    _write_parts(src, _split(feed_table, 3, seed=6))
+    got = {r.cluster: r for r in jobs.train_kmeans_stream(
+        spark, src, str(tmp_path / "out"), sf_mid, max_files_per_trigger=1).collect()}
+    for c in (0, 1):
+        assert got[c].n == want[c].n
+        assert abs(got[c].center_x1 - want[c].center_x1) < 1e-12
+        assert abs(got[c].center_x2 - want[c].center_x2) < 1e-12
+        assert abs(got[c].total_score - total) < 1e-9
+
+
+def test_stream_cluster_points_match_table_projection(spark, sf_mid, feed_table, tmp_path):
+    from mailsift.operators import kmeans, pca, snapshots
+    from mailsift.plans.clustering import Projection
+
+    loadings = Projection(spark, sf_mid).loadings
+    latest = snapshots.latest_kmeans(tables.kmeans_models(spark, sf_mid)).first()
+    pts = pca.project(_batch_rows(spark, sf_mid, ("test",), 128), loadings)
+    cluster, _d = kmeans.nearest(F.col("x1"), F.col("x2"), latest.c0, latest.c1)
+    want = {(r.line_id, r.pos): r for r in pts.select("line_id", "pos", "x1", "x2",
+                                                      cluster.alias("y_pred")).collect()}
+    src = str(tmp_path / "src")
+    _write_parts(src, _split(feed_table, 2, seed=7))
+    got = jobs.assign_clusters(spark, src, str(tmp_path / "out"), sf_mid,
+                               max_files_per_trigger=1).collect()
+    assert len(got) == len(want)
+    for r in got:
+        w = want[(r.line_id, r.pos)]
+        assert r.y_pred == w.y_pred
+        assert abs(r.x1 - w.x1) < 1e-12 and abs(r.x2 - w.x2) < 1e-12
