@@ -197,3 +197,27 @@ def compare_learners(spark: SparkSession, tables_dir: str) -> DataFrame:
         out = out.unionByName(p)
     result = out.select("learner", "dim", "n_test", "tn", "fp", "fn", "tp", *ratio_columns())
     return write_table(result, f"{run}/results", ["learner"])
+
+
+SHARD_COUNTS = (1, 4, 16, 64)
+
+
+def compare_shard_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perceptron quality on the test mails as the shard count grows.
+
+    Sharding is what lets a batch be trained by many tasks at once; this report shows what
+    the row-weighted mixing of shard models costs in quality, from the exact sequential
+    pass (one shard) upwards.  Width-32 stored word-vector features, daily batches."""
+    run = new_run_dir(spark, "compare_shard_counts")
+    feats = feature_table(spark, tables_dir, 32)
+    parts = []
+    for s in SHARD_COUNTS:
+        snaps = linear.train_linear(feats.where(F.col("split") == "train"), PERCEPTRON, 32,
+                                    shards=s, snapshot_dir=f"{run}/snapshots/{s}")
+        parts.append(_evaluate_final(snaps, feats.where(F.col("split") == "test"))
+                     .withColumn("shards", F.lit(s)))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    result = out.select("shards", "n_test", "tn", "fp", "fn", "tp", *ratio_columns())
+    return write_table(result, f"{run}/results")

@@ -195,9 +195,28 @@ _LINEAR_SNAPSHOT = T.StructType([
     T.StructField("min_received_at", T.TimestampType()),
     T.StructField("min_line_id", T.LongType()),
     T.StructField("min_pos", T.IntegerType()),
+    T.StructField("max_received_at", T.TimestampType()),
+    T.StructField("max_line_id", T.LongType()),
+    T.StructField("max_pos", T.IntegerType()),
 ])
 
 
+def _epochs_after(fs: FeedStream, epoch: int, hw: tuple) -> list[int]:
+    """Earlier epochs that landed a record after key ``hw``, plus ``epoch`` itself.
+
+    Each snapshot records its own epoch's key range, so a micro-batch reads only the epochs
+    that can hold records to fold (normally just its own) instead of the whole history."""
+    saved = fs.read("snapshots")
+    if saved is None or hw[0] is None:
+        older = [] if saved is None else [
+            r.epoch for r in saved.where(F.col("epoch") < epoch).select("epoch").collect()]
+        return sorted(set(older) | {epoch})
+    rows = saved.where(F.col("epoch") < epoch).select(
+        "epoch", "max_received_at", "max_line_id", "max_pos").collect()
+    keep = [r.epoch for r in rows if (r.max_received_at, r.max_line_id, r.max_pos) > hw]
+    return sorted(set(keep) | {epoch})
+
+
 def _base_snapshot(fs: FeedStream, epoch: int, new_min: tuple):
     """The newest earlier snapshot that no later-landed record precedes (or None)."""
     saved = fs.read("snapshots")
@@ -228,14 +247,16 @@ def _linear_stream(spark: SparkSession, fs: FeedStream, learner: str, dim: int,
         if first is None:
             return
         new_min = _key_tuple(first)
+        top = mine.orderBy(*[F.col(c).desc() for c in ORDER_KEY]).select(*ORDER_KEY).first()
         base = _base_snapshot(fs, epoch, new_min)
         if base is None:
             state, n0, hw = LinearState.initial(dim), 0, (None, None, None)
         else:
             state = LinearState.initial(dim, base.weights, base.intercept, base.t, base.steps)
             n0, hw = base.n_rows, (base.hw_received_at, base.hw_line_id, base.hw_pos)
+        epochs = _epochs_after(fs, epoch, hw)
         pending = spark.read.parquet(fs.path("train_rows")).where(
-            (F.col("epoch") <= epoch) & _after(*hw)
+            F.col("epoch").isin(*epochs) & _after(*hw)
         ).drop("epoch")
         snaps = linear.train_linear(pending, learner, dim, start=state, batch_col=F.lit(_ONE_BATCH),
                                     key_col=ORDER_KEY, sparse=sparse,
@@ -245,7 +266,7 @@ def _linear_stream(spark: SparkSession, fs: FeedStream, learner: str, dim: int,
         n_new = model.n_rows
         snap = spark.createDataFrame([(
             n0 + n_new, model.weights, model.intercept, model.steps, model.t,
-            last.received_at, last.line_id, last.pos, *new_min,
+            last.received_at, last.line_id, last.pos, *new_min, *_key_tuple(top),
         )], _LINEAR_SNAPSHOT)
         fs.write_epoch(snap, "snapshots", epoch)
         # Training accuracy of the updated model on this micro-batch's records.
@@ -342,12 +363,17 @@ def train_kmeans_stream(spark: SparkSession, source_dir: str, root: str, tables_
             *ORDER_KEY, utc_date(F.col("received_at")).alias("batch_date"), "x1", "x2"
         )
         fs.write_epoch(pts, "points", epoch)
-        d_min = spark.read.parquet(f"{fs.path('points')}/epoch={epoch}") \
-            .agg(F.min("batch_date")).first()[0]
+        span = spark.read.parquet(f"{fs.path('points')}/epoch={epoch}") \
+            .agg(F.min("batch_date").alias("d0"), F.max("batch_date").alias("d1")).first()
+        d_min = span.d0
         if d_min is None:
             return
-        all_pts = spark.read.parquet(fs.path("points")).where(F.col("epoch") <= epoch) \
-            .drop("epoch")
+        fs.write_epoch(spark.createDataFrame([(span.d0, span.d1)], "min_day date, max_day date"),
+                       "point_days", epoch)
+        # Only epochs holding points of day d_min or later take part in the refold.
+        spans = fs.read("point_days").where(F.col("epoch") <= epoch) \
+            .where(F.col("max_day") >= F.lit(d_min)).select("epoch").collect()
+        touched = sorted({r.epoch for r in spans} | {epoch})
         days = effective_days(epoch)
         prev = None
         if days is not None:
@@ -356,12 +382,14 @@ def train_kmeans_stream(spark: SparkSession, source_dir: str, root: str, tables_
             if prev_day is not None:
                 prev = {r.cluster: r for r in
                         days.where(F.col("batch_date") == F.lit(prev_day)).collect()}
+        landed_pts = spark.read.parquet(fs.path("points"))
         if prev is None:
-            todo = all_pts
+            todo = landed_pts.where(F.col("epoch") <= epoch).drop("epoch")
             centres = kmeans.initial_centres(todo, key_col=["line_id", "pos"])
             counts = (0, 0)
         else:
-            todo = all_pts.where(F.col("batch_date") >= F.lit(d_min))
+            todo = landed_pts.where(F.col("epoch").isin(*touched)).drop("epoch") \
+                .where(F.col("batch_date") >= F.lit(d_min))
             centres = np.array([[prev[0].center_x1, prev[0].center_x2],
                                 [prev[1].center_x1, prev[1].center_x2]])
             counts = (prev[0].n, prev[1].n)

@@ -192,3 +192,16 @@ def test_sharded_job_runs(spark, sf_mid):
     counts = {r.learner: r.c for r in out.groupBy("learner").agg(F.count("*").alias("c")).collect()}
     assert set(counts) == set(linear.LEARNERS)
     assert len(set(counts.values())) == 1
+
+
+def test_shard_count_report(spark, sf_mid):
+    rows = {r.shards: r for r in training.compare_shard_counts(spark, sf_mid).collect()}
+    assert sorted(rows) == list(training.SHARD_COUNTS)
+    n_test = {r.n_test for r in rows.values()}
+    assert len(n_test) == 1
+    for r in rows.values():
+        assert r.tn + r.fp + r.fn + r.tp == r.n_test
+    # One shard is the exact sequential pass: it must agree with classify_mails.
+    flagship = training.classify_mails(spark, sf_mid).first()
+    assert (rows[1].tn, rows[1].fp, rows[1].fn, rows[1].tp) == (
+        flagship.tn, flagship.fp, flagship.fn, flagship.tp)
