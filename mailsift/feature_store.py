@@ -29,15 +29,24 @@ def fingerprint(spark: SparkSession, tables_dir: str, names, *params):
     return tuple(parts)
 
 
+def _files_of(table: DataFrame) -> list[str]:
+    return [local_path(f) for f in table.inputFiles()]
+
+
 def lookup(spark: SparkSession, key) -> DataFrame | None:
+    """The remembered table, if its stored files are all still there."""
     if key is None or key not in _STORE:
         return None
-    return _STORE[key]
+    table, files = _STORE[key]
+    if not all(os.path.exists(f) for f in files):
+        del _STORE[key]
+        return None
+    return table
 
 
 def remember(key, table: DataFrame) -> None:
     if key is not None:
-        _STORE[key] = table
+        _STORE[key] = (table, _files_of(table))
 
 
 def stored(spark: SparkSession, key, build):

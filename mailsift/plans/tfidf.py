@@ -14,7 +14,6 @@ from mailsift.operators.linear import PERCEPTRON
 from mailsift.plans.corpus import token_table
 from mailsift.plans.training import feature_table
 from mailsift.session import new_run_dir
-from mailsift.sources import tables
 from mailsift.store import materialize, write_table
 
 REPORT_COLUMNS = ["batch_date", "n_rows", "weights", "intercept", "steps", "train_accuracy"]

@@ -31,7 +31,7 @@ from mailsift.operators.labels import utc_date
 from mailsift.operators.linear import LinearState
 from mailsift.session import new_run_dir
 from mailsift.sources import tables
-from mailsift.streaming.feed import FeedStream, landed
+from mailsift.streaming.feed import FeedStream
 
 RECORD_KEY = ["line_id", "pos"]
 ORDER_KEY = ["received_at", "line_id", "pos"]
