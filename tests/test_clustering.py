@@ -107,3 +107,34 @@ def test_assignment_uses_newest_complete_snapshot(spark, sf_mid):
     assert sum(r.n for r in mix) == rows.count()
     pts = clustering.cluster_points(spark, sf_mid)
     assert pts.count() == rows.where(F.col("split") == "test").count()
+
+
+def test_snapshot_scores_match_numpy(spark, sf_mid, features_128):
+    from mailsift.operators import snapshots
+    from mailsift.sources import tables
+
+    L, _ = _numpy_pca(features_128)
+    P = np.array([[np.array(r[4]) @ L[0], np.array(r[4]) @ L[1]] for r in features_128
+                  if r[1] == "test"])
+    snaps = snapshots.complete_kmeans(tables.kmeans_models(spark, sf_mid)).collect()
+    got = {r.model_id: r for r in clustering.kmeans_snapshot_scores(spark, sf_mid).collect()}
+    assert set(got) == {s.model_id for s in snaps}
+    for s in snaps:
+        C = np.array([s.c0, s.c1])
+        d = ((P[:, None, :] - C[None]) ** 2).sum(axis=2)
+        a = (d[:, 1] < d[:, 0]).astype(int)
+        r = got[s.model_id]
+        assert (r.n0, r.n1) == (int((a == 0).sum()), int((a == 1).sum()))
+        assert abs(r.score + d.min(axis=1).sum()) < 1e-9
+
+
+def test_cluster_mails_summarises_its_test_points(spark, sf_mid):
+    rows = {r.cluster: r for r in clustering.cluster_mails(spark, sf_mid).collect()}
+    final = clustering.kmeans_train(spark, sf_mid)
+    last = final.agg(F.max("batch_date")).first()[0]
+    for r in final.where(F.col("batch_date") == last).collect():
+        assert rows[r.cluster].n_train == r.n
+        assert rows[r.cluster].center_x1 == r.center_x1
+    n_test = clustering.pca_project(spark, sf_mid).count() - final.where(
+        F.col("batch_date") == last).agg(F.sum("n")).first()[0]
+    assert rows[0].n_test + rows[1].n_test == n_test

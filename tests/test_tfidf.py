@@ -40,3 +40,14 @@ def test_vocabulary_cap_keeps_most_frequent(spark):
     got = [(r.term, r.term_index) for r in
            terms.term_vocabulary(docs, cap=2).orderBy("term_index").collect()]
     assert got == [("c", 0), ("b", 1)]
+
+
+def test_encoding_comparison_agrees_with_training_jobs(spark, sf_mid):
+    from mailsift.plans import training
+
+    rows = {r.encoding: r for r in tfidf.compare_encodings(spark, sf_mid).collect()}
+    flagship = training.classify_mails(spark, sf_mid).first()
+    wv = rows["word_vectors"]
+    assert (wv.tn, wv.fp, wv.fn, wv.tp) == (flagship.tn, flagship.fp, flagship.fn, flagship.tp)
+    tf = rows["tfidf"]
+    assert tf.n_test == wv.n_test == tf.tn + tf.fp + tf.fn + tf.tp
