@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.functions.text import fixed_label, is_known_class, normalized_class
+from mailsift.operators.ranking import global_rank
 
 
 def check_mails(mails: DataFrame) -> DataFrame:
@@ -65,10 +66,9 @@ def label_index_by_frequency(mails: DataFrame) -> DataFrame:
         .groupBy("class")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    order = Window.orderBy(F.col("n").desc(), F.col("class").asc())
-    return counts.select(
-        "class", "n", (F.row_number().over(order) - 1).cast("double").alias("code")
-    )
+    ranked = global_rank(counts, [F.col("n").desc(), F.col("class").asc()], "_rank",
+                         "label_codes")
+    return ranked.select("class", "n", F.col("_rank").cast("double").alias("code"))
 
 
 def batch_label_codes(labelled: DataFrame) -> DataFrame:

@@ -8,10 +8,24 @@ every lookup table broadcast here.  Sparse vectors are carried as sorted ``indic
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailsift.operators.ranking import global_rank
+
 VOCAB_CAP = 262144
+# Largest vocabulary lookup shipped to every executor; bigger ones are joined by shuffle.
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+
+
+def bounded_broadcast(lookup: DataFrame, text_col: str = "term") -> DataFrame:
+    """Broadcast ``lookup`` when its size, measured, fits :data:`MAX_BROADCAST_BYTES`.
+
+    The term count is capped, but a term's length is not, so the bytes are summed first."""
+    size = lookup.agg(
+        F.coalesce(F.sum(F.octet_length(text_col) + F.lit(32)), F.lit(0))
+    ).first()[0]
+    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
 
 
 def per_mail_term_counts(tokens: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -33,11 +47,10 @@ def term_vocabulary(train_tokens: DataFrame, cap: int = VOCAB_CAP) -> DataFrame:
     stats = per_mail_term_counts(train_tokens).groupBy("term").agg(
         F.sum("count").cast("bigint").alias("n"), F.count(F.lit(1)).alias("df")
     )
-    top = stats.orderBy(F.col("n").desc(), F.col("term").asc()).limit(cap)
-    rank = Window.orderBy(F.col("n").desc(), F.col("term").asc())
-    return top.select(
-        "term", (F.row_number().over(rank) - 1).cast("int").alias("term_index"), "n", "df"
-    )
+    order = [F.col("n").desc(), F.col("term").asc()]
+    top = stats.orderBy(*order).limit(cap)
+    ranked = global_rank(top, order, "_rank", "term_vocabulary")
+    return ranked.select("term", F.col("_rank").cast("int").alias("term_index"), "n", "df")
 
 
 def inverse_document_frequency(vocab: DataFrame, n_train: int) -> DataFrame:
@@ -55,7 +68,7 @@ def term_counts(tokens: DataFrame, vocab: DataFrame) -> DataFrame:
     """
     exploded = tokens.select("mail_id", F.explode("stop_tokens").alias("term"))
     return (
-        exploded.join(F.broadcast(vocab.select("term", "term_index")), "term")
+        exploded.join(bounded_broadcast(vocab.select("term", "term_index")), "term")
         .groupBy("mail_id", "term_index")
         .agg(F.count(F.lit(1)).alias("count"))
     )
@@ -90,7 +103,7 @@ def sparse_tfidf_rows(tokens: DataFrame, vocab: DataFrame, idf: DataFrame,
     to the mail table is needed.
     """
     key = key or ["mail_id"]
-    lookup = F.broadcast(
+    lookup = bounded_broadcast(
         vocab.select("term", "term_index").join(idf.select("term_index", "idf"), "term_index")
     )
     exploded = tokens.select(*key, *keep, F.explode_outer("stop_tokens").alias("term"))
