@@ -57,3 +57,15 @@ def stored(spark: SparkSession, key, build):
     table = build()
     remember(key, table)
     return table
+
+
+_VALUES: dict = {}
+
+
+def memo(key, build):
+    """A small model-sized value (e.g. fitted components) computed once per ``key``."""
+    if key is None:
+        return build()
+    if key not in _VALUES:
+        _VALUES[key] = build()
+    return _VALUES[key]

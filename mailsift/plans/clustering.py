@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsift import feature_store
 from mailsift.operators import kmeans, pca, snapshots
 from mailsift.plans.training import feature_table
 from mailsift.session import new_run_dir
@@ -23,12 +24,22 @@ class Projection:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.features = feature_table(spark, tables_dir, WIDTH)
         train = self.features.where(F.col("split") == "train")
-        self.loadings, self.variances = pca.fit(train, k=2)
+        key = feature_store.fingerprint(spark, tables_dir, ("mails", "word_vectors"), "pca",
+                                        WIDTH)
+        self.loadings, self.variances = feature_store.memo(key, lambda: pca.fit(train, k=2))
+
+        self._spark, self._key = spark, key
 
     def points(self) -> DataFrame:
         """mail_id, split, label, batch_date, x1, x2 for every labelled mail."""
         return pca.project(self.features, self.loadings).drop("features")
 
+    def stored_points(self) -> DataFrame:
+        """:meth:`points`, written once while the inputs are unchanged."""
+        key = None if self._key is None else (*self._key, "points")
+        return feature_store.stored(
+            self._spark, key, lambda: materialize(self._spark, self.points(), "points"))
+
 
 def pca_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = Projection(spark, tables_dir)
@@ -36,7 +47,7 @@ def pca_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pca_project(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Projection(spark, tables_dir).points().select("mail_id", "x1", "x2")
+    return Projection(spark, tables_dir).stored_points().select("mail_id", "x1", "x2")
 
 
 def _train(spark: SparkSession, points: DataFrame, snapshot_dir: str | None = None) -> DataFrame:
@@ -51,7 +62,7 @@ def _train(spark: SparkSession, points: DataFrame, snapshot_dir: str | None = No
 
 def kmeans_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-cluster mini-batch k-means over daily batches of projected training mails."""
-    points = materialize(spark, Projection(spark, tables_dir).points(), "points")
+    points = Projection(spark, tables_dir).stored_points()
     return _train(spark, points)
 
 
@@ -65,7 +76,7 @@ def _latest_centres(spark: SparkSession, tables_dir: str):
 def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every labelled mail's point assigned to the newest stored snapshot's nearest centre."""
     c0, c1 = _latest_centres(spark, tables_dir)
-    pts = Projection(spark, tables_dir).points()
+    pts = Projection(spark, tables_dir).stored_points()
     cluster, dist = kmeans.nearest(F.col("x1"), F.col("x2"), c0, c1)
     return pts.select("mail_id", "split", "label", "x1", "x2", cluster.alias("cluster"),
                       dist.alias("distance"))
@@ -96,8 +107,8 @@ def kmeans_snapshot_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     one scan of the points with two aggregate columns per snapshot (no join)."""
     snaps = snapshots.complete_kmeans(tables.kmeans_models(spark, tables_dir)) \
         .orderBy("model_id").collect()
-    test = Projection(spark, tables_dir).points().where(F.col("split") == "test")
-    test = materialize(spark, test.select("x1", "x2"), "test_points")
+    test = Projection(spark, tables_dir).stored_points().where(F.col("split") == "test") \
+        .select("x1", "x2")
     rows = []
     for lo in range(0, len(snaps), SNAPSHOTS_PER_PASS):
         group = snaps[lo:lo + SNAPSHOTS_PER_PASS]
@@ -118,7 +129,7 @@ def kmeans_snapshot_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_mails(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End to end: project, train k-means on training batches, assign and score test mails."""
     run = new_run_dir(spark, "cluster_mails")
-    points = materialize(spark, Projection(spark, tables_dir).points(), "points")
+    points = Projection(spark, tables_dir).stored_points()
     snaps = _train(spark, points, snapshot_dir=f"{run}/snapshots")
     last = snaps.agg(F.max("batch_date")).first()[0]
     final = {r.cluster: r for r in snaps.where(F.col("batch_date") == last).collect()}

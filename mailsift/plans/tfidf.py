@@ -25,14 +25,17 @@ class FrozenTerms:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.tokens = token_table(spark, tables_dir)
         train = self.tokens.where(F.col("split") == "train")
-        key = feature_store.fingerprint(spark, tables_dir, ("mails",), "term_vocabulary")
+        self._spark, self._tables_dir = spark, tables_dir
         self.vocab = feature_store.stored(
-            spark, key, lambda: materialize(spark, terms.term_vocabulary(train),
-                                            "term_vocabulary"))
-        self.size = self.vocab.count()
-        self.n_train = train.count()
+            spark, self.key_of("term_vocabulary"),
+            lambda: materialize(spark, terms.term_vocabulary(train), "term_vocabulary"))
+        self.size, self.n_train = feature_store.memo(
+            self.key_of("sizes"), lambda: (self.vocab.count(), train.count()))
         self.idf = terms.inverse_document_frequency(self.vocab, self.n_train)
 
+    def key_of(self, what: str):
+        return feature_store.fingerprint(self._spark, self._tables_dir, ("mails",), what)
+
 
 def term_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = token_table(spark, tables_dir).where(F.col("split") == "train")
@@ -64,8 +67,13 @@ def assemble_tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _tfidf_rows(spark: SparkSession, ft: FrozenTerms) -> DataFrame:
-    rows = terms.sparse_tfidf_rows(ft.tokens, ft.vocab, ft.idf, ["split", "batch_date", "label"])
-    return materialize(spark, rows, "tfidf_rows", partition_by=["split"])
+    """Every labelled mail's frozen TF-IDF vector, written once per unchanged corpus."""
+    def build():
+        rows = terms.sparse_tfidf_rows(ft.tokens, ft.vocab, ft.idf,
+                                       ["split", "batch_date", "label"])
+        return materialize(spark, rows, "tfidf_rows", partition_by=["split"])
+
+    return feature_store.stored(spark, ft.key_of("tfidf_rows"), build)
 
 
 def _train_tfidf(spark: SparkSession, ft: FrozenTerms, rows: DataFrame, snapshot_dir=None):
