@@ -17,7 +17,7 @@ records AS (
          unnest(range(len(recs)))::INTEGER AS pos
   FROM parsed WHERE recs IS NOT NULL
 ),
-judged AS (
+checked_records AS (
   SELECT *,
     CASE WHEN json_type(rec) = 'NULL' THEN 'null_record'
          WHEN json_array_length(rec) < 3 THEN 'short_record'
@@ -36,7 +36,7 @@ SELECT line_id, pos, stream, received_at,
   lower(trim(json_extract_string(rec, '$[2]'))) AS class,
   CASE WHEN lower(trim(json_extract_string(rec, '$[2]'))) = 'spam' THEN 1.0 ELSE 0.0 END::DOUBLE
     AS label
-FROM judged WHERE reason IS NULL
+FROM checked_records WHERE reason IS NULL
 """
 
 QUARANTINE_FEED = f"""
@@ -48,7 +48,7 @@ UNION ALL
 SELECT line_id, pos, stream, received_at, reason,
   CASE WHEN json_type(rec) = 'NULL' THEN 'null'
        ELSE to_json(json_extract_string(rec, '$[*]'))::VARCHAR END AS raw
-FROM judged WHERE reason IS NOT NULL
+FROM checked_records WHERE reason IS NOT NULL
 """
 
 FEED_BATCH_SUMMARY = f"""
@@ -61,9 +61,9 @@ raw_rows AS (
 per_line AS (
   SELECT CAST(timezone('UTC', p.received_at) AS DATE) AS day, p.stream,
     coalesce(len(p.recs), 0) AS n_records,
-    (SELECT count(*) FROM judged j WHERE j.line_id = p.line_id AND j.reason IS NULL) AS n_acc,
+    (SELECT count(*) FROM checked_records j WHERE j.line_id = p.line_id AND j.reason IS NULL) AS n_acc,
     CASE WHEN p.recs IS NULL THEN 1
-         ELSE (SELECT count(*) FROM judged j WHERE j.line_id = p.line_id AND j.reason IS NOT NULL)
+         ELSE (SELECT count(*) FROM checked_records j WHERE j.line_id = p.line_id AND j.reason IS NOT NULL)
     END AS n_rej
   FROM parsed p
 )

@@ -1,4 +1,4 @@
-"""Reference SQL by job name, for checking the Spark jobs against DuckDB."""
+"""SQL statements (DuckDB dialect) by job name, for checking the Spark jobs against DuckDB."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from mailsift.plans import (
 )
 
 
-def reference_sql() -> dict[str, str]:
+def statements() -> dict[str, str]:
     return {
         "validate_mails": corpus_sql.VALIDATE_MAILS,
         "label_index_fixed": corpus_sql.LABEL_INDEX_FIXED,

@@ -17,7 +17,7 @@ accepted AS (
     lower(trim(json_extract_string(rec, '$[2]'))) AS class,
     CASE WHEN lower(trim(json_extract_string(rec, '$[2]'))) = 'spam' THEN 1.0 ELSE 0.0 END::DOUBLE
       AS label
-  FROM judged WHERE reason IS NULL
+  FROM checked_records WHERE reason IS NULL
 ),""" + tokens_cte("accepted")
 
 KEY = ("line_id", "pos")
