@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailsift.session import ship_package
+from mailsift.store import materialize
 
 DEFAULT_COUNTERS = 10_000
 HLL_LG_CONFIG_K = 16
@@ -79,7 +80,8 @@ def distinct_tokens(df: DataFrame, column: str = "stop_tokens", by: str = "label
     per_group = df.select(by, F.explode(column).alias("_t")).groupBy(by).agg(
         F.hll_sketch_agg("_t", HLL_LG_CONFIG_K).alias("_s")
     )
-    per_group = per_group.cache()
+    # One small row per group: stored once, then read for both outputs.
+    per_group = materialize(df.sparkSession, per_group, "distinct_token_sketches")
     groups = per_group.select(by, F.hll_sketch_estimate("_s").cast("double").alias("est_distinct"))
     overall = per_group.agg(F.hll_union_agg("_s").alias("_s")).select(
         F.lit(None).cast(df.schema[by].dataType).alias(by),

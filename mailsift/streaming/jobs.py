@@ -25,11 +25,11 @@ from pyspark.sql import types as T
 from mailsift.functions.metrics import confusion_aggs, ratio_columns
 from mailsift.functions.vectors import dot, sparse_dot
 from mailsift.operators import kmeans, linear, pca, snapshots, terms
-from mailsift.operators.corpus import training_rows
 from mailsift.operators.embedding import FrozenEmbedding, with_tokens
 from mailsift.operators.labels import utc_date
 from mailsift.operators.linear import LinearState
 from mailsift.session import new_run_dir
+from mailsift.store import materialize
 from mailsift.sources import tables
 from mailsift.streaming.feed import FeedStream
 
@@ -309,10 +309,11 @@ def train_perceptron_tfidf_stream(spark: SparkSession, source_dir: str, root: st
     """Perceptron on TF-IDF vectors over the vocabulary and IDF frozen beforehand."""
     opts.setdefault("streams", ("train",))
     fs = FeedStream(spark, source_dir, root, **opts)
-    train = training_rows(tables.mails(spark, tables_dir))
-    vocab = terms.term_vocabulary(train).cache()
-    size = vocab.count()
-    idf = terms.inverse_document_frequency(vocab, train.count()).cache()
+    from mailsift.plans.tfidf import FrozenTerms
+
+    frozen = FrozenTerms(spark, tables_dir)
+    vocab, size = frozen.vocab, frozen.size
+    idf = materialize(spark, frozen.idf, "stream_idf")
 
     def rows_of(recs: DataFrame) -> DataFrame:
         return terms.sparse_tfidf_rows(_tokens(recs), vocab, idf, keep=["received_at", "label"],
