@@ -3,14 +3,18 @@
 * The feed is read with its declared schema from a folder of parquet files.
 * A stateful ``dropDuplicates(line_id)`` lets each line through once, however often it is
   redelivered; its state lives in the query checkpoint.
-* Every micro-batch writes its outputs to ``<table>/epoch=<batch id>`` folders that it
-  overwrites, so a micro-batch delivered again after a failure replaces its own output
-  instead of adding to it.  Empty micro-batches write nothing.
+* Every attempt at a micro-batch writes its outputs to a fresh
+  ``<table>/epoch=<batch id>/attempt=<id>`` folder; readers take the newest committed attempt
+  of each epoch, so a micro-batch delivered again after a failure supersedes its earlier
+  output instead of adding to it, and nothing is ever deleted.  Empty micro-batches write
+  nothing.
 * A stopped job restarted with the same root resumes from its checkpoint.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +36,7 @@ class FeedStream:
         self.pattern = pattern
         self.streams = tuple(streams)
         self.max_files_per_trigger = max_files_per_trigger
+        self.attempt = None
 
     def lines(self) -> DataFrame:
         reader = self.spark.readStream.schema(MAIL_LINES).option("pathGlobFilter", self.pattern)
@@ -46,20 +51,26 @@ class FeedStream:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def epoch_path(self, table: str, epoch: int) -> str:
+        """This attempt's folder for ``epoch`` of ``table``."""
+        return f"{self.path(table)}/epoch={epoch}/attempt={self.attempt}"
+
     def write_epoch(self, df: DataFrame, table: str, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/epoch={epoch}")
+        df.write.mode("errorifexists").parquet(self.epoch_path(table, epoch))
+
+    def read_epoch(self, table: str, epoch: int) -> DataFrame:
+        return self.spark.read.parquet(self.epoch_path(table, epoch))
 
-    def read(self, table: str, schema=None) -> DataFrame | None:
-        try:
-            reader = self.spark.read
-            return reader.parquet(self.path(table))
-        except Exception:  # nothing written yet
-            return None
+    def read(self, table: str) -> DataFrame | None:
+        """All epochs of ``table``, each from its newest committed attempt (epoch column kept)."""
+        return read_latest(self.spark, self.path(table))
 
     def run(self, handler: Callable[[DataFrame, int], None], name: str = "feed") -> None:
         """Process everything available now (resuming from the checkpoint), then stop."""
 
         def each_batch(batch: DataFrame, epoch: int) -> None:
+            # Attempt ids sort by time, so the newest committed attempt wins on read.
+            self.attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
             batch = batch.persist()
             try:
                 if batch.isEmpty():
@@ -84,18 +95,15 @@ class FeedStream:
         return feed_source.accepted_records(feed_source.parse_lines(empty))
 
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(table)).schema
-            return True
-        except Exception:  # nothing written yet
-            return False
+        return self.read(table) is not None
 
     def table(self, table: str, when_empty: Callable[[], DataFrame]) -> DataFrame:
         """All epochs of ``table`` (see :func:`landed`), or ``when_empty()`` if no
         micro-batch wrote to it."""
-        if not self.exists(table):
+        stored = self.read(table)
+        if stored is None:
             return when_empty()
-        return landed(self.spark, self.path(table), [])
+        return stored.drop("epoch").distinct()
 
     def land(self, batch: DataFrame, epoch: int) -> DataFrame:
         """Decode a micro-batch: write its accepted records and its rejects; return the
@@ -103,14 +111,26 @@ class FeedStream:
         parsed = feed_source.parse_lines(batch)
         self.write_epoch(feed_source.rejected_records(parsed), "quarantine", epoch)
         self.write_epoch(feed_source.accepted_records(parsed), "records", epoch)
-        return self.spark.read.parquet(f"{self.path('records')}/epoch={epoch}")
+        return self.read_epoch("records", epoch)
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
+    """A stream table with, per epoch, only its newest committed attempt; None if empty.
+
+    The (epoch, newest attempt) pairs form a small table with one row per micro-batch."""
+    try:
+        df = spark.read.parquet(path)
+    except Exception:  # nothing written yet
+        return None
+    newest = df.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
+    return df.join(newest, ["epoch", "attempt"], "left_semi").drop("attempt")
 
 
-def landed(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """All epochs of a stream table, each ``key`` once.
+def landed(spark: SparkSession, path: str) -> DataFrame:
+    """All epochs of a stream table, each row once.
 
     Rows are written once per line thanks to the checkpointed de-duplication; should a
     checkpoint be lost and lines be landed again, their rows are exact copies, which the
     final ``distinct`` removes (a hash aggregate on the row, no sort)."""
-    del key  # rows sharing a key are identical copies
-    return spark.read.parquet(path).drop("epoch").distinct()
+    df = read_latest(spark, path)
+    return None if df is None else df.drop("epoch").distinct()

@@ -31,7 +31,7 @@ from mailsift.operators.linear import LinearState
 from mailsift.session import new_run_dir
 from mailsift.store import materialize
 from mailsift.sources import tables
-from mailsift.streaming.feed import FeedStream
+from mailsift.streaming.feed import FeedStream, landed, read_latest
 
 RECORD_KEY = ["line_id", "pos"]
 ORDER_KEY = ["received_at", "line_id", "pos"]
@@ -67,7 +67,10 @@ def ingest(spark: SparkSession, source_dir: str, root: str, **opts) -> DataFrame
 
 
 def quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/quarantine").drop("epoch").distinct()
+    rejects = landed(spark, f"{root.rstrip('/')}/quarantine")
+    if rejects is None:
+        raise ValueError(f"no stream has written rejects under {root}")
+    return rejects
 
 
 def featurize(spark: SparkSession, source_dir: str, root: str, tables_dir: str, dim: int = 32,
@@ -242,7 +245,7 @@ def _linear_stream(spark: SparkSession, fs: FeedStream, learner: str, dim: int,
     def handle(batch: DataFrame, epoch: int) -> None:
         recs = fs.land(batch, epoch)
         fs.write_epoch(rows_of(recs), "train_rows", epoch)
-        mine = spark.read.parquet(f"{fs.path('train_rows')}/epoch={epoch}")
+        mine = fs.read_epoch("train_rows", epoch)
         first = mine.orderBy(*ORDER_KEY).select(*ORDER_KEY).first()
         if first is None:
             return
@@ -255,7 +258,7 @@ def _linear_stream(spark: SparkSession, fs: FeedStream, learner: str, dim: int,
             state = LinearState.initial(dim, base.weights, base.intercept, base.t, base.steps)
             n0, hw = base.n_rows, (base.hw_received_at, base.hw_line_id, base.hw_pos)
         epochs = _epochs_after(fs, epoch, hw)
-        pending = spark.read.parquet(fs.path("train_rows")).where(
+        pending = fs.read("train_rows").where(
             F.col("epoch").isin(*epochs) & _after(*hw)
         ).drop("epoch")
         snaps = linear.train_linear(pending, learner, dim, start=state, batch_col=F.lit(_ONE_BATCH),
@@ -285,7 +288,7 @@ def _linear_stream(spark: SparkSession, fs: FeedStream, learner: str, dim: int,
         return spark.createDataFrame([(0, [0.0] * dim, 0.0, 0)],
                                      "n_rows long, weights array<double>, intercept double, "
                                      "steps long")
-    saved = spark.read.parquet(fs.path("snapshots"))
+    saved = fs.read("snapshots")
     return saved.orderBy(F.col("epoch").desc()).limit(1).select(
         "n_rows", "weights", "intercept", "steps"
     )
@@ -325,11 +328,10 @@ def train_perceptron_tfidf_stream(spark: SparkSession, source_dir: str, root: st
 
 def training_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per micro-batch: records used and training accuracy of the updated model."""
-    path = f"{root.rstrip('/')}/scores"
-    try:
-        return spark.read.parquet(path).select("epoch_id", "n_rows", "train_accuracy")
-    except Exception:  # no micro-batch had records
+    scores = read_latest(spark, f"{root.rstrip('/')}/scores")
+    if scores is None:  # no micro-batch had records
         return spark.createDataFrame([], "epoch_id long, n_rows long, train_accuracy double")
+    return scores.select("epoch_id", "n_rows", "train_accuracy")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -364,7 +366,7 @@ def train_kmeans_stream(spark: SparkSession, source_dir: str, root: str, tables_
             *ORDER_KEY, utc_date(F.col("received_at")).alias("batch_date"), "x1", "x2"
         )
         fs.write_epoch(pts, "points", epoch)
-        span = spark.read.parquet(f"{fs.path('points')}/epoch={epoch}") \
+        span = fs.read_epoch("points", epoch) \
             .agg(F.min("batch_date").alias("d0"), F.max("batch_date").alias("d1")).first()
         d_min = span.d0
         if d_min is None:
@@ -383,7 +385,7 @@ def train_kmeans_stream(spark: SparkSession, source_dir: str, root: str, tables_
             if prev_day is not None:
                 prev = {r.cluster: r for r in
                         days.where(F.col("batch_date") == F.lit(prev_day)).collect()}
-        landed_pts = spark.read.parquet(fs.path("points"))
+        landed_pts = fs.read("points")
         if prev is None:
             todo = landed_pts.where(F.col("epoch") <= epoch).drop("epoch")
             centres = kmeans.initial_centres(todo, key_col=["line_id", "pos"])
@@ -402,7 +404,7 @@ def train_kmeans_stream(spark: SparkSession, source_dir: str, root: str, tables_
     if not fs.exists("day_snapshots"):
         raise ValueError("the training feed held no usable records to cluster")
     days = effective_days(10 ** 18).drop("epoch")
-    pts = spark.read.parquet(fs.path("points")).drop("epoch")
+    pts = fs.read("points").drop("epoch")
     scores = kmeans.batch_scores(pts, days)
     total = scores.agg(F.sum("batch_score")).first()[0] or 0.0
     last = days.agg(F.max("batch_date")).first()[0]

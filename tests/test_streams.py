@@ -182,3 +182,17 @@ def test_stream_cluster_points_match_table_projection(spark, sf_mid, feed_table,
         w = want[(r.line_id, r.pos)]
         assert r.y_pred == w.y_pred
         assert abs(r.x1 - w.x1) < 1e-12 and abs(r.x2 - w.x2) < 1e-12
+
+
+def test_replayed_epoch_supersedes_without_deleting(spark, tmp_path):
+    from mailsift.streaming.feed import FeedStream
+
+    fs = FeedStream(spark, str(tmp_path / "src"), str(tmp_path / "root"))
+    fs.attempt = "a0001"
+    fs.write_epoch(spark.createDataFrame([(1, "first")], "k int, v string"), "t", 0)
+    fs.write_epoch(spark.createDataFrame([(2, "other")], "k int, v string"), "t", 1)
+    fs.attempt = "a0002"  # the same micro-batch delivered again
+    fs.write_epoch(spark.createDataFrame([(1, "again")], "k int, v string"), "t", 0)
+    got = sorted((r.epoch, r.k, r.v) for r in fs.read("t").collect())
+    assert got == [(0, 1, "again"), (1, 2, "other")]
+    assert os.path.isdir(str(tmp_path / "root" / "t" / "epoch=0" / "attempt=a0001"))
