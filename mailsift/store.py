@@ -8,7 +8,7 @@ from mailsift.session import new_run_dir
 
 
 def write_table(
-    df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite"
+    df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "errorifexists"
 ) -> DataFrame:
     """Write ``df`` as parquet at ``path`` and return the table read back from storage.
 
