@@ -14,9 +14,15 @@ def test_fitted_words_are_the_vocabulary(spark, sf_mid):
 
 
 def test_refit_is_reproducible(spark, sf_small):
-    a = {r.word: r.vector for r in vectors.fit_word_vectors(spark, sf_small).collect()}
-    b = {r.word: r.vector for r in vectors.fit_word_vectors(spark, sf_small).collect()}
-    assert a == b
+    from pyspark.sql import functions as F
+
+    tokens = corpus.token_table(spark, sf_small).where(F.col("split") == "train")
+
+    def fit_once():
+        model = word2vec.fit(tokens, 32)
+        return {r.word: list(r.vector) for r in model.getVectors().collect()}
+
+    assert fit_once() == fit_once()
 
 
 def test_empty_vocabulary_fails_clearly(spark):
