@@ -149,7 +149,12 @@ def train(points: DataFrame, centres: np.ndarray, counts=(0, 0), snapshot_dir: s
           batch_col: str = "batch_date", key_col: str | list[str] = "mail_id") -> DataFrame:
     """Fold ``points`` (batch_col, key_col, x1, x2) batch by batch; return the centre
     snapshots (batch_date, cluster, center_x1, center_x2, n), also appended to
-    ``snapshot_dir`` after each chunk."""
+    ``snapshot_dir`` as batches finish.
+
+    Consecutive small batches are folded together by one task.  A batch larger than
+    ``CHUNK_ROWS`` is one parallel job: its points are assigned with the current centres as
+    literals and summed per cluster in a partial + final aggregate (the update needs only
+    per-cluster counts and sums, which add up in any order)."""
     spark: SparkSession = points.sparkSession
     ship_package(spark)
     snapshot_dir = snapshot_dir or f"{new_run_dir(spark, 'kmeans')}/snapshots"
@@ -157,31 +162,64 @@ def train(points: DataFrame, centres: np.ndarray, counts=(0, 0), snapshot_dir: s
     key_names = [f"_k{i}" for i in range(len(keys))]
     rows = points.select(F.col(batch_col).alias("batch_date"),
                          *[F.col(k).alias(n) for k, n in zip(keys, key_names)], "x1", "x2")
-    n = rows.count()
-    chunks = max(1, math.ceil(n / CHUNK_ROWS))
     order = ["batch_date", *key_names]
-    if chunks == 1:
-        staged = rows.withColumn("chunk", F.lit(0))
+    per_batch = rows.groupBy("batch_date").count().orderBy("batch_date").collect()
+    total = sum(r["count"] for r in per_batch)
+    single = total <= CHUNK_ROWS
+    if single:
+        staged = rows
     else:
+        # Stage once by batch, spreading each batch over several writers (a hot day too).
         path = f"{new_run_dir(spark, 'kmeans_rows')}/rows"
-        rows.repartitionByRange(chunks, *order).withColumn("chunk", F.spark_partition_id()) \
-            .write.partitionBy("chunk").parquet(path)
-        staged = spark.read.parquet(path)
-    blob = pickle.dumps(KMeansState(centres, counts))
-    for k in range(chunks):
-        part = staged.where(F.col("chunk") == k).drop("chunk")
-        part = (part.coalesce(1) if chunks > 1 else part.repartition(1)).sortWithinPartitions(*order)
-        out = part.mapInPandas(_kernel(blob), _OUT).collect()
-        blob = [r.state for r in out if r.kind == "carry"][0]
-        done = [(r.batch_date, r.cluster, r.center_x1, r.center_x2, r.n) for r in out
-                if r.kind == "done"]
+        parts = max(1, math.ceil(total / CHUNK_ROWS))
+        rows.repartition(parts, "batch_date", *key_names).write.partitionBy("batch_date") \
+            .parquet(path)
+        staged = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+    units, group, group_rows = [], [], 0
+    for r in per_batch:
+        d, n = r["batch_date"], r["count"]
+        if n > CHUNK_ROWS:
+            if group:
+                units.append(("serial", group))
+                group, group_rows = [], 0
+            units.append(("parallel", [d]))
+        else:
+            if group and group_rows + n > CHUNK_ROWS:
+                units.append(("serial", group))
+                group, group_rows = [], 0
+            group.append(d)
+            group_rows += n
+    if group:
+        units.append(("serial", group))
+
+    state = KMeansState(centres, counts)
+    for kind, days in units:
+        if kind == "serial":
+            part = staged if single else staged.where(F.col("batch_date").isin(*days))
+            part = (part.repartition(1) if single else part.coalesce(1)).sortWithinPartitions(*order)
+            out = part.mapInPandas(_kernel(pickle.dumps(state)), _OUT).collect()
+            state = pickle.loads([r.state for r in out if r.kind == "carry"][0])
+            done = [(r.batch_date, r.cluster, r.center_x1, r.center_x2, r.n) for r in out
+                    if r.kind == "done"] + state.finish_batch()
+        else:
+            d = days[0]
+            cluster, _dist = nearest(F.col("x1"), F.col("x2"), state.c[0], state.c[1])
+            sums = {r.cluster: r for r in staged.where(F.col("batch_date") == F.lit(d))
+                    .groupBy(cluster.alias("cluster"))
+                    .agg(F.count(F.lit(1)).alias("k"), F.sum("x1").alias("s1"),
+                         F.sum("x2").alias("s2")).collect()}
+            state.batch = d
+            for j in (0, 1):
+                if j in sums:
+                    state.k[j] = sums[j].k
+                    state.s[j] = (sums[j].s1, sums[j].s2)
+            done = state.finish_batch()
         if done:
             spark.createDataFrame(done, SNAPSHOT_SCHEMA).coalesce(1).write.mode("append") \
                 .parquet(snapshot_dir)
-    last = pickle.loads(blob).finish_batch()
-    if last:
-        spark.createDataFrame(last, SNAPSHOT_SCHEMA).coalesce(1).write.mode("append") \
-            .parquet(snapshot_dir)
+    if not per_batch:
+        spark.createDataFrame([], SNAPSHOT_SCHEMA).write.mode("append").parquet(snapshot_dir)
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_dir)
 
 

@@ -138,3 +138,23 @@ def test_cluster_mails_summarises_its_test_points(spark, sf_mid):
     n_test = clustering.pca_project(spark, sf_mid).count() - final.where(
         F.col("batch_date") == last).agg(F.sum("n")).first()[0]
     assert rows[0].n_test + rows[1].n_test == n_test
+
+
+def test_large_batches_aggregate_in_parallel(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    rows, key = [], 0
+    for day, size in enumerate([40, 3, 2, 55, 6]):
+        for _ in range(size):
+            key += 1
+            rows.append((dt.date(2026, 3, 1) + dt.timedelta(days=day), key,
+                         float(rng.normal()), float(rng.normal())))
+    pts = spark.createDataFrame(rows, "batch_date date, mail_id long, x1 double, x2 double")
+    start = np.array([[-1.0, 0.0], [1.0, 0.0]])
+    whole = {(r.batch_date, r.cluster): r for r in kmeans.train(pts, start).collect()}
+    monkeypatch.setattr(kmeans, "CHUNK_ROWS", 10)
+    split = {(r.batch_date, r.cluster): r for r in kmeans.train(pts, start).collect()}
+    assert whole.keys() == split.keys()
+    for k, r in whole.items():
+        assert r.n == split[k].n
+        assert abs(r.center_x1 - split[k].center_x1) < 1e-12
+        assert abs(r.center_x2 - split[k].center_x2) < 1e-12
