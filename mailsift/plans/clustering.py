@@ -73,8 +73,8 @@ def _latest_centres(spark: SparkSession, tables_dir: str):
     return latest[0].c0, latest[0].c1
 
 
-def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every labelled mail's point assigned to the newest stored snapshot's nearest centre."""
+def _assigned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled mails (with split) assigned to the newest stored snapshot's nearest centre."""
     c0, c1 = _latest_centres(spark, tables_dir)
     pts = Projection(spark, tables_dir).stored_points()
     cluster, dist = kmeans.nearest(F.col("x1"), F.col("x2"), c0, c1)
@@ -82,9 +82,14 @@ def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
                       dist.alias("distance"))
 
 
+def assign_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every labelled mail's point assigned to the newest stored snapshot's nearest centre."""
+    return _assigned(spark, tables_dir).drop("split")
+
+
 def cluster_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The plot table of test mails: point, true label and assigned cluster (stored)."""
-    a = assign_clusters(spark, tables_dir).where(F.col("split") == "test")
+    a = _assigned(spark, tables_dir).where(F.col("split") == "test")
     out = a.select("mail_id", "x1", "x2", F.col("label").alias("y_true"),
                    F.col("cluster").alias("y_pred"))
     return write_table(out, f"{new_run_dir(spark, 'cluster_points')}/points")
@@ -92,7 +97,7 @@ def cluster_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cluster_label_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How spam and ham spread over the stored clusters, per split."""
-    a = assign_clusters(spark, tables_dir)
+    a = _assigned(spark, tables_dir)
     return a.groupBy("split", "cluster").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("label") == 1.0).alias("spam"),

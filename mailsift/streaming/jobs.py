@@ -108,7 +108,8 @@ def _predictions(tokens: DataFrame, chosen, embedders: dict) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.withColumn("prediction", F.when(F.col("margin") > 0, 1.0).otherwise(0.0))
+    return out.withColumn("prediction", F.when(F.col("margin") > 0, 1.0).otherwise(0.0)) \
+        .select("line_id", "pos", "model_id", "label", "margin", "prediction")
 
 
 def score(spark: SparkSession, source_dir: str, root: str, tables_dir: str, **opts) -> DataFrame:

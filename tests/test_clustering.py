@@ -106,7 +106,16 @@ def test_assignment_uses_newest_complete_snapshot(spark, sf_mid):
     mix = clustering.cluster_label_mix(spark, sf_mid).collect()
     assert sum(r.n for r in mix) == rows.count()
     pts = clustering.cluster_points(spark, sf_mid)
-    assert pts.count() == rows.where(F.col("split") == "test").count()
+    from mailsift.plans import corpus
+
+    n_test = corpus.label_index_fixed(spark, sf_mid).where(F.col("split") == "test").count()
+    assert pts.count() == n_test
+    test_mix = [r for r in mix if r.split == "test"]
+    assert sum(r.n for r in test_mix) == n_test
+    # The points of the plot table carry the assignment of the full table.
+    got = {r.mail_id: r.y_pred for r in pts.collect()}
+    full = {r.mail_id: r.cluster for r in rows.collect()}
+    assert all(full[k] == v for k, v in got.items())
 
 
 def test_snapshot_scores_match_numpy(spark, sf_mid, features_128):
