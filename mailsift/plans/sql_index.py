@@ -31,6 +31,7 @@ def statements() -> dict[str, str]:
         "train_sgd": training_sql.TRAIN_SGD,
         "train_passive_aggressive": training_sql.TRAIN_PASSIVE_AGGRESSIVE,
         "resume_training": training_sql.RESUME_TRAINING,
+        "train_linear_sharded": training_sql.TRAIN_LINEAR_SHARDED,
         "latest_model_snapshot": training_sql.LATEST_MODEL_SNAPSHOT,
         "predict_linear": training_sql.PREDICT_LINEAR,
         "evaluate_saved_models": training_sql.EVALUATE_SAVED_MODELS,

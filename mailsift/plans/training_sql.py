@@ -1,7 +1,9 @@
 """Reference SQL (DuckDB dialect) for the linear-learner jobs.
 
 Sequential learners are stated as recursive CTEs that carry the weight list from one
-training row to the next, in (batch_date, mail_id) order.
+training row to the next, in (batch_date, mail_id) order.  The sharded variant walks the
+rows in (batch_date, shard, mail_id) order carrying the batch-start model, the current
+shard's model and the running row-weighted sums of finished shards.
 """
 
 from __future__ import annotations
@@ -155,3 +157,107 @@ SELECT model_id, learner, dim, count(*)::BIGINT AS n,
        avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) AS train_accuracy
 FROM scored GROUP BY model_id, learner, dim
 """
+
+
+def _update(learner: str, w: str, b: str, t: str) -> tuple[str, str, str]:
+    """(new w, new b, new t) of one row ``r`` applied to the model ``w``, ``b``, ``t``."""
+    m = f"({seq_dot(w, 'r.x')} + {b})"
+    if learner == "perceptron":
+        upd = f"r.y * {m} <= 0"
+        return (f"CASE WHEN {upd} THEN list_transform(list_zip({w}, r.x), "
+                f"lambda p: p[1] + r.y * p[2]) ELSE {w} END",
+                f"CASE WHEN {upd} THEN {b} + r.y ELSE {b} END", f"{t} + 1")
+    if learner == "passive_aggressive":
+        sq = seq_dot("r.x", "r.x")
+        tau = f"least(1.0::DOUBLE, greatest(0.0::DOUBLE, 1.0::DOUBLE - r.y * {m}) / {sq})"
+        return (f"CASE WHEN {sq} = 0 THEN {w} ELSE list_transform(list_zip({w}, r.x), "
+                f"lambda p: p[1] + {tau} * r.y * p[2]) END",
+                f"CASE WHEN {sq} = 0 THEN {b} ELSE {b} + {tau} * r.y END", f"{t} + 1")
+    eta = f"(1.0::DOUBLE / (0.0001::DOUBLE * (1000.0::DOUBLE + {t} - 1)))"
+    decay = f"(1.0::DOUBLE - {eta} * 0.0001::DOUBLE)"
+    upd = f"r.y * {m} <= 1"
+    return (f"CASE WHEN {upd} THEN list_transform(list_zip({w}, r.x), "
+            f"lambda p: p[1] * {decay} + {eta} * r.y * p[2]) "
+            f"ELSE list_transform({w}, lambda v: v * {decay}) END",
+            f"CASE WHEN {upd} THEN {b} + {eta} * r.y ELSE {b} END", f"{t} + 1")
+
+
+def sharded_sql(learner: str, dim: int, shards: int) -> str:
+    """Per-batch report of ``learner`` with ``shards`` shards per batch mixed by row-weighted
+    averaging (a single non-empty shard is taken as is)."""
+    zeros = _ZEROS.format(dim=dim)
+    # Mixed model of the batch the walk row ``q`` belongs to, closing its current shard.
+    mix_w = ("CASE WHEN q.k = 0 THEN q.ws ELSE list_transform(list_zip(q.acc_w, q.ws), "
+             "lambda p: (p[1] + q.ns * p[2]) / (q.n_tot + q.ns)) END")
+    mix_b = "CASE WHEN q.k = 0 THEN q.bs ELSE (q.acc_b + q.ns * q.bs) / (q.n_tot + q.ns) END"
+    mix_t = "CASE WHEN q.k = 0 THEN q.ts ELSE q.t0 + greatest(q.n_max, q.ns) END"
+    new_w, new_b, new_t = _update(learner, "s.ws0", "s.bs0", "s.ts0")
+    return f"""
+WITH RECURSIVE {TOKENS_CTE}, {embedded_cte(dim)},
+train_rows AS MATERIALIZED (
+  SELECT row_number() OVER (ORDER BY batch_date, ((mail_id % {shards}) + {shards}) % {shards},
+                            mail_id) AS rn,
+         batch_date, ((mail_id % {shards}) + {shards}) % {shards} AS shard, label,
+         2.0 * label - 1.0 AS y, features AS x
+  FROM embedded WHERE split = 'train'
+),
+walk(rn, batch_date, shard, w0, b0, t0, ws, bs, ts, ns, acc_w, acc_b, n_tot, n_max, k) AS (
+  SELECT 0::BIGINT, NULL::DATE, NULL::BIGINT, {zeros}, 0.0::DOUBLE, 1::BIGINT,
+         {zeros}, 0.0::DOUBLE, 1::BIGINT, 0::BIGINT, {zeros}, 0.0::DOUBLE, 0::BIGINT,
+         0::BIGINT, 0::BIGINT
+  UNION ALL
+  SELECT s.rn, s.batch_date, s.shard, s.w0n, s.b0n, s.t0n, {new_w}, {new_b}, {new_t},
+         s.ns0 + 1, s.acc_w0, s.acc_b0, s.n_tot0, s.n_max0, s.k0
+  FROM (
+    SELECT r.*, q.*,
+      r.rn AS rn, r.batch_date AS batch_date, r.shard AS shard,
+      (q.batch_date IS NULL OR r.batch_date <> q.batch_date) AS nb,
+      CASE WHEN q.batch_date IS NULL THEN q.w0
+           WHEN r.batch_date <> q.batch_date THEN {mix_w} ELSE q.w0 END AS w0n,
+      CASE WHEN q.batch_date IS NULL THEN q.b0
+           WHEN r.batch_date <> q.batch_date THEN {mix_b} ELSE q.b0 END AS b0n,
+      CASE WHEN q.batch_date IS NULL THEN q.t0
+           WHEN r.batch_date <> q.batch_date THEN {mix_t} ELSE q.t0 END AS t0n
+    FROM walk q JOIN train_rows r ON r.rn = q.rn + 1
+  ) s0(rr, rbd, rsh, rlabel, ry, rx, qrn, qbd, qsh, qw0, qb0, qt0, qws, qbs, qts, qns, qaccw,
+       qaccb, qntot, qnmax, qk, rn, batch_date, shard, nb, w0n, b0n, t0n),
+  LATERAL (
+    SELECT s0.rn, s0.batch_date, s0.shard, s0.w0n, s0.b0n, s0.t0n,
+      CASE WHEN s0.nb OR s0.shard <> s0.qsh THEN s0.w0n ELSE s0.qws END AS ws0,
+      CASE WHEN s0.nb OR s0.shard <> s0.qsh THEN s0.b0n ELSE s0.qbs END AS bs0,
+      CASE WHEN s0.nb OR s0.shard <> s0.qsh THEN s0.t0n ELSE s0.qts END AS ts0,
+      CASE WHEN s0.nb OR s0.shard <> s0.qsh THEN 0 ELSE s0.qns END AS ns0,
+      CASE WHEN s0.nb THEN {zeros}
+           WHEN s0.shard <> s0.qsh THEN list_transform(list_zip(s0.qaccw, s0.qws),
+                                                       lambda p: p[1] + s0.qns * p[2])
+           ELSE s0.qaccw END AS acc_w0,
+      CASE WHEN s0.nb THEN 0.0::DOUBLE
+           WHEN s0.shard <> s0.qsh THEN s0.qaccb + s0.qns * s0.qbs ELSE s0.qaccb END AS acc_b0,
+      CASE WHEN s0.nb THEN 0 WHEN s0.shard <> s0.qsh THEN s0.qntot + s0.qns
+           ELSE s0.qntot END AS n_tot0,
+      CASE WHEN s0.nb THEN 0 WHEN s0.shard <> s0.qsh THEN greatest(s0.qnmax, s0.qns)
+           ELSE s0.qnmax END AS n_max0,
+      CASE WHEN s0.nb THEN 0 WHEN s0.shard <> s0.qsh THEN s0.qk + 1 ELSE s0.qk END AS k0
+  ) s,
+  LATERAL (SELECT s0.ry AS y, s0.rx AS x) r
+),
+batch_end AS (
+  SELECT batch_date, max(rn) AS rn, count(*)::BIGINT AS n_rows FROM train_rows GROUP BY batch_date
+),
+snap AS (
+  SELECT e.batch_date, e.n_rows, {mix_w} AS weights, {mix_b} AS intercept,
+         e.rn::BIGINT AS steps
+  FROM batch_end e JOIN walk q ON q.rn = e.rn
+)
+SELECT '{learner}' AS learner, s.batch_date, s.n_rows, s.weights, s.intercept, s.steps,
+  avg(CASE WHEN (CASE WHEN {seq_dot('s.weights', 'r.x')} + s.intercept > 0
+                      THEN 1.0 ELSE 0.0 END) = r.label THEN 1.0 ELSE 0.0 END) AS train_accuracy
+FROM snap s JOIN train_rows r USING (batch_date)
+GROUP BY s.batch_date, s.n_rows, s.weights, s.intercept, s.steps
+"""
+
+
+TRAIN_LINEAR_SHARDED = " UNION ALL ".join(
+    f"SELECT * FROM ({sharded_sql(learner, 32, 4)})"
+    for learner in ("sgd", "perceptron", "passive_aggressive")
+)
