@@ -32,6 +32,8 @@ def statements() -> dict[str, str]:
         "train_passive_aggressive": training_sql.TRAIN_PASSIVE_AGGRESSIVE,
         "resume_training": training_sql.RESUME_TRAINING,
         "train_linear_sharded": training_sql.TRAIN_LINEAR_SHARDED,
+        "classify_mails": training_sql.CLASSIFY_MAILS,
+        "compare_learners": training_sql.COMPARE_LEARNERS,
         "latest_model_snapshot": training_sql.LATEST_MODEL_SNAPSHOT,
         "predict_linear": training_sql.PREDICT_LINEAR,
         "evaluate_saved_models": training_sql.EVALUATE_SAVED_MODELS,

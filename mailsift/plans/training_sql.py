@@ -261,3 +261,62 @@ TRAIN_LINEAR_SHARDED = " UNION ALL ".join(
     f"SELECT * FROM ({sharded_sql(learner, 32, 4)})"
     for learner in ("sgd", "perceptron", "passive_aggressive")
 )
+
+
+def _final_model_ctes(learner: str, dim: int, name: str, source: str) -> str:
+    """CTEs ``{name}_final`` (weights, intercept, n_train): ``learner`` after every training
+    row of ``source`` in (batch_date, mail_id) order, from zero."""
+    new_w, new_b, new_t = _step(learner)
+    return f"""
+{name}_rows AS MATERIALIZED (
+  SELECT row_number() OVER (ORDER BY batch_date, mail_id) AS rn, 2.0 * label - 1.0 AS y,
+         features AS x
+  FROM {source} WHERE split = 'train'
+),
+{name}_walk(rn, w, b, t) AS (
+  SELECT 0::BIGINT, {_ZEROS.format(dim=dim)}, 0.0::DOUBLE, 1::BIGINT
+  UNION ALL
+  SELECT r.rn, {new_w}, {new_b}, {new_t}
+  FROM {name}_walk w JOIN {name}_rows r ON r.rn = w.rn + 1
+),
+{name}_final AS (
+  SELECT w AS weights, b AS intercept, rn::BIGINT AS n_train FROM {name}_walk
+  WHERE rn = (SELECT max(rn) FROM {name}_walk)
+),
+{name}_eval AS (
+  SELECT count(*)::BIGINT AS n_test,
+    count(*) FILTER (WHERE e.label = 0 AND NOT p)::BIGINT AS tn,
+    count(*) FILTER (WHERE e.label = 0 AND p)::BIGINT AS fp,
+    count(*) FILTER (WHERE e.label = 1 AND NOT p)::BIGINT AS fn,
+    count(*) FILTER (WHERE e.label = 1 AND p)::BIGINT AS tp
+  FROM (SELECT e.label, {seq_dot('e.features', 'f.weights')} + f.intercept > 0 AS p
+        FROM {source} e, {name}_final f WHERE e.split = 'test') e
+)"""
+
+
+_TEST_RATIOS = """
+CASE WHEN n_test = 0 THEN 0.0 ELSE (tp + tn)::DOUBLE / n_test END AS accuracy,
+CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fp) END AS precision,
+CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fn) END AS recall,
+CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1"""
+
+CLASSIFY_MAILS = f"""
+WITH RECURSIVE {TOKENS_CTE}, {embedded_cte(32)},
+{_final_model_ctes("perceptron", 32, "p", "embedded")}
+SELECT f.n_train, e.n_test, e.tn, e.fp, e.fn, e.tp, {_TEST_RATIOS}
+FROM p_eval e, p_final f
+"""
+
+COMPARE_LEARNERS = f"""
+WITH RECURSIVE {TOKENS_CTE}, {embedded_cte(32, name="embedded_32")},
+{embedded_cte(128, name="embedded_128")},
+{_final_model_ctes("sgd", 128, "sgd", "embedded_128")},
+{_final_model_ctes("perceptron", 32, "per", "embedded_32")},
+{_final_model_ctes("passive_aggressive", 32, "pa", "embedded_32")},
+evals AS (
+  SELECT 'sgd' AS learner, 128 AS dim, * FROM sgd_eval
+  UNION ALL SELECT 'perceptron', 32, * FROM per_eval
+  UNION ALL SELECT 'passive_aggressive', 32, * FROM pa_eval
+)
+SELECT learner, dim, n_test, tn, fp, fn, tp, {_TEST_RATIOS} FROM evals
+"""
