@@ -34,6 +34,7 @@ def statements() -> dict[str, str]:
         "train_linear_sharded": training_sql.TRAIN_LINEAR_SHARDED,
         "classify_mails": training_sql.CLASSIFY_MAILS,
         "compare_learners": training_sql.COMPARE_LEARNERS,
+        "compare_shard_counts": training_sql.COMPARE_SHARD_COUNTS,
         "latest_model_snapshot": training_sql.LATEST_MODEL_SNAPSHOT,
         "predict_linear": training_sql.PREDICT_LINEAR,
         "evaluate_saved_models": training_sql.EVALUATE_SAVED_MODELS,

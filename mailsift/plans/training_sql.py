@@ -320,3 +320,33 @@ evals AS (
 )
 SELECT learner, dim, n_test, tn, fp, fn, tp, {_TEST_RATIOS} FROM evals
 """
+
+
+def _shard_reports() -> str:
+    return " UNION ALL ".join(
+        f"SELECT {s} AS shards, * FROM ({sharded_sql('perceptron', 32, s)})"
+        for s in (1, 4, 16, 64)
+    )
+
+
+COMPARE_SHARD_COUNTS = f"""
+WITH {TOKENS_CTE}, {embedded_cte(32)},
+reports AS ({_shard_reports()}),
+finals AS (
+  SELECT r.shards, r.weights, r.intercept FROM reports r
+  WHERE r.batch_date = (SELECT max(batch_date) FROM reports q WHERE q.shards = r.shards)
+),
+scored AS (
+  SELECT f.shards, e.label, {seq_dot('e.features', 'f.weights')} + f.intercept > 0 AS p
+  FROM embedded e, finals f WHERE e.split = 'test'
+),
+evals AS (
+  SELECT shards, count(*)::BIGINT AS n_test,
+    count(*) FILTER (WHERE label = 0 AND NOT p)::BIGINT AS tn,
+    count(*) FILTER (WHERE label = 0 AND p)::BIGINT AS fp,
+    count(*) FILTER (WHERE label = 1 AND NOT p)::BIGINT AS fn,
+    count(*) FILTER (WHERE label = 1 AND p)::BIGINT AS tp
+  FROM scored GROUP BY shards
+)
+SELECT shards, n_test, tn, fp, fn, tp, {_TEST_RATIOS} FROM evals
+"""

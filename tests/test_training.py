@@ -16,6 +16,7 @@ CASES = [
     (training.train_linear_sharded, training_sql.TRAIN_LINEAR_SHARDED, ["learner", "batch_date"]),
     (training.classify_mails, training_sql.CLASSIFY_MAILS, ["n_train"]),
     (training.compare_learners, training_sql.COMPARE_LEARNERS, ["learner"]),
+    (training.compare_shard_counts, training_sql.COMPARE_SHARD_COUNTS, ["shards"]),
     (training.latest_model_snapshot, training_sql.LATEST_MODEL_SNAPSHOT, ["learner", "dim"]),
     (training.predict_linear, training_sql.PREDICT_LINEAR, ["mail_id", "model_id"]),
     (training.evaluate_saved_models, training_sql.EVALUATE_SAVED_MODELS, ["model_id"]),
