@@ -45,6 +45,7 @@ def statements() -> dict[str, str]:
         "tfidf": tfidf_sql.TFIDF,
         "assemble_tfidf_features": tfidf_sql.ASSEMBLE_TFIDF_FEATURES,
         "train_perceptron_tfidf": tfidf_sql.TRAIN_PERCEPTRON_TFIDF,
+        "compare_encodings": tfidf_sql.COMPARE_ENCODINGS,
         "stream_ingest_feed": streams_sql.STREAM_INGEST_FEED,
         "stream_featurize_feed": streams_sql.STREAM_FEATURIZE_FEED,
         "stream_score_feed": streams_sql.STREAM_SCORE_FEED,

@@ -90,3 +90,59 @@ SELECT s.batch_date, s.n_rows, s.weights, s.intercept, s.steps,
 FROM snap s JOIN train_rows r USING (batch_date)
 GROUP BY s.batch_date, s.n_rows, s.weights, s.intercept, s.steps
 """
+
+
+def _compare_encodings() -> str:
+    from mailsift.plans.corpus_sql import embedded_cte
+    from mailsift.plans.training_sql import _TEST_RATIOS, _final_model_ctes
+
+    return f"""
+WITH RECURSIVE {VOCAB_CTE},
+v AS (SELECT count(*)::INTEGER AS size FROM vocab),
+{embedded_cte(32)},
+{_final_model_ctes("perceptron", 32, "wv", "embedded")},
+labelled_mails AS (SELECT mail_id, split, batch_date, label FROM stopped),
+dense AS (
+  SELECT m.mail_id, list(coalesce(w.weight, 0.0::DOUBLE) ORDER BY g.k) AS x
+  FROM labelled_mails m CROSS JOIN range((SELECT size FROM v)) AS g(k)
+  LEFT JOIN weights w ON w.mail_id = m.mail_id AND w.term_index = g.k
+  GROUP BY m.mail_id
+),
+train_rows AS MATERIALIZED (
+  SELECT row_number() OVER (ORDER BY m.batch_date, m.mail_id) AS rn,
+         2.0 * m.label - 1.0 AS y, d.x
+  FROM labelled_mails m JOIN dense d USING (mail_id) WHERE m.split = 'train'
+),
+walk(rn, w, b) AS (
+  SELECT 0::BIGINT, list_transform(range((SELECT size FROM v)), lambda k: 0.0::DOUBLE),
+         0.0::DOUBLE
+  UNION ALL
+  SELECT r.rn,
+    CASE WHEN r.y * ({seq_dot('w.w', 'r.x')} + w.b) <= 0
+         THEN list_transform(list_zip(w.w, r.x), lambda p: p[1] + r.y * p[2]) ELSE w.w END,
+    CASE WHEN r.y * ({seq_dot('w.w', 'r.x')} + w.b) <= 0 THEN w.b + r.y ELSE w.b END
+  FROM walk w JOIN train_rows r ON r.rn = w.rn + 1
+),
+tf_final AS (SELECT w, b FROM walk WHERE rn = (SELECT max(rn) FROM walk)),
+tf_scored AS (
+  SELECT m.label,
+    (CASE WHEN len(d.x) = 0 THEN 0.0 ELSE {seq_dot('d.x', 'f.w')} END) + f.b > 0 AS p
+  FROM labelled_mails m JOIN dense d USING (mail_id), tf_final f WHERE m.split = 'test'
+),
+tf_eval AS (
+  SELECT count(*)::BIGINT AS n_test,
+    count(*) FILTER (WHERE label = 0 AND NOT p)::BIGINT AS tn,
+    count(*) FILTER (WHERE label = 0 AND p)::BIGINT AS fp,
+    count(*) FILTER (WHERE label = 1 AND NOT p)::BIGINT AS fn,
+    count(*) FILTER (WHERE label = 1 AND p)::BIGINT AS tp
+  FROM tf_scored
+),
+evals AS (
+  SELECT 'word_vectors' AS encoding, * FROM wv_eval
+  UNION ALL SELECT 'tfidf', * FROM tf_eval
+)
+SELECT encoding, n_test, tn, fp, fn, tp, {_TEST_RATIOS} FROM evals
+"""
+
+
+COMPARE_ENCODINGS = _compare_encodings()

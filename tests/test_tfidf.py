@@ -11,6 +11,7 @@ CASES = [
     (tfidf.tfidf, tfidf_sql.TFIDF, ["mail_id", "term_index"]),
     (tfidf.assemble_tfidf_features, tfidf_sql.ASSEMBLE_TFIDF_FEATURES, ["mail_id", "index"]),
     (tfidf.train_perceptron_tfidf, tfidf_sql.TRAIN_PERCEPTRON_TFIDF, ["batch_date"]),
+    (tfidf.compare_encodings, tfidf_sql.COMPARE_ENCODINGS, ["encoding"]),
 ]
 
 
