@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsift.session import ship_package
+
 #: Stands for a missing document id; lower than every real id.
 NO_ID = -(1 << 63)
 
@@ -27,3 +31,9 @@ def text_or_empty(column: str = "text") -> Column:
 def id_or_lowest(column: str = "doc_id") -> Column:
     """The document id; rows without one share an id below all others."""
     return F.coalesce(F.col(column).cast("long"), F.lit(NO_ID))
+
+
+def arrow_function(spark: SparkSession, function: Callable, returns: str) -> Callable[..., Column]:
+    """A column function that runs ``function`` on batches of Arrow arrays."""
+    ship_package(spark)
+    return F.arrow_udf(function, returns)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import tokens
+from mailsift.llm import lines, tokens
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -29,3 +29,11 @@ def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.decode_documents(encoded, ranks).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove lines that three or more documents share, but in the last of them."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lines.deduplicate_lines(docs).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
+    )

@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.columns import text_or_empty, without
+from mailsift.llm.columns import arrow_function, text_or_empty, without
 
 #: Split pattern of the public byte-level BPE vocabularies.
 SPLIT_PATTERN = (
@@ -77,7 +77,6 @@ def encode_documents(docs: DataFrame, ranks: bytes, column: str = "text") -> Dat
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.arrow_udf("struct<token_ids:array<int>,n_tokens:bigint,ids_sha256:string>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoding(shared.value)
         for texts in batches:
@@ -96,9 +95,12 @@ def encode_documents(docs: DataFrame, ranks: bytes, column: str = "text") -> Dat
                 names=["token_ids", "n_tokens", "ids_sha256"],
             )
 
+    encoded = arrow_function(
+        docs.sparkSession, encode, "struct<token_ids:array<int>,n_tokens:bigint,ids_sha256:string>"
+    )
     rest = without(docs, "token_ids", "n_tokens", "ids_sha256")
     kept = [F.col(f"`{c}`") for c in rest.columns]
-    return docs.select(*kept, encode(text_or_empty(column)).alias("__encoded")).select(
+    return docs.select(*kept, encoded(text_or_empty(column)).alias("__encoded")).select(
         *kept, "__encoded.*"
     )
 
@@ -107,7 +109,6 @@ def decode_documents(docs: DataFrame, ranks: bytes, column: str = "token_ids") -
     """Add ``decoded``, the bytes that the ids stand for; null ids decode to no bytes."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoding(shared.value)
         for lists in batches:
@@ -118,4 +119,5 @@ def decode_documents(docs: DataFrame, ranks: bytes, column: str = "token_ids") -
                 pa.binary(),
             )
 
-    return without(docs, "decoded").withColumn("decoded", decode(F.col(column)))
+    decoded = arrow_function(docs.sparkSession, decode, "binary")
+    return without(docs, "decoded").withColumn("decoded", decoded(F.col(column)))
