@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import lines, tokens
+from mailsift.llm import chat, lines, tokens
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -37,3 +37,8 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.deduplicate_lines(docs).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def chat_examples(conversations: DataFrame) -> DataFrame:
+    """Expand all conversations into training examples; digests read back from these."""
+    return chat.summarize_examples(chat.expand_conversations(conversations))
