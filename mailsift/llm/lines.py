@@ -137,9 +137,11 @@ def deduplicate_lines(
     for batch in range(batches):
         index.add(keys.where(F.col("batch") == batch))
 
+    # Stored, so that the join deals out its rows anew and can split a very common key.
+    common = materialize(spark, index.common(min_documents), "common-lines")
     dropped = (
         keys.select("id", F.explode("keys").alias("key"))
-        .join(index.common(min_documents), "key")
+        .join(common, "key")
         .where(F.col("id") < F.col("last_id"))
         .groupBy(F.col("id").alias("__id")).agg(F.collect_set("key").alias("__keys"))
     )
