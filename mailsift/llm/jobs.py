@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import chat, lines, tokens
+from mailsift.llm import chat, lines, quality, tokens
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -42,3 +42,11 @@ def shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def chat_examples(conversations: DataFrame) -> DataFrame:
     """Expand all conversations into training examples; digests read back from these."""
     return chat.summarize_examples(chat.expand_conversations(conversations))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge every document by fixed limits and as an outlier of its language and source."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    return quality.judge_quality(docs).select(
+        "doc_id", *quality.STATISTICS, "base_failed", "kept", "distance"
+    )
