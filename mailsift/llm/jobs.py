@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import chat, lines, quality, tokens
+from mailsift.llm import chat, lines, quality, tokens, toxicity
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -50,3 +50,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judge_quality(docs).select(
         "doc_id", *quality.STATISTICS, "base_failed", "kept", "distance"
     )
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents with a classifier fitted on the labelled ones."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = toxicity.fit(docs, table(spark, tables_dir, "labels"))
+    return toxicity.score(docs, model).select(
+        "doc_id", toxicity.held_out().alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), "rejected",
+    )
