@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import chat, lines, quality, tokens, toxicity
+from mailsift.llm import chat, decontamination, lines, near_duplicates, quality, tokens, toxicity
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -60,3 +60,16 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", toxicity.held_out().alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "rejected",
     )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_duplicates.group_near_duplicates(docs)
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where documents hold items of the benchmark."""
+    return decontamination.find_contamination(
+        table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
+    )
