@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailsift.llm.bag_minhash import SHINGLE, WordHashes, mixed, shingles, similarity
-from mailsift.llm.columns import arrow_function, text_or_empty
+from mailsift.llm.columns import arrow_function, id_or_lowest, text_or_empty
 from mailsift.llm.simhash import HammingIndex, Windows
 
 MIN_SIMILARITY = 0.8
@@ -143,3 +143,15 @@ def _search(texts: DataFrame, items: list[str]) -> DataFrame:
     return texts.select("doc_id", F.explode(arrow_function(spark, search, kind)("text")).alias("m")).select(
         "doc_id", "m.*"
     )
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item.
+
+    Rows without ``doc_id`` count as one document.
+    """
+    found = find_contamination(docs, benchmark).select(id_or_lowest().alias("__id"))
+    return (
+        docs.withColumn("__id", id_or_lowest()).join(found, "__id", "left_anti")
+        .select(*[F.col(f"`{c}`") for c in docs.columns])
+    )

@@ -165,3 +165,16 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     return rows.select("id", "node").join(named, "node").select(
         real("id").alias("doc_id"), real("group_id").alias("group_id")
     )
+
+
+def keep_one_per_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, that with the lowest id.
+
+    Of repeated rows one stays.
+    """
+    groups = group_near_duplicates(docs.select("doc_id", "text"))
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("group_id"))).select(id_or_lowest().alias("__id"))
+    return (
+        docs.withColumn("__id", id_or_lowest()).join(first, "__id", "left_semi")
+        .dropDuplicates(["__id", "text"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    )

@@ -40,8 +40,13 @@ class Windows:
         for i, sums in enumerate(self.sums):
             if size <= BYTE_WINDOW:
                 # The top bit of each byte tells whether its count is over half.
-                counts = sums[ends] - sums[starts] + np.uint64(127 - size // 2) * _ONES
-                out[:, i] = (((counts >> np.uint64(7)) & _ONES) * _GATHER) >> np.uint64(56)
+                counts = sums[ends] - sums[starts]
+                counts += np.uint64(127 - size // 2) * _ONES
+                counts >>= np.uint64(7)
+                counts &= _ONES
+                counts *= _GATHER
+                # The gathered bits are the number's top byte.
+                out[:, i] = counts.view(np.uint8)[7::8]
             else:
                 for bit in range(8):
                     one = (self.hashes >> np.uint64(8 * i + bit)) & np.uint64(1)
@@ -67,16 +72,19 @@ class HammingIndex:
         for block in fingerprints.view(np.uint16).reshape(-1, BLOCKS).T:
             values = (block[:, None] ^ near).ravel()
             order = np.argsort(values, kind="stable")
-            ends = np.concatenate([[0], np.cumsum(np.bincount(values, minlength=1 << 16))])
-            self.tables.append((order // len(near), ends))
+            counts = np.bincount(values, minlength=1 << 16).astype(np.int32)
+            self.tables.append((order // len(near), counts, np.cumsum(counts) - counts))
 
     def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a query's and a fingerprint's position."""
         found = []
-        for block, (listed, ends) in zip(queries.view(np.uint16).reshape(-1, BLOCKS).T, self.tables):
-            first, count = ends[block], ends[block.astype(np.int64) + 1] - ends[block]
-            query = np.repeat(np.arange(len(queries)), count)
-            item = listed[np.arange(len(query)) + np.repeat(first - np.cumsum(count) + count, count)]
+        for block, (listed, counts, starts) in zip(queries.view(np.uint16).reshape(-1, BLOCKS).T, self.tables):
+            count = counts[block]
+            some = np.flatnonzero(count)
+            count = count[some]
+            query = np.repeat(some, count)
+            first = starts[block[some]] - np.cumsum(count) + count
+            item = listed[np.arange(len(query)) + np.repeat(first, count)]
             near = np.bitwise_count(queries[query] ^ self.fingerprints[item]) <= self.radius
             found.append(query[near] * len(self.fingerprints) + item[near])
         pairs = np.unique(np.concatenate(found))
