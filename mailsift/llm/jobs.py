@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import chat, decontamination, lines, near_duplicates, quality, tokens, toxicity
+from mailsift.llm import chat, decontamination, fixity, lines, near_duplicates, quality, tokens, toxicity
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -73,3 +73,8 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.find_contamination(
         table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
     )
+
+
+def audit_replicas(records: DataFrame, replica: DataFrame) -> DataFrame:
+    """Where two replicas of web archives differ."""
+    return fixity.compare_replicas(fixity.merkle_tree(records), fixity.merkle_tree(replica))
