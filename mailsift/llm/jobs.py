@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import chat, decontamination, fixity, lines, near_duplicates, quality, tokens, toxicity
+from mailsift.llm import chat, decontamination, fixity, lines, near_duplicates, personal_data, quality, tokens, toxicity
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -78,3 +78,19 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def audit_replicas(records: DataFrame, replica: DataFrame) -> DataFrame:
     """Where two replicas of web archives differ."""
     return fixity.compare_replicas(fixity.merkle_tree(records), fixity.merkle_tree(replica))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses and numbers of persons in every document."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.fit(docs)).select("doc_id", "found")
+    strict = F.filter("found", lambda s: s["strict"])
+    count = lambda kind: F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    joined = lambda spans: F.array_join(F.transform(
+        spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))
+    ), ",")
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in personal_data.KINDS],
+        F.sha2(joined(strict), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"),
+    )
