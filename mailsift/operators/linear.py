@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailsift.session import new_run_dir, ship_package
+from mailsift.store import read_if_written
 from mailsift.functions.vectors import dot, sparse_dot
 
 PERCEPTRON = "perceptron"
@@ -343,11 +344,7 @@ def _shard_kernel(learner: str, dim: int, sparse: bool, state_blob: bytes):
 def _snapshots_so_far(spark: SparkSession, snapshot_dir: str | None) -> DataFrame | None:
     if not snapshot_dir:
         return None
-    try:
-        snaps = spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_dir)
-    except Exception:  # no snapshot written yet
-        return None
-    return snaps
+    return read_if_written(spark.read.schema(SNAPSHOT_SCHEMA), snapshot_dir)
 
 
 def _chunked(spark: SparkSession, rows: DataFrame, order: list[str], row_bytes: int,

@@ -1,83 +1,41 @@
-"""Approximate token statistics: heavy hitters (Misra-Gries) and distinct counts (HLL).
-
-Heavy hitters use mergeable Misra-Gries summaries (Agarwal et al., 2012).  Each partition
-folds its Arrow batches into a summary of at most ``counters`` tokens; the summaries are
-added in one aggregate and pruned once more.  Every estimate is an undercount by at most
-``2 * T / (counters + 1)`` for ``T`` token occurrences, whatever the skew: a token holding a
-third of all occurrences is just one counter.
-"""
+"""Approximate token statistics: heavy hitters and distinct counts, from mergeable sketches."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from mailsift.session import ship_package
 from mailsift.store import materialize
 
-DEFAULT_COUNTERS = 10_000
+#: Tokens tracked by the frequency sketch; an estimate is off by about 3 / 100,000 of all tokens.
+DEFAULT_COUNTERS = 100_000
 HLL_LG_CONFIG_K = 16
 
-_SUMMARY = T.StructType([
-    T.StructField("term", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
-
-
-def _prune(counts: pd.Series, counters: int) -> pd.Series:
-    """Misra-Gries reduction: subtract the (counters+1)-th largest count, keep positives."""
-    if len(counts) <= counters:
-        return counts
-    cut = np.partition(counts.to_numpy(), len(counts) - counters - 1)[len(counts) - counters - 1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summary_kernel(column: str, counters: int):
-    def run(batches):
-        summary = pd.Series(dtype=np.int64)
-        for pdf in batches:
-            lists = [v for v in pdf[column] if v is not None and len(v)]
-            if not lists:
-                continue
-            tokens = pd.Series(np.concatenate([np.asarray(v, dtype=object) for v in lists]))
-            batch = tokens.value_counts()
-            summary = summary.add(batch, fill_value=0).astype(np.int64)
-            if len(summary) > 2 * counters:
-                summary = _prune(summary, counters)
-        summary = _prune(summary, counters)
-        if len(summary):
-            yield pd.DataFrame({"term": summary.index.astype(object),
-                                "count": summary.to_numpy(dtype=np.int64)})
-    return run
-
 
 def heavy_hitters(df: DataFrame, column: str = "stop_tokens", top: int = 1000,
                   counters: int = DEFAULT_COUNTERS) -> DataFrame:
-    """Estimated ``top`` most frequent tokens of an ARRAY<STRING> column: (term, est_n)."""
+    """Estimated ``top`` most frequent tokens of an ARRAY<STRING> column: (term, est_n).
+
+    Each partition keeps a sketch of at most ``counters`` tokens, and only sketches are merged.
+    """
     if counters < top:
         raise ValueError("need at least as many counters as listed tokens")
-    ship_package(df.sparkSession)
-    partial = df.select(column).mapInPandas(_summary_kernel(column, counters), _SUMMARY)
-    merged = partial.groupBy("term").agg(F.sum("count").alias("count"))
-    # The (counters+1)-th largest merged count, found with a bounded top-k.
-    ranked = merged.orderBy(F.col("count").desc()).limit(counters + 1).collect()
-    cut = ranked[-1]["count"] if len(ranked) == counters + 1 else 0
-    pruned = merged.select("term", (F.col("count") - F.lit(cut)).alias("est_n")) \
-        .where(F.col("est_n") > 0)
-    return pruned.orderBy(F.col("est_n").desc(), F.col("term").asc()).limit(top) \
-        .select("term", F.col("est_n").cast("bigint").alias("est_n"))
+    tokens = df.select(F.explode(column).alias("term")).where(F.col("term").isNotNull())
+    found = tokens.agg(F.expr(f"approx_top_k(term, {int(top)}, {int(counters)})").alias("found"))
+    return found.select(F.inline("found")).select(
+        F.col("item").alias("term"), F.col("count").cast("bigint").alias("est_n")
+    )
 
 
 def distinct_tokens(df: DataFrame, column: str = "stop_tokens", by: str = "label") -> DataFrame:
     """Estimated distinct tokens per ``by`` value plus an overall row (``by`` null).
 
     One HLL sketch per group; the overall estimate is the union of the group sketches, so
-    the tokens are scanned once and never shuffled."""
-    per_group = df.select(by, F.explode(column).alias("_t")).groupBy(by).agg(
+    the tokens are scanned once and never shuffled.  The sketch skips empty strings, so a
+    character goes before every token."""
+    per_group = df.select(by, F.explode(column).alias("_t")).select(
+        by, F.concat(F.lit("t"), "_t").alias("_t")
+    ).groupBy(by).agg(
         F.hll_sketch_agg("_t", HLL_LG_CONFIG_K).alias("_s")
     )
     # One small row per group: stored once, then read for both outputs.

@@ -17,6 +17,8 @@ from mailsift.operators.labels import utc_date
 
 RECORDS_SCHEMA = "array<array<string>>"
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 MALFORMED_LINE = "malformed_line"
 NULL_RECORD = "null_record"
 SHORT_RECORD = "short_record"
@@ -31,7 +33,9 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``records`` (null when the value is not a JSON array of arrays or nulls)."""
-    return lines.withColumn("records", F.from_json("value", RECORDS_SCHEMA))
+    # As the one element of an array: text after the value makes a second element or an error.
+    whole = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), f"array<{RECORDS_SCHEMA}>", STRICT)
+    return lines.withColumn("records", F.when(F.size(whole) == 1, F.get(whole, 0)))
 
 
 def record_reason(rec: Column) -> Column:

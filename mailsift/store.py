@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from mailsift.session import new_run_dir
 
@@ -26,3 +27,15 @@ def materialize(spark: SparkSession, df: DataFrame, job: str, name: str = "table
                 partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder of this run and read it back."""
     return write_table(df, f"{new_run_dir(spark, job)}/{name}", partition_by)
+
+
+def read_if_written(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The parquet table at ``path``, or None if no file was written there yet.
+
+    Any other failure to read is raised: it must not pass for a fresh start."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from mailsift.sources import feed as feed_source
 from mailsift.sources.tables import MAIL_LINES
+from mailsift.store import read_if_written
 
 
 class FeedStream:
@@ -39,11 +40,12 @@ class FeedStream:
         self.attempt = None
 
     def lines(self) -> DataFrame:
-        reader = self.spark.readStream.schema(MAIL_LINES).option("pathGlobFilter", self.pattern)
+        # The pattern names tables, each a file or a folder of part files.
+        reader = self.spark.readStream.schema(MAIL_LINES)
         if self.max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         return (
-            reader.parquet(self.source_dir)
+            reader.parquet(f"{self.source_dir.rstrip('/')}/{self.pattern}")
             .where(F.col("stream").isin(*self.streams))
             .dropDuplicates(["line_id"])
         )
@@ -97,13 +99,16 @@ class FeedStream:
     def exists(self, table: str) -> bool:
         return self.read(table) is not None
 
-    def table(self, table: str, when_empty: Callable[[], DataFrame]) -> DataFrame:
+    def table(self, table: str, when_empty: Callable[[], DataFrame],
+              distinct: bool = True) -> DataFrame:
         """All epochs of ``table`` (see :func:`landed`), or ``when_empty()`` if no
-        micro-batch wrote to it."""
+        micro-batch wrote to it.  Counts per micro-batch may be equal and must all stay:
+        read them with ``distinct=False``."""
         stored = self.read(table)
         if stored is None:
             return when_empty()
-        return stored.drop("epoch").distinct()
+        rows = stored.drop("epoch")
+        return rows.distinct() if distinct else rows
 
     def land(self, batch: DataFrame, epoch: int) -> DataFrame:
         """Decode a micro-batch: write its accepted records and its rejects; return the
@@ -118,9 +123,8 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
     """A stream table with, per epoch, only its newest committed attempt; None if empty.
 
     The (epoch, newest attempt) pairs form a small table with one row per micro-batch."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:  # nothing written yet
+    df = read_if_written(spark.read, path)
+    if df is None:
         return None
     newest = df.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
     return df.join(newest, ["epoch", "attempt"], "left_semi").drop("attempt")

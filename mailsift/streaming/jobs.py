@@ -147,7 +147,8 @@ def evaluate(spark: SparkSession, source_dir: str, root: str, tables_dir: str,
     meta = spark.createDataFrame([(s.model_id, s.learner, s.dim) for s in chosen],
                                  "model_id long, learner string, dim int")
     per_epoch = fs.table("results", lambda: _predictions(
-        _tokens(fs.empty_records()), chosen, embedders).groupBy("model_id").agg(*confusion_aggs()))
+        _tokens(fs.empty_records()), chosen, embedders).groupBy("model_id").agg(*confusion_aggs()),
+        distinct=False)
     counts = per_epoch.groupBy("model_id").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("tn", "fp", "fn", "tp")]
     )
@@ -389,7 +390,11 @@ def train_kmeans_stream(spark: SparkSession, source_dir: str, root: str, tables_
         landed_pts = fs.read("points")
         if prev is None:
             todo = landed_pts.where(F.col("epoch") <= epoch).drop("epoch")
-            centres = kmeans.initial_centres(todo, key_col=["line_id", "pos"])
+            try:
+                centres = kmeans.initial_centres(todo, key_col=["line_id", "pos"])
+            except ValueError:
+                # The first day has no two distinct points yet; they may still arrive.
+                return
             counts = (0, 0)
         else:
             todo = landed_pts.where(F.col("epoch").isin(*touched)).drop("epoch") \

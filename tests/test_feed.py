@@ -74,3 +74,15 @@ def test_decoding_outcomes(spark):
     for i, _, want_acc, want_rej in LINES:
         assert acc[i] == want_acc, i
         assert rej[i] == want_rej, i
+
+
+@pytest.mark.parametrize("value,n_records", [
+    # Made-up feed lines.
+    ('[["s","b","spam"]]', 1), ('[]', 0), ('[null]', 1), ('null', None), ('{"a":1}', None), (None, None),
+    ('[["s","b","spam"]] tail', None), ('[["s","b","spam"]],[["s","b","ham"]]', None),
+    ("[['s','b','spam']]", None), ('[["s",NaN,"spam"]]', None), ('[["s","b"', None), ("", None),
+])
+def test_only_valid_json_arrays_are_read(spark, value, n_records):
+    lines = spark.createDataFrame([(1, value)], "line_id long, value string")
+    records = feed_source.parse_lines(lines).first().records
+    assert (None if records is None else len(records)) == n_records

@@ -45,7 +45,18 @@ def test_heavy_hitters_under_skew_with_few_counters(spark):
     got = {r.term: r.est_n for r in sketches.heavy_hitters(df, top=20, counters=200).collect()}
     assert "hot" in got
     for t, est in got.items():
-        assert 0 <= exact[t] - est <= 2 * total / 201
+        assert abs(exact[t] - est) <= 2 * total / 201
+
+
+def test_equally_frequent_tokens_are_listed(spark):
+    docs = [(i, [f"t{i}"]) for i in range(12_000)]
+    df = spark.createDataFrame(docs, "mail_id long, stop_tokens array<string>")
+    assert sketches.heavy_hitters(df, top=1000).count() == 1000
+
+
+def test_empty_token_is_a_token(spark):
+    df = spark.createDataFrame([(1.0, ["a", ""])], "label double, stop_tokens array<string>")
+    assert [round(r.est_distinct) for r in sketches.distinct_tokens(df).collect()] == [2, 2]
 
 
 def test_distinct_tokens_within_two_percent(spark, sf_mid):

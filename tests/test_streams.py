@@ -196,3 +196,20 @@ def test_replayed_epoch_supersedes_without_deleting(spark, tmp_path):
     got = sorted((r.epoch, r.k, r.v) for r in fs.read("t").collect())
     assert got == [(0, 1, "again"), (1, 2, "other")]
     assert os.path.isdir(str(tmp_path / "root" / "t" / "epoch=0" / "attempt=a0001"))
+
+
+def test_table_stored_as_a_folder_is_read(spark, sf_mid, feed_table, tmp_path):
+    folder = tmp_path / "tables"
+    _write_parts(str(folder / "mail_lines.parquet"), _split(feed_table, 3))
+    got = jobs.ingest(spark, str(folder), str(tmp_path / "root"))
+    assert got.count() == feed_plans.decode_feed(spark, sf_mid).count()
+
+
+def test_equal_counts_of_two_micro_batches_both_count(spark, sf_mid, tmp_path):
+    line = '[["s","meeting tomorrow","ham"]]'  # made up
+    schema = tables.MAIL_LINES
+    when = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+    rows = [spark.createDataFrame([(i, "test", when, when, line)], schema).toArrow() for i in range(3)]
+    _write_parts(str(tmp_path / "in"), rows)
+    out = jobs.evaluate(spark, str(tmp_path / "in"), str(tmp_path / "root"), sf_mid, max_files_per_trigger=1).collect()
+    assert out and all(r.tn + r.fp + r.fn + r.tp == 3 for r in out)
