@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import chat, decontamination, fixity, lines, near_duplicates, personal_data, quality, tokens, toxicity
+from mailsift.llm import chat, decontamination, fixity, lines, near_duplicates, personal_data, quality, repeats, tokens, toxicity
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -94,3 +94,11 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[count(kind) for kind in personal_data.KINDS],
         F.sha2(joined(strict), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"),
     )
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove strings of 100 bytes or more that already occur earlier in the documents."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
