@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +38,11 @@ def arrow_function(spark: SparkSession, function: Callable, returns: str) -> Cal
     """A column function that runs ``function`` on batches of Arrow arrays."""
     ship_package(spark)
     return F.arrow_udf(function, returns)
+
+
+def slices(arrays: tuple[pa.Array, ...], most: int = 1 << 21) -> Iterator[tuple[pa.Array, ...]]:
+    """A batch in parts of about ``most`` bytes, so that working memory doesn't follow the batch."""
+    rows = len(arrays[0])
+    step = max(1, rows * most // max(1, sum(a.nbytes for a in arrays)))
+    for at in range(0, rows, step):
+        yield tuple(a.slice(at, step) for a in arrays)

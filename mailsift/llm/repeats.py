@@ -15,32 +15,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.columns import arrow_function, id_or_lowest, text_or_empty, without
+from mailsift.llm.columns import arrow_function, id_or_lowest, slices, text_or_empty, without
 from mailsift.llm.suffixes import REPEAT, anchored_runs, repeated_windows
 from mailsift.store import materialize
 
 #: Bytes of contexts that are sorted at once; the contexts of one anchor stay together.
-BLOCK = 1 << 21
+BLOCK = 1 << 19
 
 
 def _anchors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
+    for (texts,) in (part for batch in batches for part in slices((batch,))):
         yield pa.array([anchored_runs(t)[2] for t in texts.to_pylist()], pa.list_(pa.int64()))
 
 
 def _contexts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """The contexts of a text whose anchors are listed beside it."""
-    kind = pa.struct([("anchor", pa.int64()), ("start", pa.int64()), ("place", pa.int64()), ("context", pa.binary())])
-    for texts, listed in batches:
-        rows = []
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+    for texts, listed in (part for batch in batches for part in slices(batch)):
+        ends, rows = [0], []
         for text, anchors in zip(texts.to_pylist(), listed.to_pylist()):
-            runs = zip(*(x.tolist() for x in anchored_runs(text)))
             anchors = set(anchors)
-            rows.append([
-                {"anchor": anchor, "start": first, "place": at - first, "context": text[first:last + REPEAT]}
-                for first, last, anchor, at in runs if anchor in anchors
-            ])
-        yield pa.array(rows, pa.list_(kind))
+            rows += [
+                (anchor, first, at - first, text[first:last + REPEAT])
+                for first, last, anchor, at in zip(*(x.tolist() for x in anchored_runs(text))) if anchor in anchors
+            ]
+            ends.append(len(rows))
+        columns = [pa.array(c, kind) for c, kind in zip(list(zip(*rows)) or [()] * 4, kinds)]
+        contexts = pa.StructArray.from_arrays(columns, names=["anchor", "start", "place", "context"])
+        yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), contexts)
 
 
 def _sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +77,7 @@ def _sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _kept(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for texts, listed, firsts in batches:
+    for texts, listed, firsts in (part for batch in batches for part in slices(batch)):
         rows = []
         for text, anchors, first_here in zip(texts.to_pylist(), listed.to_pylist(), firsts.to_pylist()):
             change = np.zeros(len(text) + 1, np.int64)
