@@ -1,10 +1,11 @@
 """Near-duplicate documents: BagMinHash bands propose pairs, exact multiset overlap decides.
 
 Texts with the same words are one node, however many documents hold it. Nodes that share a band
-form a bucket. Each round compares a few leading components of a bucket with all its other nodes;
-leaders then leave the bucket, and a bucket whose nodes are all connected is done. So no link
-between two components is missed, while a large group of near copies costs one comparison per node
-and bucket instead of one per pair.
+form a bucket. First each bucket's smallest node is compared with all others, which joins most
+groups of near copies at a cost of one comparison per node. Buckets that still hold several
+components are then cut into blocks of bounded size; every two blocks that differ in component are
+compared exactly and whole in one task, which returns no pairs but only the links that join
+components. So no link between two components is missed.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ from mailsift.store import materialize
 MIN_SIMILARITY = 0.8
 #: Shingles whose signatures are computed at once.
 BLOCK = 1 << 18
-#: Nodes of a bucket that may lead in the first and in later rounds.
-LEADERS = (1, 64)
+#: Shingles in a block of a bucket; a text counts as ``LEAST`` more than it has.
+PART, LEAST = 1 << 18, 256
+#: Shingles whose overlap is counted at once.
+WIDTH = 1 << 12
 
 
 def _name(words: list[str]) -> bytes:
@@ -74,33 +77,76 @@ def _similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
         yield pa.array([similarity(*side) for side in sides], pa.float64())
 
 
-def _leaders_against_others(buckets: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
-    """Pairs to compare, and what remains of the buckets.
-
-    The smallest components of a bucket lead, up to ``most`` nodes or one component.
+def overlaps(vectors: list[np.ndarray]) -> np.ndarray:
+    """Weighted Jaccard similarity of every two of some sorted multisets."""
+    sizes = np.array([len(v) for v in vectors])
+    owner, values = np.repeat(np.arange(len(sizes)), sizes), np.concatenate(vectors)
+    # With its repeats numbered, a multiset overlaps others as a set does.
+    new = np.concatenate([[True], (np.diff(values) != 0) | (np.diff(owner) != 0)])
+    place = np.arange(len(values))
+    repeat = place - np.maximum.accumulate(np.where(new, place, 0))
+    _, item, count = np.unique(
+        values.astype(np.uint64) << np.uint64(32) | repeat.astype(np.uint64), return_inverse=True, return_counts=True
+    )
+    column = np.cumsum(count > 1) - 1
+    shared = np.flatnonzero(count[item] > 1)
+    shared = shared[np.argsort(item[shared], kind="stable")]
+    owner, item = owner[shared], column[item[shared]]
+    both = np.zeros((len(sizes), len(sizes)))
+    for low in range(0, int(item[-1]) + 1 if len(item) else 0, WIDTH):
+        some = slice(*np.searchsorted(item, [low, low + WIDTH]))
+        held = np.zeros((len(sizes), WIDTH), np.float32)
+        held[owner[some], item[some] - low] = 1
+        both += held @ held.T
+    np.fill_diagonal(both, sizes)
+    return both / (sizes[:, None] + sizes - both)
+
+
+def _joined(nodes: pa.Table) -> pa.Table:
+    """Links that join the components of some nodes wherever two nodes are similar."""
+    component = nodes["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+    near = overlaps([np.frombuffer(v, np.uint32) for v in nodes["vector"].to_pylist()]) >= MIN_SIMILARITY
+    near |= component[:, None] == component
+    label, before = np.arange(len(component)), None
+    while not np.array_equal(label, before):
+        before = label
+        label = np.where(near, label, len(label)).min(1)
+        label = label[label]
+    first = np.unique(component, return_index=True)[1]
+    first = first[label[first] != first]
+    names = nodes["node"].combine_chunks()
+    return pa.table({"a": names.take(pa.array(label[first])), "b": names.take(pa.array(first))})
+
+
+def _blocks(buckets: DataFrame) -> DataFrame:
+    """The nodes of every two blocks of a bucket that hold more than one component.
+
+    ``buckets`` has ``key``, ``node``, ``size`` and ``component``. Nodes of one component lie
+    together, so most blocks of a large component need no comparison with each other.
     """
-    parts = buckets.groupBy("key", "component").agg(F.count("*").alias("n"))
-    bucket = Window.partitionBy("key").orderBy("n", "component")
-    ranked = parts.select(
-        "key", "component", F.row_number().over(bucket).alias("rank"),
-        F.sum("n").over(bucket.rowsBetween(Window.unboundedPreceding, 0)).alias("so_far"),
-        F.count("*").over(Window.partitionBy("key")).alias("parts"),
-    ).where("parts > 1").select(
-        "key", "component", "rank", ((F.col("rank") == 1) | (F.col("so_far") <= most)).alias("leads")
+    parts = buckets.groupBy("key", "component").agg(F.sum(F.col("size") + LEAST).alias("weight"))
+    bucket = Window.partitionBy("key")
+    before = bucket.orderBy("component").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(
+        "key", "component", "weight", F.coalesce(F.sum("weight").over(before), F.lit(0)).alias("begin"),
+        F.count("*").over(bucket).alias("parts"),
+    ).where("parts > 1")
+    at = F.col("begin") + F.pmod(F.xxhash64("node"), F.col("weight"))
+    placed = materialize(
+        buckets.sparkSession,
+        buckets.join(parts, ["key", "component"]).select(
+            "key", "component", "node", F.floor(at / PART).alias("block")
+        ),
+        "blocks",
     )
-    ranked = buckets.join(ranked, ["key", "component"])
-    ranked = materialize(buckets.sparkSession, ranked, "buckets")
-    lead = ranked.where("leads").select(
-        "key", F.col("node").alias("a"), F.col("size").alias("a_size"), F.col("rank").alias("a_rank")
+    blocks = placed.groupBy("key", "block").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    side = lambda name: blocks.select("key", *[F.col(c).alias(f"{name}_{c}") for c in ("block", "low", "high")])
+    pairs = side("a").join(side("b"), "key").where(
+        "a_block <= b_block and least(a_low, b_low) < greatest(a_high, b_high)"
     )
-    pairs = (
-        ranked.select("key", F.col("node").alias("b"), F.col("size").alias("b_size"), "rank")
-        .join(lead, "key").where("a_rank < rank")
-        # Sizes too far apart rule out the similarity.
-        .where(F.least("a_size", "b_size") >= MIN_SIMILARITY * F.greatest("a_size", "b_size"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    )
-    return pairs, ranked.where("not leads").select("key", "node", "size")
+    return pairs.select(
+        "key", "a_block", "b_block", F.explode(F.array_distinct(F.array("a_block", "b_block"))).alias("block")
+    ).join(placed, ["key", "block"])
 
 
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
@@ -134,32 +180,32 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     )
     side = lambda name: vectors.select(F.col("node").alias(name), F.col("vector").alias(f"{name}_vector"))
     similar = arrow_function(spark, _similar, "double")
-    links, labels, most = None, None, LEADERS[0]
-    while buckets.take(1):
-        if labels is None:
-            known = buckets.withColumn("component", F.col("node"))
-        else:
-            known = buckets.join(labels, "node", "left").withColumn(
-                "component", F.coalesce("component", "node")
-            )
-        pairs, buckets = _leaders_against_others(known, most)
-        found = materialize(
-            spark,
-            pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(similar("a_vector", "b_vector") >= MIN_SIMILARITY).select("a", "b"),
-            "links",
-        )
-        links = found if links is None else links.unionByName(found)
-        labels = components(links)
-        most = LEADERS[1]
+    leaders = buckets.groupBy("key").agg(F.min(F.struct("node", "size")).alias("lead"))
+    others = buckets.join(leaders, "key").where("node <> lead.node")
+    pairs = (
+        # Sizes too far apart rule out the similarity.
+        others.where(F.least("size", "lead.size") >= MIN_SIMILARITY * F.greatest("size", "lead.size"))
+        .select(F.col("lead.node").alias("a"), F.col("node").alias("b")).distinct()
+    )
+    links = materialize(
+        spark,
+        pairs.join(side("a"), "a").join(side("b"), "b")
+        .where(similar("a_vector", "b_vector") >= MIN_SIMILARITY).select("a", "b"),
+        "links",
+    )
+    rest = others.select("key", "node", "size").join(components(links), "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
+    more = (
+        _blocks(rest).join(vectors, "node").groupBy("key", "a_block", "b_block")
+        .applyInArrow(_joined, "a binary, b binary")
+    )
+    labels = components(links.unionByName(materialize(spark, more, "links")))
 
     named = nodes.select("node", "id")
-    if labels is not None:
-        linked = named.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        smallest = linked.groupBy("component").agg(F.min("id").alias("group_id"))
-        named = linked.join(smallest, "component").select("node", "group_id")
-    else:
-        named = named.withColumnRenamed("id", "group_id")
+    linked = named.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = linked.groupBy("component").agg(F.min("id").alias("group_id"))
+    named = linked.join(smallest, "component").select("node", "group_id")
     named = materialize(spark, named, "text-groups")
     real = lambda c: F.when(F.col(c) != NO_ID, F.col(c))
     return rows.select("id", "node").join(named, "node").select(

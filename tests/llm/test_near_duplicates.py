@@ -3,7 +3,7 @@ from collections import Counter
 
 import numpy as np
 
-from mailsift.llm import bag_minhash
+from mailsift.llm import bag_minhash, near_duplicates
 from mailsift.llm.components import components
 from mailsift.llm.near_duplicates import group_near_duplicates
 
@@ -78,3 +78,24 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7)]
     out = components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {(r.node, r.component) for r in out} == {(i, 0) for i in range(1, 41)} | {(i, 100) for i in range(101, 130)}
+
+
+def test_groups_match_brute_force_over_several_blocks(spark, monkeypatch):
+    """Texts that drift apart step by step, compared in blocks of a few texts."""
+    monkeypatch.setattr(near_duplicates, "PART", 2000)
+    rng = random.Random(5)
+    words, texts = [f"w{i}" for i in range(60)], []
+    for _ in range(120):
+        words = edited(rng, words, 1).split()
+        texts.append(" ".join(words))
+    rows = list(enumerate(texts + [edited(rng, texts[0].split(), 4) for _ in range(40)]))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, group_near_duplicates(docs).collect())) == brute_force(rows)
+
+
+def test_overlaps_of_multisets():
+    rng = np.random.default_rng(2)
+    vectors = [np.sort(rng.integers(0, 30, n).astype(np.uint32)) for n in (1, 5, 40, 41, 300)]
+    vectors.append(vectors[2])
+    expected = [[bag_minhash.similarity(a, b) for b in vectors] for a in vectors]
+    assert np.array_equal(near_duplicates.overlaps(vectors), expected)
