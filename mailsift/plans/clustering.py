@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift import feature_store
 from mailsift.operators import kmeans, pca, snapshots
 from mailsift.plans.training import feature_table
 from mailsift.session import new_run_dir
@@ -24,21 +23,16 @@ class Projection:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.features = feature_table(spark, tables_dir, WIDTH)
         train = self.features.where(F.col("split") == "train")
-        key = feature_store.fingerprint(spark, tables_dir, ("mails", "word_vectors"), "pca",
-                                        WIDTH)
-        self.loadings, self.variances = feature_store.memo(key, lambda: pca.fit(train, k=2))
-
-        self._spark, self._key = spark, key
+        self.loadings, self.variances = pca.fit(train, k=2)
+        self._spark = spark
 
     def points(self) -> DataFrame:
         """mail_id, split, label, batch_date, x1, x2 for every labelled mail."""
         return pca.project(self.features, self.loadings).drop("features")
 
     def stored_points(self) -> DataFrame:
-        """:meth:`points`, written once while the inputs are unchanged."""
-        key = None if self._key is None else (*self._key, "points")
-        return feature_store.stored(
-            self._spark, key, lambda: materialize(self._spark, self.points(), "points"))
+        """:meth:`points`, written once for a job that reads them several times."""
+        return materialize(self._spark, self.points(), "points")
 
 
 def pca_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +41,7 @@ def pca_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pca_project(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Projection(spark, tables_dir).stored_points().select("mail_id", "x1", "x2")
+    return Projection(spark, tables_dir).points().select("mail_id", "x1", "x2")
 
 
 def _train(spark: SparkSession, points: DataFrame, snapshot_dir: str | None = None) -> DataFrame:

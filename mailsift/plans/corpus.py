@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift import feature_store
 from mailsift.operators import corpus, labels
 from mailsift.session import new_run_dir
 from mailsift.sources import tables
@@ -20,17 +19,13 @@ TOKEN_COLUMNS = ["mail_id", "split", "label", "class_norm", "batch_date", "body"
 
 
 def token_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labelled mails with their tokens and stop tokens, tokenised once and stored.
+    """Labelled mails with their tokens and stop tokens, computed as they are read."""
+    return corpus.labelled_tokens(tables.mails(spark, tables_dir)).select(*TOKEN_COLUMNS)
 
-    Tokens are a pure function of the corpus, so jobs of one application share the stored
-    table while the corpus file is unchanged."""
-    key = feature_store.fingerprint(spark, tables_dir, ("mails",), "tokens")
 
-    def build():
-        toks = corpus.labelled_tokens(tables.mails(spark, tables_dir)).select(*TOKEN_COLUMNS)
-        return materialize(spark, toks, "tokens", partition_by=["split"])
-
-    return feature_store.stored(spark, key, build)
+def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """:func:`token_table`, written once for a job that reads it several times."""
+    return materialize(spark, token_table(spark, tables_dir), "tokens", partition_by=["split"])
 
 
 def validate_mails(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +73,7 @@ def embed_mails(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_length(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus.text_length(token_table(spark, tables_dir))
+    return corpus.text_length(labels.labelled_mails(tables.mails(spark, tables_dir)))
 
 
 def featurize_mails(spark: SparkSession, tables_dir: str) -> DataFrame:

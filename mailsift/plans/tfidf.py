@@ -6,12 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift import feature_store
 from mailsift.functions.metrics import confusion_aggs, ratio_columns
 from mailsift.functions.vectors import sparse_dot
 from mailsift.operators import corpus, linear, terms
 from mailsift.operators.linear import PERCEPTRON
-from mailsift.plans.corpus import token_table
+from mailsift.plans.corpus import stored_tokens, token_table
 from mailsift.plans.training import feature_table
 from mailsift.session import new_run_dir
 from mailsift.store import materialize, write_table
@@ -23,19 +22,12 @@ class FrozenTerms:
     """The vocabulary and IDF fitted once on the training split of ``tables_dir``."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
-        self.tokens = token_table(spark, tables_dir)
+        self.tokens = stored_tokens(spark, tables_dir)
         train = self.tokens.where(F.col("split") == "train")
-        self._spark, self._tables_dir = spark, tables_dir
-        self.vocab = feature_store.stored(
-            spark, self.key_of("term_vocabulary"),
-            lambda: materialize(spark, terms.term_vocabulary(train), "term_vocabulary"))
-        self.size, self.n_train = feature_store.memo(
-            self.key_of("sizes"), lambda: (self.vocab.count(), train.count()))
+        self.vocab = materialize(spark, terms.term_vocabulary(train), "term_vocabulary")
+        self.size, self.n_train = self.vocab.count(), train.count()
         self.idf = terms.inverse_document_frequency(self.vocab, self.n_train)
 
-    def key_of(self, what: str):
-        return feature_store.fingerprint(self._spark, self._tables_dir, ("mails",), what)
-
 
 def term_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = token_table(spark, tables_dir).where(F.col("split") == "train")
@@ -56,10 +48,6 @@ def tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return terms.tfidf(terms.term_counts(ft.tokens, ft.vocab), ft.idf)
 
 
-def text_lengths(tokens: DataFrame) -> DataFrame:
-    return corpus.text_length(tokens)
-
-
 def assemble_tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     ft = FrozenTerms(spark, tables_dir)
     weights = terms.tfidf(terms.term_counts(ft.tokens, ft.vocab), ft.idf)
@@ -67,13 +55,9 @@ def assemble_tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _tfidf_rows(spark: SparkSession, ft: FrozenTerms) -> DataFrame:
-    """Every labelled mail's frozen TF-IDF vector, written once per unchanged corpus."""
-    def build():
-        rows = terms.sparse_tfidf_rows(ft.tokens, ft.vocab, ft.idf,
-                                       ["split", "batch_date", "label"])
-        return materialize(spark, rows, "tfidf_rows", partition_by=["split"])
-
-    return feature_store.stored(spark, ft.key_of("tfidf_rows"), build)
+    """Every labelled mail's frozen TF-IDF vector, written once for all learning steps."""
+    rows = terms.sparse_tfidf_rows(ft.tokens, ft.vocab, ft.idf, ["split", "batch_date", "label"])
+    return materialize(spark, rows, "tfidf_rows", partition_by=["split"])
 
 
 def _train_tfidf(spark: SparkSession, ft: FrozenTerms, rows: DataFrame, snapshot_dir=None):

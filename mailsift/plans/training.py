@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions.metrics import confusion_aggs, ratio_columns
-from mailsift import feature_store
 from mailsift.operators import corpus, linear, snapshots
 from mailsift.operators.linear import PASSIVE_AGGRESSIVE, PERCEPTRON, SGD, LinearState
 from mailsift.session import new_run_dir
@@ -20,23 +19,13 @@ REPORT_COLUMNS = ["batch_date", "n_rows", "weights", "intercept", "steps", "trai
 
 
 def feature_table(spark: SparkSession, tables_dir: str, dim: int) -> DataFrame:
-    """Labelled mails with batch_date and frozen width-``dim`` features, written once.
-
-    The word-vector model is frozen, so the table is a pure function of the two input
-    tables: while they are unchanged, jobs in the same application share the stored table
-    instead of featurising the corpus again."""
-    key = feature_store.fingerprint(spark, tables_dir, ("mails", "word_vectors"), dim)
-    stored = feature_store.lookup(spark, key)
-    if stored is not None:
-        return stored
-    from mailsift.plans.corpus import token_table
+    """Labelled mails with batch_date and frozen width-``dim`` features, written once per call.
 
+    Training and scoring read the features several times."""
     feats = corpus.featurize(
-        None, tables.word_vectors(spark, tables_dir), dim, tokens=token_table(spark, tables_dir)
+        tables.mails(spark, tables_dir), tables.word_vectors(spark, tables_dir), dim
     ).select("mail_id", "split", "label", "batch_date", "features")
-    table = materialize(spark, feats, f"features_{dim}", partition_by=["split"])
-    feature_store.remember(key, table)
-    return table
+    return materialize(spark, feats, f"features_{dim}", partition_by=["split"])
 
 
 def _train(feats: DataFrame, learner: str, dim: int, shards: int = 1,

@@ -26,3 +26,16 @@ def test_corpus_job_matches_sql(spark, data_root, job, sql, key, scale):
     if not os.path.isdir(tables_dir):
         pytest.skip(f"no {scale} tables")
     assert_matches_sql(job(spark, tables_dir), tables_dir, sql, key)
+
+
+def test_jobs_see_rows_added_to_a_table(spark, sf_small, tmp_path):
+    """The table is a folder partitioned by split, to which a file is added between two runs."""
+    mails = spark.read.parquet(f"{sf_small}/mails.parquet")
+    path = f"{tmp_path}/mails.parquet"
+    early = mails.where("mail_id % 2 = 0")
+    early.write.partitionBy("split").parquet(path)
+    before = [job(spark, str(tmp_path)).count() for job in (corpus.text_length, corpus.tokenize_mails)]
+    mails.exceptAll(early).write.mode("append").partitionBy("split").parquet(path)
+    after = [job(spark, str(tmp_path)).count() for job in (corpus.text_length, corpus.tokenize_mails)]
+    assert before[0] == before[1] < after[0] == after[1]
+    assert after[0] == corpus.text_length(spark, sf_small).count()
