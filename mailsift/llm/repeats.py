@@ -21,6 +21,8 @@ from mailsift.store import materialize
 
 #: Bytes of contexts that are sorted at once; the contexts of one anchor stay together.
 BLOCK = 1 << 19
+#: Contexts that a task remembers, to pass on only the earliest of equal ones.
+SEEN = 1 << 17
 
 
 def _anchors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -28,18 +30,23 @@ def _anchors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([anchored_runs(t)[2] for t in texts.to_pylist()], pa.list_(pa.int64()))
 
 
-def _contexts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """The contexts of a text whose anchors are listed beside it."""
+def _contexts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """The contexts of a text whose anchors are listed beside it, without known later copies."""
     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-    for texts, listed in (part for batch in batches for part in slices(batch)):
+    seen: dict[bytes, tuple[int, int]] = {}
+    for ids, texts, listed in (part for batch in batches for part in slices(batch)):
         ends, rows = [0], []
-        for text, anchors in zip(texts.to_pylist(), listed.to_pylist()):
+        for id_, text, anchors in zip(ids.to_pylist(), texts.to_pylist(), listed.to_pylist()):
             anchors = set(anchors)
-            rows += [
-                (anchor, first, at - first, text[first:last + REPEAT])
-                for first, last, anchor, at in zip(*(x.tolist() for x in anchored_runs(text))) if anchor in anchors
-            ]
+            for first, last, anchor, at in zip(*(x.tolist() for x in anchored_runs(text))):
+                if anchor in anchors:
+                    context = text[first:last + REPEAT]
+                    if context not in seen or (id_, first) < seen[context]:
+                        seen[context] = id_, first
+                        rows.append((anchor, first, at - first, context))
             ends.append(len(rows))
+            if len(seen) > SEEN:
+                seen.clear()
         columns = [pa.array(c, kind) for c, kind in zip(list(zip(*rows)) or [()] * 4, kinds)]
         contexts = pa.StructArray.from_arrays(columns, names=["anchor", "start", "place", "context"])
         yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), contexts)
@@ -122,10 +129,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         spark, _contexts, "array<struct<anchor:bigint,start:bigint,place:bigint,context:binary>>"
     )
     different = (
-        texts.join(listed, "id").select("id", F.explode(contexts("text", "anchors")).alias("c"))
-        .groupBy("c.anchor", "c.place", "c.context").agg(F.min(F.struct("id", "c.start")).alias("first"))
-        .select("anchor", "place", "context", "first.id", "first.start")
-        .repartition("anchor").sortWithinPartitions("anchor")
+        texts.join(listed, "id").select("id", F.explode(contexts("id", "text", "anchors")).alias("c"))
+        .select("id", "c.*")
+        # Contexts move once: this partitioning serves the grouping and the sort.
+        .repartition("anchor").groupBy("anchor", "place", "context").agg(F.min(F.struct("id", "start")).alias("first"))
+        .select("anchor", "place", "context", "first.id", "first.start").sortWithinPartitions("anchor")
     )
     firsts = different.mapInArrow(_sorted, "id bigint, start bigint, repeated array<bigint>").groupBy("id").agg(
         F.collect_list(F.struct("start", "repeated")).alias("firsts")
