@@ -193,14 +193,17 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         .where(similar("a_vector", "b_vector") >= MIN_SIMILARITY).select("a", "b"),
         "links",
     )
-    rest = others.select("key", "node", "size").join(components(links), "node", "left").withColumn(
+    known = components(links)
+    rest = others.select("key", "node", "size").join(known, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
     more = (
         _blocks(rest).join(vectors, "node").groupBy("key", "a_block", "b_block")
         .applyInArrow(_joined, "a binary, b binary")
     )
-    labels = components(links.unionByName(materialize(spark, more, "links")))
+    # The known components are flat already and stand for their links.
+    stars = known.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    labels = components(stars.unionByName(materialize(spark, more, "links")))
 
     named = nodes.select("node", "id")
     linked = named.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
