@@ -18,9 +18,3 @@ def sparse_dot(indices: Column, values: Column, w: Column) -> Column:
         F.lit(0.0),
         lambda acc, v: acc + v,
     )
-
-
-def squared_distance(x: Column, c: Column) -> Column:
-    return F.aggregate(
-        F.zip_with(x, c, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda acc, v: acc + v
-    )

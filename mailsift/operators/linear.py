@@ -525,8 +525,21 @@ def score_snapshots(feats: DataFrame, chosen: list, keep: list[str],
     return feats.select(*keep, F.inline(F.array(*per)))
 
 
-def margin(features: str, weights: str, intercept: str):
-    return dot(F.col(features), F.col(weights)) + F.col(intercept)
+def sparse_margin(spark: SparkSession, weights, intercept: float):
+    """``w.x + b`` of the columns ``indices`` and ``values``.
+
+    The weights are as long as the vocabulary, so executors get them once, not as literals.
+    """
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(np.asarray(weights, dtype=np.float64))
+
+    @F.pandas_udf("double")
+    def margins(indices: pd.Series, values: pd.Series) -> pd.Series:
+        w = shared.value
+        return pd.Series([_dot(w[np.asarray(i, dtype=np.int64)], np.asarray(v, dtype=np.float64)) + intercept
+                          for i, v in zip(indices, values)], dtype="float64")
+
+    return margins("indices", "values")
 
 
 def predict(rows: DataFrame, weights, intercept: float, features: str = "features") -> DataFrame:

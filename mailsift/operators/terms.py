@@ -28,28 +28,21 @@ def bounded_broadcast(lookup: DataFrame, text_col: str = "term") -> DataFrame:
     return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
 
 
-def per_mail_term_counts(tokens: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """(mail_id, *keep, term, count): occurrences of each stop token in each mail."""
-    keep = keep or []
-    return (
-        tokens.select("mail_id", *keep, F.explode("stop_tokens").alias("term"))
-        .groupBy("mail_id", *keep, "term")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-
-
 def term_vocabulary(train_tokens: DataFrame, cap: int = VOCAB_CAP) -> DataFrame:
     """Training stop tokens ranked by occurrences (ties: code-point order), the top ``cap``.
 
     Columns: term, term_index (0-based rank), n (occurrences), df (mails containing it).
-    The ranking keeps only the top ``cap`` rows per partition before the final merge.
+    One aggregate by term gives both counts, and all terms are ranked by a distributed sort.
     """
-    stats = per_mail_term_counts(train_tokens).groupBy("term").agg(
-        F.sum("count").cast("bigint").alias("n"), F.count(F.lit(1)).alias("df")
+    entry = lambda n, df: lambda term: F.struct(term.alias("term"), F.lit(n).alias("n"), F.lit(df).alias("df"))
+    entries = F.concat(
+        F.transform("stop_tokens", entry(1, 0)), F.transform(F.array_distinct("stop_tokens"), entry(0, 1))
+    )
+    stats = train_tokens.select(F.inline(entries)).groupBy("term").agg(
+        F.sum("n").cast("bigint").alias("n"), F.sum("df").cast("bigint").alias("df")
     )
     order = [F.col("n").desc(), F.col("term").asc()]
-    top = stats.orderBy(*order).limit(cap)
-    ranked = global_rank(top, order, "_rank", "term_vocabulary")
+    ranked = global_rank(stats, order, "_rank", "term_vocabulary").where(F.col("_rank") < cap)
     return ranked.select("term", F.col("_rank").cast("int").alias("term_index"), "n", "df")
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.functions.metrics import confusion_aggs, ratio_columns
-from mailsift.functions.vectors import sparse_dot
 from mailsift.operators import corpus, linear, terms
 from mailsift.operators.linear import PERCEPTRON
 from mailsift.plans.corpus import stored_tokens, token_table
@@ -97,9 +96,8 @@ def compare_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _tfidf_rows(spark, ft)
     _train, snaps = _train_tfidf(spark, ft, rows, snapshot_dir=f"{run}/snapshots/tfidf")
     tw, tb, _, _ = linear.final_model(snaps)
-    weights = F.lit(list(map(float, tw))).cast("array<double>")
     test = rows.where(F.col("split") == "test")
-    tf = _evaluate(test, sparse_dot(F.col("indices"), F.col("values"), weights) + F.lit(tb)) \
+    tf = _evaluate(test, linear.sparse_margin(spark, tw, tb)) \
         .withColumn("encoding", F.lit("tfidf"))
     result = wv.unionByName(tf).select("encoding", "n_test", "tn", "fp", "fn", "tp",
                                        *ratio_columns())

@@ -19,6 +19,10 @@ RECORDS_SCHEMA = "array<array<string>>"
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# From the last match on: whole strings and other text without digits, then a bare number.
+# All repeats are possessive, so long strings need no backtracking.
+_BARE_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
 MALFORMED_LINE = "malformed_line"
 NULL_RECORD = "null_record"
 SHORT_RECORD = "short_record"
@@ -32,10 +36,21 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``records`` (null when the value is not a JSON array of arrays or nulls)."""
+    """Add ``records`` (null when the value is not a JSON array of arrays or nulls).
+
+    Numbers keep the text they were sent with, such as ``1.50`` or ``1e3``.
+    """
     # As the one element of an array: text after the value makes a second element or an error.
     whole = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), f"array<{RECORDS_SCHEMA}>", STRICT)
-    return lines.withColumn("records", F.when(F.size(whole) == 1, F.get(whole, 0)))
+    parsed = lines.withColumn("records", F.when(F.size(whole) == 1, F.get(whole, 0)))
+    # The parser rewrites numbers; in quotes they stay as they are.
+    quoted = F.from_json(F.regexp_replace("value", F.lit(_BARE_NUMBER), F.lit('$1"$2"')), RECORDS_SCHEMA, STRICT)
+    nested = lambda text: text.rlike(r"^[\[{]")
+    literal = F.zip_with("records", quoted, lambda record, as_sent: F.zip_with(
+        record, as_sent, lambda text, sent: F.when(nested(text), text).otherwise(sent)
+    ))
+    has_fraction = F.col("value").rlike(r"[0-9][.eE][0-9+-]|-0")
+    return parsed.withColumn("records", F.when(has_fraction, literal).otherwise(F.col("records")))
 
 
 def record_reason(rec: Column) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailsift.functions.metrics import confusion_aggs, ratio_columns
-from mailsift.functions.vectors import dot, sparse_dot
+from mailsift.functions.vectors import dot
 from mailsift.operators import kmeans, linear, pca, snapshots, terms
 from mailsift.operators.embedding import FrozenEmbedding, with_tokens
 from mailsift.operators.labels import utc_date
@@ -275,9 +275,11 @@ def _linear_stream(spark: SparkSession, fs: FeedStream, learner: str, dim: int,
         )], _LINEAR_SNAPSHOT)
         fs.write_epoch(snap, "snapshots", epoch)
         # Training accuracy of the updated model on this micro-batch's records.
-        w = F.lit([float(v) for v in model.weights]).cast("array<double>")
-        m = (sparse_dot(F.col("indices"), F.col("values"), w) if sparse
-             else dot(F.col("features"), w)) + F.lit(float(model.intercept))
+        if sparse:
+            m = linear.sparse_margin(spark, model.weights, model.intercept)
+        else:
+            w = F.lit([float(v) for v in model.weights]).cast("array<double>")
+            m = dot(F.col("features"), w) + F.lit(float(model.intercept))
         acc = mine.agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.avg((F.when(m > 0, 1.0).otherwise(0.0) == F.col("label")).cast("double"))

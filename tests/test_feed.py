@@ -53,6 +53,9 @@ LINES = [
     (10, '[["s","b"," Spam "],["s","b","unknown"],["s","b",null]]', [("b", "spam")],
      ["bad_class", "bad_class"]),
     (11, '[["s","b","spam"],["c"', [], ["malformed_line"]),
+    (12, '[["1.0",1.50,"ham"],["a \\"2.5",-1e3,"ham"],["s",{"a": 1.5},"ham"],["s","3.10 \\\\","ham"]]',
+     [("1.50", "ham"), ("-1e3", "ham"), ('{"a":1.5}', "ham"), ("3.10 \\", "ham")], []),
+    (13, '[["s",01.5,"ham"]]', [], ["malformed_line"]),
 ]
 
 

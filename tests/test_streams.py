@@ -213,3 +213,14 @@ def test_equal_counts_of_two_micro_batches_both_count(spark, sf_mid, tmp_path):
     _write_parts(str(tmp_path / "in"), rows)
     out = jobs.evaluate(spark, str(tmp_path / "in"), str(tmp_path / "root"), sf_mid, max_files_per_trigger=1).collect()
     assert out and all(r.tn + r.fp + r.fn + r.tp == 3 for r in out)
+
+
+def test_stopped_job_resumes_by_name(spark, sf_mid, feed_table, tmp_path):
+    from mailsift.plans import streams
+
+    parts, src, root = _split(feed_table, 3, seed=8), str(tmp_path / "src"), str(tmp_path / "root")
+    _write_parts(src, parts[:1])
+    first = streams.stream_ingest_feed(spark, src, root=root).count()
+    _write_parts(src, parts)  # more files arrive after the stop
+    whole = streams.stream_ingest_feed(spark, src, root=root, max_files_per_trigger=1)
+    assert first < whole.count() == feed_plans.decode_feed(spark, sf_mid).count()

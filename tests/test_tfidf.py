@@ -52,3 +52,11 @@ def test_encoding_comparison_agrees_with_training_jobs(spark, sf_mid):
     assert (wv.tn, wv.fp, wv.fn, wv.tp) == (flagship.tn, flagship.fp, flagship.fn, flagship.tp)
     tf = rows["tfidf"]
     assert tf.n_test == wv.n_test == tf.tn + tf.fp + tf.fn + tf.tp
+
+
+def test_scores_with_a_full_vocabulary(spark):
+    from mailsift.operators import linear
+
+    rows = spark.createDataFrame([([0, 262143], [2.0, 3.0]), ([], [])], "indices array<int>, values array<double>")
+    margin = linear.sparse_margin(spark, [1.0] * terms.VOCAB_CAP, 0.5)
+    assert [r.m for r in rows.select(margin.alias("m")).collect()] == [5.5, 0.5]
