@@ -3,7 +3,9 @@
 Every 100-byte window has an anchor, the 32-byte gram in it with the lowest hash, so equal windows
 meet under equal anchors. Windows in a row with one anchor are kept together as a context. Only
 contexts whose anchor occurs again are compared: equal ones by their first occurrence, different
-ones by a suffix sort of their windows, anchor by anchor.
+ones by a suffix sort of their windows, anchor by anchor. A phrase shorter than a window can give
+one anchor any number of different contexts, so under frequent anchors every window is a context of
+its own, dealt out by its hash.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,8 @@ from mailsift.store import materialize
 BLOCK = 1 << 19
 #: Contexts that a task remembers, to pass on only the earliest of equal ones.
 SEEN = 1 << 17
+#: Contexts of one anchor that may meet in one task; above that, their windows are dealt out.
+OFTEN = 1 << 12
 
 
 def _anchors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -30,20 +35,29 @@ def _anchors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array([anchored_runs(t)[2] for t in texts.to_pylist()], pa.list_(pa.int64()))
 
 
-def _contexts(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+def _cut(text: bytes, anchors: list[int], frequent: list[int]) -> Iterator[tuple[int, int, int, int]]:
+    """First and last window of each context, the key under which it is compared, and its anchor's place."""
+    anchors, frequent = set(anchors), set(frequent)
+    for first, last, anchor, at in zip(*(x.tolist() for x in anchored_runs(text))):
+        if anchor in frequent:
+            for start in range(first, last + 1):
+                yield start, start, xxhash.xxh3_64_intdigest(text[start:start + REPEAT]) - (1 << 63), start
+        elif anchor in anchors:
+            yield first, last, anchor, at
+
+
+def _contexts(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
     """The contexts of a text whose anchors are listed beside it, without known later copies."""
     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
     seen: dict[bytes, tuple[int, int]] = {}
-    for ids, texts, listed in (part for batch in batches for part in slices(batch)):
+    for part in (part for batch in batches for part in slices(batch, BLOCK)):
         ends, rows = [0], []
-        for id_, text, anchors in zip(ids.to_pylist(), texts.to_pylist(), listed.to_pylist()):
-            anchors = set(anchors)
-            for first, last, anchor, at in zip(*(x.tolist() for x in anchored_runs(text))):
-                if anchor in anchors:
-                    context = text[first:last + REPEAT]
-                    if context not in seen or (id_, first) < seen[context]:
-                        seen[context] = id_, first
-                        rows.append((anchor, first, at - first, context))
+        for id_, text, *listed in zip(*(column.to_pylist() for column in part)):
+            for first, last, anchor, at in _cut(text, *listed):
+                context = text[first:last + REPEAT]
+                if context not in seen or (id_, first) < seen[context]:
+                    seen[context] = id_, first
+                    rows.append((anchor, first, at - first, context))
             ends.append(len(rows))
             if len(seen) > SEEN:
                 seen.clear()
@@ -83,19 +97,18 @@ def _sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield compare(pa.Table.from_batches(held))
 
 
-def _kept(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for texts, listed, firsts in (part for batch in batches for part in slices(batch)):
+def _kept(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    for part in (part for batch in batches for part in slices(batch)):
         rows = []
-        for text, anchors, first_here in zip(texts.to_pylist(), listed.to_pylist(), firsts.to_pylist()):
+        for text, anchors, frequent, first_here in zip(*(column.to_pylist() for column in part)):
             change = np.zeros(len(text) + 1, np.int64)
             if anchors:
-                anchors = set(anchors)
                 first_here = {f["start"]: f["repeated"] for f in first_here or ()}
-                for first, last, anchor, _ in zip(*(x.tolist() for x in anchored_runs(text))):
-                    if anchor in anchors and first not in first_here:
+                for first, last, _, _ in _cut(text, anchors, frequent):
+                    if first not in first_here:
                         change[first] += 1
                         change[last + REPEAT] -= 1
-                    elif anchor in anchors:
+                    else:
                         for at in first_here[first]:
                             change[first + at] += 1
                             change[first + at + REPEAT] -= 1
@@ -106,35 +119,55 @@ def _kept(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa
         yield pa.array(rows, pa.struct([("kept", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """Remove every byte inside a 100-byte string that also starts earlier in the corpus.
-
-    Earlier means in a document with a smaller ``doc_id``, or before in the same document. Strings
-    are judged on the input and never cross documents. Replaces ``text`` by ``kept``, the remaining
-    bytes (a cut may fall inside a character), and adds ``n_bytes``, ``n_removed`` and ``n_spans``,
-    the number of removed stretches. Null and empty texts have no bytes. Ids should be unique: rows
-    that share an id, or have none, are not earlier than each other.
-    """
-    spark = docs.sparkSession
-    texts = docs.select(id_or_lowest().alias("id"), text_or_empty().cast("binary").alias("text"))
+def _repeated_anchors(texts: DataFrame) -> DataFrame:
+    """For each ``id``, the anchors that occur again, and which of them are frequent."""
+    spark = texts.sparkSession
     anchors = arrow_function(spark, _anchors, "array<bigint>")
     runs = materialize(
         spark, texts.select("id", anchors("text").alias("anchors")).where(F.size("anchors") > 0), "anchors"
     ).select("id", F.explode("anchors").alias("anchor"))
-    again = materialize(spark, runs.groupBy("anchor").count().where("count > 1").select("anchor"), "anchors")
-    listed = materialize(
-        spark, runs.join(again, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors")), "anchors"
+    again = materialize(
+        spark,
+        runs.groupBy("anchor").count().where("count > 1").select("anchor", (F.col("count") > OFTEN).alias("often")),
+        "anchors",
+    )
+    return materialize(
+        spark,
+        runs.join(again, "anchor").groupBy("id").agg(
+            F.collect_set("anchor").alias("anchors"),
+            F.collect_set(F.when(F.col("often"), F.col("anchor"))).alias("frequent"),
+        ),
+        "anchors",
     )
+
+
+def _different_contexts(texts: DataFrame, listed: DataFrame) -> DataFrame:
+    """The first occurrence of each context under a listed anchor, sorted by anchor."""
     contexts = arrow_function(
-        spark, _contexts, "array<struct<anchor:bigint,start:bigint,place:bigint,context:binary>>"
+        texts.sparkSession, _contexts, "array<struct<anchor:bigint,start:bigint,place:bigint,context:binary>>"
     )
-    different = (
-        texts.join(listed, "id").select("id", F.explode(contexts("id", "text", "anchors")).alias("c"))
+    return (
+        texts.join(listed, "id").select("id", F.explode(contexts("id", "text", "anchors", "frequent")).alias("c"))
         .select("id", "c.*")
         # Contexts move once: this partitioning serves the grouping and the sort.
         .repartition("anchor").groupBy("anchor", "place", "context").agg(F.min(F.struct("id", "start")).alias("first"))
         .select("anchor", "place", "context", "first.id", "first.start").sortWithinPartitions("anchor")
     )
+
+
+def remove_repeats(docs: DataFrame) -> DataFrame:
+    """Remove every byte inside a 100-byte string that also starts earlier in the corpus.
+
+    Earlier means in a document with a smaller ``doc_id``, or before in the same document. Strings
+    are judged on the input and never cross documents. Replaces ``text`` by ``kept``, the remaining
+    bytes (a cut may fall inside a character), and adds ``n_bytes``, ``n_removed`` and ``n_spans``,
+    the number of removed stretches. Null and empty texts have no bytes. Ids should be unique: rows
+    that share an id, or have none, are not earlier than each other.
+    """
+    spark = docs.sparkSession
+    texts = docs.select(id_or_lowest().alias("id"), text_or_empty().cast("binary").alias("text"))
+    listed = _repeated_anchors(texts)
+    different = _different_contexts(texts, listed)
     firsts = different.mapInArrow(_sorted, "id bigint, start bigint, repeated array<bigint>").groupBy("id").agg(
         F.collect_list(F.struct("start", "repeated")).alias("firsts")
     )
@@ -147,5 +180,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     return (
         docs.select(*given, id_or_lowest().alias("__id"), text_or_empty().cast("binary").alias("__text"))
         .join(marked, "__id", "left")
-        .select(*given, kept("__text", "anchors", "firsts").alias("__kept")).select(*given, "__kept.*")
+        .select(*given, kept("__text", "anchors", "frequent", "firsts").alias("__kept")).select(*given, "__kept.*")
     )

@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from mailsift.llm import repeats
 from mailsift.llm.repeats import remove_repeats
 
 
@@ -45,3 +46,22 @@ def test_odd_tables(spark):
     text = "".join(map(str, range(200)))
     rows = spark.createDataFrame([(None, text), (1, text), (2, None)], schema)
     assert {r.doc_id: r.n_removed for r in remove_repeats(rows).collect()} == {None: 0, 1: len(text), 2: 0}
+
+
+def test_phrase_in_many_surroundings(spark, monkeypatch):
+    """A phrase shorter than a window gives nearly every text a context of its own."""
+    monkeypatch.setattr(repeats, "OFTEN", 20)
+    rng = random.Random(3)
+    prose = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    phrase, longer = prose(90), prose(130)
+    texts = [prose(120) + phrase + prose(120) for _ in range(150)]
+    texts += [prose(60) + longer + prose(60) for _ in range(60)]
+    texts += [texts[3], texts[7][100:260], texts[9][40:] + texts[9][:200], texts[160], "a" * 400]
+    rows = [(i * 7 % 1009, t) for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    out = remove_repeats(docs).collect()
+    got = sorted((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(bytes(r.kept)).hexdigest()) for r in out)
+    assert got == expected(rows)
+    encoded = docs.selectExpr("doc_id AS id", "cast(text AS binary) AS text")
+    contexts = repeats._different_contexts(encoded, repeats._repeated_anchors(encoded))
+    assert max(r["count"] for r in contexts.groupBy("anchor").count().collect()) <= 20
