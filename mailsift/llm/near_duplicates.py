@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.llm.bag_minhash import WordHashes, band_keys, shingles, signatures, similarity
@@ -60,15 +60,11 @@ def _vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Sorted shingle hashes, repeats included; 32 bits tell the shingles of two texts apart."""
     known = WordHashes()
     for texts in batches:
-        names, vectors = [], []
+        vectors = []
         for text in texts.to_pylist():
-            words = text.lower().split()
-            own = (shingles(words, known) >> np.uint64(32)).astype(np.uint32)
-            names.append(_name(words))
+            own = (shingles(text.lower().split(), known) >> np.uint64(32)).astype(np.uint32)
             vectors.append(np.sort(own).tobytes())
-        yield pa.StructArray.from_arrays(
-            [pa.array(names, pa.binary()), pa.array(vectors, pa.binary())], names=["own", "vector"]
-        )
+        yield pa.array(vectors, pa.binary())
 
 
 def _similar(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -149,6 +145,11 @@ def _blocks(buckets: DataFrame) -> DataFrame:
     ).join(placed, ["key", "block"])
 
 
+def _row_key() -> list[Column]:
+    """``id`` and ``digest``, which only rows with the same id and text share."""
+    return [id_or_lowest().alias("id"), F.unhex(F.md5(text_or_empty().cast("binary"))).alias("digest")]
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``group_id`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -158,24 +159,36 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     to texts of the same words only. Null and empty texts are copies of each other. Rows without
     ``doc_id`` keep it null and count as the lowest id; repeated rows are copies.
     """
+    rows, linked = _components(docs)
+    smallest = linked.groupBy("component").agg(F.min("id").alias("group_id"))
+    named = linked.join(smallest, "component").select("node", "group_id")
+    named = materialize(docs.sparkSession, named, "text-groups")
+    real = lambda c: F.when(F.col(c) != NO_ID, F.col(c))
+    return rows.select("id", "node").join(named, "node").select(
+        real("id").alias("doc_id"), real("group_id").alias("group_id")
+    )
+
+
+def _components(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The node of each row, and each node's component with the lowest row key that has its text."""
     spark = docs.sparkSession
-    texts = docs.select(id_or_lowest().alias("id"), text_or_empty().alias("text"))
+    texts = docs.select(*_row_key(), text_or_empty().alias("text"))
     signed = arrow_function(spark, _signed, "struct<node:binary,size:bigint,bands:array<bigint>>")
-    rows = materialize(spark, texts.select("id", signed("text").alias("s")).select("id", "s.*"), "signatures")
+    rows = materialize(spark, texts.select("id", "digest", signed("text").alias("s")).select("id", "digest", "s.*"), "signatures")
     nodes = materialize(spark, rows.groupBy("node").agg(
-        F.min("id").alias("id"), F.first("size").alias("size"), F.first("bands").alias("bands")
-    ), "text-nodes")
+        F.min(F.struct("id", "digest")).alias("row"), F.first("size").alias("size"), F.first("bands").alias("bands")
+    ).select("node", "row.*", "size", "bands"), "text-nodes")
 
     entries = nodes.where("size > 0").select("node", "size", F.explode("bands").alias("key"))
     shared = entries.groupBy("key").count().where("count > 1").select("key")
     buckets = materialize(spark, entries.join(shared, "key"), "buckets")
-    compared = nodes.join(buckets.select("node").distinct(), "node").select("id", "node")
-    measured = arrow_function(spark, _vectors, "struct<own:binary,vector:binary>")
+    compared = nodes.join(buckets.select("node").distinct(), "node").select("id", "digest", "node")
+    measured = arrow_function(spark, _vectors, "binary")
     vectors = materialize(
         spark,
-        texts.join(compared, "id").select("node", measured("text").alias("v"))
-        # Rows may share an id, so the text itself must be the node's.
-        .where("node = v.own").select("node", "v.vector").dropDuplicates(["node"]),
+        # Rows may share an id, so the text must be the node's too.
+        texts.join(compared, ["id", "digest"]).select("node", measured("text").alias("vector"))
+        .dropDuplicates(["node"]),
         "shingle-vectors",
     )
     side = lambda name: vectors.select(F.col("node").alias(name), F.col("vector").alias(f"{name}_vector"))
@@ -205,25 +218,18 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     stars = known.select(F.col("node").alias("a"), F.col("component").alias("b"))
     labels = components(stars.unionByName(materialize(spark, more, "links")))
 
-    named = nodes.select("node", "id")
-    linked = named.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = linked.groupBy("component").agg(F.min("id").alias("group_id"))
-    named = linked.join(smallest, "component").select("node", "group_id")
-    named = materialize(spark, named, "text-groups")
-    real = lambda c: F.when(F.col(c) != NO_ID, F.col(c))
-    return rows.select("id", "node").join(named, "node").select(
-        real("id").alias("doc_id"), real("group_id").alias("group_id")
-    )
+    linked = nodes.select("node", "id", "digest").join(labels, "node", "left")
+    return rows, linked.withColumn("component", F.coalesce("component", "node"))
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, that with the lowest id.
 
-    Of repeated rows one stays.
+    Rows without ``doc_id`` count as the lowest id. Of repeated rows one stays.
     """
-    groups = group_near_duplicates(docs.select("doc_id", "text"))
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("group_id"))).select(id_or_lowest().alias("__id"))
+    _, linked = _components(docs.select("doc_id", "text"))
+    first = linked.groupBy("component").agg(F.min(F.struct("id", "digest")).alias("__row")).select("__row")
     return (
-        docs.withColumn("__id", id_or_lowest()).join(first, "__id", "left_semi")
-        .dropDuplicates(["__id", "text"]).select(*[F.col(f"`{c}`") for c in docs.columns])
+        docs.withColumn("__row", F.struct(*_row_key())).join(first, "__row", "left_semi")
+        .dropDuplicates(["__row"]).select(*[F.col(f"`{c}`") for c in docs.columns])
     )

@@ -5,7 +5,7 @@ import numpy as np
 
 from mailsift.llm import bag_minhash, near_duplicates
 from mailsift.llm.components import components
-from mailsift.llm.near_duplicates import group_near_duplicates
+from mailsift.llm.near_duplicates import group_near_duplicates, keep_one_per_group
 
 
 def bag(text):
@@ -65,6 +65,36 @@ def test_repeated_and_missing_ids(spark):
     assert group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_one_of_each_group_stays_without_ids(spark):
+    words = [f"w{i}" for i in range(60)]
+    near = [" ".join([*words[:-1], f"end{i}"]) for i in range(5)]
+    rows = [(None, t) for t in [*near, near[0], "a b c d e f", "g h i j k l", None, ""]]
+    rows += [(1, near[1]), (2, "m n o p q r"), (2, "m n o p q r"), (2, "s t u v w x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text or "") for r in keep_one_per_group(docs).collect()]
+    assert len([t for i, t in kept if i is None and t in near]) == 1
+    assert sorted(((i, t) for i, t in kept if t not in near), key=str) == sorted([
+        (None, "a b c d e f"), (None, "g h i j k l"), (None, ""), (2, "m n o p q r"), (2, "s t u v w x")
+    ], key=str)
+    assert len(kept) == 6
+
+
+def test_each_text_is_measured_once_without_ids(spark, monkeypatch):
+    """Rows that share an id meet only the text they hold."""
+    stored = {}
+
+    def keep(spark, df, job):
+        stored[job] = df._jdf.queryExecution().optimizedPlan().toString()
+        return materialize(spark, df, job)
+
+    materialize = near_duplicates.materialize
+    monkeypatch.setattr(near_duplicates, "materialize", keep)
+    docs = spark.createDataFrame([(None, f"a b c d e f {i}") for i in range(9)], "doc_id long, text string")
+    group_near_duplicates(docs)
+    join = next(line for line in stored["shingle-vectors"].splitlines() if "Join Inner" in line)
+    assert "digest" in join
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(1)
     shared = rng.integers(0, 1 << 63, 40).astype(np.uint64)
