@@ -6,16 +6,16 @@ items' fingerprints; the exact similarity of shingle multisets then confirms eac
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.llm.bag_minhash import SHINGLE, WordHashes, mixed, shingles, similarity
-from mailsift.llm.columns import arrow_function, id_or_lowest, text_or_empty
+from mailsift.llm.columns import arrow_function, text_or_empty
 from mailsift.llm.simhash import HammingIndex, Windows
 
 MIN_SIMILARITY = 0.8
@@ -104,24 +104,29 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    passes = max(1, ceil(benchmark.count() / (PASS_ITEMS // 2)))
     out = None
-    for k in range(passes):
-        mine = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
-        rows = sorted(mine.select("item_id", text_or_empty().alias("text")).collect(), key=str)
-        found = _search(texts, [r.text for r in rows])
+    for rows in _item_blocks(benchmark):
+        found = texts.select("doc_id", F.explode(_search(spark, [r.text for r in rows])("text")).alias("m"))
         ids = spark.createDataFrame(
             [(i, r.item_id) for i, r in enumerate(rows)], f"item int, item_id {dict(benchmark.dtypes)['item_id']}"
         )
-        part = found.join(F.broadcast(ids), "item").select(
+        part = found.select("doc_id", "m.*").join(F.broadcast(ids), "item").select(
             "doc_id", "item_id", "first_word", "n_words", "similarity"
         )
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def _search(texts: DataFrame, items: list[str]) -> DataFrame:
-    spark = texts.sparkSession
+def _item_blocks(benchmark: DataFrame) -> Iterator[list[Row]]:
+    """All items, in blocks that one pass over the documents looks for."""
+    passes = max(1, ceil(benchmark.count() / (PASS_ITEMS // 2)))
+    for k in range(passes):
+        mine = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
+        yield sorted(mine.select("item_id", text_or_empty().alias("text")).collect(), key=str)
+
+
+def _search(spark: SparkSession, items: list[str]) -> Callable[..., Column]:
+    """A column function that lists the passages of a text that are one of ``items``."""
     shared = spark.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -140,18 +145,13 @@ def _search(texts: DataFrame, items: list[str]) -> DataFrame:
             yield pa.array(rows, pa.list_(match))
 
     kind = "array<struct<item:int,first_word:bigint,n_words:bigint,similarity:double>>"
-    return texts.select("doc_id", F.explode(arrow_function(spark, search, kind)("text")).alias("m")).select(
-        "doc_id", "m.*"
-    )
+    return arrow_function(spark, search, kind)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item.
-
-    Rows without ``doc_id`` count as one document.
-    """
-    found = find_contamination(docs, benchmark).select(id_or_lowest().alias("__id"))
-    return (
-        docs.withColumn("__id", id_or_lowest()).join(found, "__id", "left_anti")
-        .select(*[F.col(f"`{c}`") for c in docs.columns])
-    )
+    """``docs`` without the rows whose text holds a benchmark item, whatever their ids."""
+    kept = docs
+    for rows in _item_blocks(benchmark):
+        found = _search(docs.sparkSession, [r.text for r in rows])
+        kept = kept.where(F.size(found(text_or_empty())) == 0)
+    return kept

@@ -3,7 +3,8 @@ from collections import Counter
 
 import numpy as np
 
-from mailsift.llm.decontamination import find_contamination
+from mailsift.llm import decontamination
+from mailsift.llm.decontamination import drop_contaminated, find_contamination
 from mailsift.llm.simhash import HammingIndex, Windows
 
 
@@ -50,6 +51,16 @@ def test_finds_what_brute_force_finds(spark):
     assert find_contamination(docs, bench.limit(0)).count() == 0
 
 
+def test_clean_rows_stay_whatever_their_ids(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PASS_ITEMS", 2)
+    items = [" ".join(f"{tag}{i}" for i in range(20)) for tag in "abc"]
+    rows = [(None, items[0]), (None, "clean"), (None, None), (1, f"x {items[1]} y"), (1, "clean too"), (2, items[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    kept = sorted(map(tuple, drop_contaminated(docs, bench).collect()), key=str)
+    assert kept == sorted([(None, "clean"), (None, None), (1, "clean too")], key=str)
+
+
 def test_index_finds_all_fingerprints_within_the_radius():
     rng = np.random.default_rng(2)
     stored = rng.integers(0, 1 << 63, 50).astype(np.uint64)
