@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import chat, decontamination, fixity, lines, near_duplicates, personal_data, quality, repeats, tokens, toxicity
+from mailsift.llm import chat, decontamination, fixity, lines, near_duplicates, personal_data, quality, repeats, resampling, tokens, toxicity, whitening
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -102,3 +102,24 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeats.remove_repeats(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def target_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw the documents that read most like the texts of the benchmark."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = resampling.score_documents(docs, table(spark, tables_dir, "benchmark"))
+    return resampling.draw(scored.drop("text")).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leading uncorrelated components of every embedding, one row for each."""
+    rows = whitening.usable(table(spark, tables_dir, "embeddings").select("vec_id", "embedding"))
+    model = whitening.fit(rows)
+    explained = F.lit((model.values / (model.total or 1)).tolist()).cast("array<double>")
+    return whitening.apply(rows, model).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")
+    ).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"),
+        F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
