@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
+from typing import AnyStr
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,3 +48,12 @@ def slices(arrays: tuple[pa.Array, ...], most: int = 1 << 21) -> Iterator[tuple[
     step = max(1, rows * most // max(1, sum(a.nbytes for a in arrays)))
     for at in range(0, rows, step):
         yield tuple(a.slice(at, step) for a in arrays)
+
+
+def parts(text: AnyStr, gap: re.Pattern[AnyStr], size: int = 1 << 20) -> Iterator[AnyStr]:
+    """A text in parts of about ``size``, cut where ``gap`` matches, so that lists of its words stay short."""
+    at = 0
+    while len(text) - at > size and (cut := gap.search(text, at + size)):
+        yield text[at:cut.start()]
+        at = cut.end()
+    yield text[at:]

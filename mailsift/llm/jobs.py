@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm import chat, decontamination, fixity, lines, near_duplicates, personal_data, quality, repeats, resampling, tokens, toxicity, whitening
+from mailsift.llm import chat, decontamination, fixity, lines, near_duplicates, personal_data, quality, quality_classifier, repeats, resampling, tokens, toxicity, whitening
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -123,3 +123,13 @@ def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened",
         F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
     )
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score all documents by what documents labelled as good look like."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = quality_classifier.fit(docs, table(spark, tables_dir, "labels"))
+    return quality_classifier.score(docs, model).select(
+        "doc_id", quality_classifier.held_out().alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )

@@ -13,10 +13,10 @@ from zlib import crc32
 
 import numpy as np
 
+from mailsift.llm.columns import parts
+
 BUCKETS = 10_000
 LONGEST_RUN = 3
-#: Words are looked for in parts of about so many bytes, so that long texts make no long lists.
-PART = 1 << 20
 
 _WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 _GAP = re.compile(rb"[^0-9A-Za-z\x80-\xff]")
@@ -62,19 +62,11 @@ def move(sums: np.ndarray, distance: np.ndarray) -> np.ndarray:
     return out
 
 
-def _parts(text: bytes) -> Iterator[bytes]:
-    at = 0
-    while len(text) - at > PART and (gap := _GAP.search(text, at + PART)):
-        yield text[at:gap.start()]
-        at = gap.end()
-    yield text[at:]
-
-
 def runs(texts: list[bytes]) -> tuple[np.ndarray, Iterator[tuple[np.ndarray, np.ndarray]]]:
     """Words per UTF-8 text, then buckets and owning texts of its runs, for each length of run."""
     sums, sizes, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)], np.zeros(len(texts), np.int64)
     for row, text in enumerate(texts):
-        for part in _parts(text):
+        for part in parts(text, _GAP):
             words = _WORD.findall(part.lower())
             sums.append(np.fromiter(map(crc32, words), np.uint32, len(words)))
             sizes.append(np.fromiter(map(len, words), np.int64, len(words)))

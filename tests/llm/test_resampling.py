@@ -2,12 +2,14 @@ import hashlib
 import math
 import random
 import re
+from functools import partial
 from zlib import crc32
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from mailsift.llm import ngram_buckets, resampling
+from mailsift.llm.columns import parts
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SCHEMA = "doc_id long, text string, score string, rank_key int"
@@ -49,7 +51,7 @@ def made_up(n, seed=3):
 
 
 def test_runs_are_hashed_like_joined_words(monkeypatch):
-    monkeypatch.setattr(ngram_buckets, "PART", 100)
+    monkeypatch.setattr(ngram_buckets, "parts", partial(parts, size=100))
     texts = made_up(40) + ["", "one", "two words", "z" * 5000 + " after a very long word"]
     counts, found = ngram_buckets.runs([t.encode() for t in texts])
     got = [[] for _ in texts]
