@@ -28,8 +28,13 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 class WordHashes(dict):
+    """Remembers up to about ``most`` words; workers keep that memory from stage to stage."""
+
+    def __init__(self, most: int = 1 << 16):
+        self.most = most
+
     def __missing__(self, word: str) -> int:
-        if len(self) > 1 << 19:
+        if len(self) > self.most:
             self.clear()
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value

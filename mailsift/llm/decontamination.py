@@ -130,7 +130,7 @@ def _search(spark: SparkSession, items: list[str]) -> Callable[..., Column]:
     shared = spark.sparkContext.broadcast(items)
 
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index, known = ItemIndex(shared.value), WordHashes()
+        index, known = ItemIndex(shared.value), WordHashes(1 << 17)
         match = pa.struct([("item", pa.int32()), ("first_word", pa.int64()), ("n_words", pa.int64()), ("similarity", pa.float64())])
         for batch in batches:
             found, block = [], []

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailsift.llm.columns import WORD_GAPS, arrow_function, id_or_lowest, text_or_empty, without
+from mailsift.llm.columns import WORD_GAPS, arrow_function, id_or_lowest, slices, text_or_empty, without
 from mailsift.store import materialize
 
 MIN_KEY_CHARS = 20
@@ -42,7 +42,7 @@ def key_of(line: bytes) -> bytes:
 
 def line_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """The distinct keys of each text."""
-    for texts in batches:
+    for (texts,) in (part for batch in batches for part in slices((batch,))):
         lines = (text.split(b"\n") for text in texts.cast(pa.binary()).to_pylist())
         keys = [list({key_of(line) for line in own} - {b""}) for own in lines]
         yield pa.array(keys, pa.list_(pa.binary()))
@@ -50,7 +50,7 @@ def line_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def drop_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     """Each text without the lines whose keys are listed beside it."""
-    for texts, dropped in batches:
+    for texts, dropped in (part for batch in batches for part in slices(batch)):
         rows = []
         for text, keys in zip(texts.cast(pa.binary()).to_pylist(), dropped.to_pylist()):
             lines = text.split(b"\n")

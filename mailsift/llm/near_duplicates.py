@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailsift.llm.bag_minhash import WordHashes, band_keys, shingles, signatures, similarity
-from mailsift.llm.columns import NO_ID, arrow_function, id_or_lowest, text_or_empty
+from mailsift.llm.columns import NO_ID, arrow_function, id_or_lowest, slices, text_or_empty
 from mailsift.llm.components import components
 from mailsift.store import materialize
 
 MIN_SIMILARITY = 0.8
 #: Shingles whose signatures are computed at once.
-BLOCK = 1 << 18
+BLOCK = 1 << 16
 #: Shingles in a block of a bucket; a text counts as ``LEAST`` more than it has.
 PART, LEAST = 1 << 18, 256
 #: Shingles whose overlap is counted at once.
@@ -38,7 +38,7 @@ def _name(words: list[str]) -> bytes:
 
 def _signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     known = WordHashes()
-    for texts in batches:
+    for (texts,) in (part for batch in batches for part in slices((batch,))):
         names, sizes, bands, block = [], [], [], []
         for text in texts.to_pylist():
             words = text.lower().split()
@@ -59,7 +59,7 @@ def _signed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
 def _vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Sorted shingle hashes, repeats included; 32 bits tell the shingles of two texts apart."""
     known = WordHashes()
-    for texts in batches:
+    for (texts,) in (part for batch in batches for part in slices((batch,))):
         vectors = []
         for text in texts.to_pylist():
             own = (shingles(text.lower().split(), known) >> np.uint64(32)).astype(np.uint32)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.columns import arrow_function, text_or_empty, without
+from mailsift.llm.columns import arrow_function, slices, text_or_empty, without
 from mailsift.llm.convolution import Classifier, WordCodes, word_codes
 
 #: Labelled documents of each label that the classifier is fitted on, at most.
@@ -40,7 +40,7 @@ class ToxicityModel:
 
 def _codes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     known = WordCodes()
-    for texts in batches:
+    for (texts,) in (part for batch in batches for part in slices((batch,))):
         yield pa.array([word_codes(t, known).tobytes() for t in texts.to_pylist()], pa.binary())
 
 
@@ -116,7 +116,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = WordCodes()
-        for texts in batches:
+        for (texts,) in (part for batch in batches for part in slices((batch,))):
             logits = shared.value.logits(word_codes(t, known) for t in texts.to_pylist())
             yield pa.array(1 / (1 + np.exp(-logits.astype(float))), pa.float64())
 
