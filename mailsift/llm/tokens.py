@@ -29,6 +29,8 @@ PIECE_CHARS = 1 << 18
 # A space or line feed after a character that isn't white space: no match spans this point, and
 # what follows is matched as if the text began here.
 _BOUNDARY = re.compile(r"(?<=\S)[ \n]")
+# White space as the split pattern knows it. Its lookahead overflows the library's stack on very long runs.
+_LONG_SPACE = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{4096,}")
 _encodings: dict[str, tiktoken.Encoding] = {}
 
 
@@ -63,9 +65,15 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 
 def encode_text(encoder: tiktoken.Encoding, text: str, size: int = PIECE_CHARS) -> np.ndarray:
-    return np.concatenate(
-        [np.array(encoder.encode_ordinary(piece), dtype="<u4") for piece in pieces(text, size)]
-    )
+    ids, start = [], 0
+    for run in _LONG_SPACE.finditer(text):
+        # The pattern takes a run of white space whole, but for the last character before a word.
+        end = run.end() - (run.end() < len(text))
+        ids += map(encoder.encode_ordinary, pieces(text[start:run.start()], size))
+        ids.append(encoder._encode_single_piece(text[run.start():end]))
+        start = end
+    ids += map(encoder.encode_ordinary, pieces(text[start:], size))
+    return np.concatenate([np.array(part, dtype="<u4") for part in ids])
 
 
 def encode_documents(docs: DataFrame, ranks: bytes, column: str = "text") -> DataFrame:

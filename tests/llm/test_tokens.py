@@ -9,6 +9,7 @@ from mailsift.llm.jobs import RANK_FILE
 
 TEXTS = [
     "", None, "a", "it's 3 o'clock\n\n  now", "word " * 5000, "é漢字🙂 " * 300, " " * 4000 + "x",
+    " " * 5000 + "x" + "\n\u3000\x85" * 3000 + "\x1cy" + "\t" * 9000,
     "abc" * 4000, "</s><|endoftext|>", "tab\tand\x1cgroup line", "\n" * 50, "a",
 ]
 
@@ -43,6 +44,13 @@ def test_cutting_long_texts_changes_no_id(ranks, text):
         assert ids.tolist() == encoder.encode_ordinary(text)
 
 
+def test_very_long_white_space(ranks):
+    encoder = tokens.encoding(ranks)
+    text = "a" + " " * 3_000_000 + "b" + "\n" * 1_000_000
+    ids = tokens.encode_text(encoder, text)
+    assert encoder.decode(ids.tolist()) == text
+
+
 def test_null_ids_and_empty_tables(spark, ranks):
     null = spark.createDataFrame([(None, [5]), (None, None)], "doc_id long, token_ids array<int>")
     assert sorted(len(r.decoded) for r in tokens.decode_documents(null, ranks).collect()) == [0, 1]
