@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.metrics import confusion_aggs, ratio_columns
 from mailsift.operators.labels import utc_date
+from mailsift.operators.ranking import running_sums
 
 CELLS = (
     # (cell name, count column, truth, predicted) in heatmap order.
@@ -86,3 +87,32 @@ def compare_runs(scored: DataFrame, models: DataFrame) -> DataFrame:
         )
     )
     return with_ratios(grouped)
+
+
+def rank_quality(scored: DataFrame) -> DataFrame:
+    """How well each run's margins rank spam above ham, and the threshold with the best F1.
+
+    ``auc`` is the share of (spam, ham) pairs in the right order, ties counting half, or null without
+    such a pair. Mails with a margin of at least ``threshold`` are called spam; of equally good
+    thresholds the highest counts. Rows without a margin or a label of 0 or 1 are left out."""
+    usable = scored.where(F.col("margin").isNotNull() & ~F.isnan("margin") & F.col("label").isin(0.0, 1.0))
+    counts = usable.dropDuplicates(["model_id", "mail_id"]).groupBy("model_id", "margin").agg(
+        F.count_if(F.col("label") == 1.0).alias("spam"), F.count_if(F.col("label") == 0.0).alias("ham")
+    )
+    at = running_sums(counts, "model_id", F.col("margin").desc(), ["spam", "ham"])
+    tp, called = F.col("spam_so_far"), F.col("spam_so_far") + F.col("ham_so_far")
+    best = F.struct(
+        (2.0 * tp / (called + F.col("spam_total"))).alias("f1"), F.col("margin").alias("threshold"),
+        (tp / called).alias("precision"), F.coalesce(F.try_divide(tp, F.col("spam_total")), F.lit(0.0)).alias("recall"),
+    )
+    # Twice the pairs in the wrong order: ham above each spam mail, and half of that beside it.
+    wrong = F.col("spam").cast("decimal(20,0)") * (2 * F.col("ham_so_far") - F.col("ham"))
+    runs = at.groupBy("model_id").agg(
+        F.sum("spam").alias("n_spam"), F.sum("ham").alias("n_ham"), F.sum(wrong).cast("double").alias("wrong"),
+        F.max(best).alias("best"),
+    )
+    pairs = 2.0 * F.col("n_spam") * F.col("n_ham")
+    return runs.select(
+        "model_id", "n_spam", "n_ham", (1 - F.try_divide("wrong", pairs)).alias("auc"),
+        *[F.col(f"best.{c}") for c in ("threshold", "precision", "recall", "f1")],
+    )

@@ -36,3 +36,8 @@ def metrics_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-day and overall metrics of each run, written partitioned by day."""
     result = metrics.metrics_by_day(_scores(spark, tables_dir))
     return write_table(result, f"{new_run_dir(spark, 'metrics_by_day')}/metrics", ["day"])
+
+
+def choose_spam_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranking quality of each stored run, and the margin from which mails are best called spam."""
+    return metrics.rank_quality(tables.scored_mails(spark, tables_dir))

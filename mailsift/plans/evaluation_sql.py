@@ -75,3 +75,23 @@ a AS (
 u AS (SELECT * FROM d UNION ALL SELECT * FROM a)
 SELECT *, {RATIOS} FROM u
 """
+
+CHOOSE_SPAM_THRESHOLD = """
+WITH s AS (
+  SELECT DISTINCT model_id, mail_id, label, margin FROM scored_mails
+  WHERE margin IS NOT NULL AND NOT isnan(margin) AND label IN (0, 1)
+),
+n AS (SELECT model_id, count(*) FILTER (WHERE label = 1) AS n_spam, count(*) FILTER (WHERE label = 0) AS n_ham FROM s GROUP BY ALL),
+pairs AS (
+  SELECT a.model_id, avg(CASE WHEN a.margin > b.margin THEN 1.0 WHEN a.margin = b.margin THEN 0.5 ELSE 0.0 END) AS auc
+  FROM s a JOIN s b ON a.model_id = b.model_id AND a.label = 1 AND b.label = 0 GROUP BY ALL
+),
+cuts AS (
+  SELECT t.model_id, t.margin AS threshold, count(*) FILTER (WHERE label = 1) AS tp, count(*) FILTER (WHERE label = 0) AS fp
+  FROM (SELECT DISTINCT model_id, margin FROM s) t JOIN s ON s.model_id = t.model_id AND s.margin >= t.margin GROUP BY ALL
+)
+SELECT model_id, n_spam, n_ham, auc, threshold, tp / (tp + fp) AS precision,
+       CASE WHEN n_spam = 0 THEN 0.0 ELSE tp / n_spam END AS recall, 2 * tp / (tp + fp + n_spam) AS f1
+FROM cuts JOIN n USING (model_id) LEFT JOIN pairs USING (model_id)
+QUALIFY row_number() OVER (PARTITION BY model_id ORDER BY 2 * tp / (tp + fp + n_spam) DESC, threshold DESC) = 1
+"""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from mailsift.plans import (
-    corpus_sql, evaluation_sql, feed_sql, streams_sql, tfidf_sql, training_sql,
+    corpus_sql, evaluation_sql, feed_sql, naive_bayes_sql, streams_sql, tfidf_sql, training_sql,
 )
 
 
@@ -46,6 +46,10 @@ def statements() -> dict[str, str]:
         "assemble_tfidf_features": tfidf_sql.ASSEMBLE_TFIDF_FEATURES,
         "train_perceptron_tfidf": tfidf_sql.TRAIN_PERCEPTRON_TFIDF,
         "compare_encodings": tfidf_sql.COMPARE_ENCODINGS,
+        "classify_naive_bayes": naive_bayes_sql.CLASSIFY_NAIVE_BAYES,
+        "classify_unlabelled_mails": naive_bayes_sql.CLASSIFY_UNLABELLED_MAILS,
+        "explain_decisions": naive_bayes_sql.EXPLAIN_DECISIONS,
+        "choose_spam_threshold": evaluation_sql.CHOOSE_SPAM_THRESHOLD,
         "stream_ingest_feed": streams_sql.STREAM_INGEST_FEED,
         "stream_featurize_feed": streams_sql.STREAM_FEATURIZE_FEED,
         "stream_score_feed": streams_sql.STREAM_SCORE_FEED,

@@ -11,6 +11,7 @@ CASES = [
     (evaluation.classification_metrics, evaluation_sql.CLASSIFICATION_METRICS, ["model_id"]),
     (evaluation.confusion_report, evaluation_sql.CONFUSION_REPORT, ["model_id", "cell"]),
     (evaluation.compare_models, evaluation_sql.COMPARE_MODELS, ["learner", "dim"]),
+    (evaluation.choose_spam_threshold, evaluation_sql.CHOOSE_SPAM_THRESHOLD, ["model_id"]),
     (evaluation.metrics_by_day, evaluation_sql.METRICS_BY_DAY, ["model_id", "day"]),
 ]
 
@@ -70,3 +71,14 @@ def test_empty_group_ratios_are_zero(spark):
     df = spark.createDataFrame([(0, 0.0, 0.0)], "model_id long, label double, prediction double")
     r = metrics.with_ratios(metrics.confusion_counts(df, ["model_id"])).first()
     assert (r.precision, r.recall, r.f1, r.accuracy) == (0.0, 0.0, 0.0, 1.0)
+
+
+def test_threshold_and_ranking_by_hand(spark):
+    rows = [(1, 1, 1.0, 0.9), (2, 1, 1.0, 0.4), (3, 1, 0.0, 0.5), (4, 1, 0.0, 0.1), (4, 1, 0.0, 0.1),
+            (5, 1, 1.0, None), (6, 1, 0.0, float("nan")), (7, 1, 0.5, 3.0), (1, 2, 0.0, 0.2), (2, 2, 0.0, -1.0),
+            (1, 3, 1.0, 0.5), (2, 3, 0.0, 0.5)]
+    scored = spark.createDataFrame(rows, "mail_id long, model_id long, label double, margin double")
+    found = {r.model_id: tuple(r)[1:] for r in metrics.rank_quality(scored).collect()}
+    assert found[1] == pytest.approx((2, 2, 0.75, 0.4, 2 / 3, 1, 0.8))
+    assert found[2] == (0, 2, None, 0.2, 0, 0, 0)
+    assert found[3] == pytest.approx((1, 1, 0.5, 0.5, 0.5, 1, 2 / 3))
