@@ -1,6 +1,8 @@
 """Models kept under names in a folder that the caller chooses, for use in later sessions.
 
-Every save makes a new version, a folder with one Parquet table for each part of the model. A version
+Every save makes a new version, a folder with one Parquet table for each part of the model. The tables
+are named as in the data set, such as ``linear_models``, ``word_vectors`` and ``scored_mails``; so jobs
+that read these from a folder of tables can read them from a saved version as well. A version
 counts once its mark is written, which happens last; so a reader never sees half a model, and a save
 that fails leaves the version before it in use. Nothing is overwritten or removed.
 """
@@ -15,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailsift.session import new_run_dir
+from mailsift.sources.tables import table_path
 from mailsift.store import read_if_written
 
 
@@ -24,7 +27,7 @@ class SavedModel:
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+        return self.spark.read.parquet(table_path(self.folder, name))
 
 
 class ModelStore:
@@ -39,7 +42,7 @@ class ModelStore:
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         saved = SavedModel(self.spark, f"{self.folder}/{name}/{version}")
         for table, rows in tables.items():
-            rows.write.parquet(f"{saved.folder}/{table}")
+            rows.write.parquet(table_path(saved.folder, table))
         mark = self.spark.range(1).select(F.current_timestamp().alias("saved_at"))
         mark.coalesce(1).write.parquet(f"{self.folder}/{name}/complete/version={version}")
         return saved

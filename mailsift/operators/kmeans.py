@@ -126,22 +126,27 @@ def _kernel(state_blob: bytes):
     return run
 
 
+def seeding_batch(points: DataFrame, batch_col: str = "batch_date"):
+    """The first batch with two distinct points, or None if there is none."""
+    point = F.struct(F.col("x1") + 0.0, F.col("x2") + 0.0)
+    spans = points.groupBy(batch_col).agg(F.min(point).alias("low"), F.max(point).alias("high"))
+    return spans.where("low <> high").agg(F.min(batch_col)).first()[0]
+
+
 def initial_centres(points: DataFrame, batch_col: str = "batch_date",
                     key_col: str | list[str] = "mail_id"):
-    """c0: the first batch's lowest-key point; c1: that batch's point farthest from c0
-    (ties: lowest key).  Fails when the first batch lacks two distinct points."""
+    """c0: the lowest-key point of the first batch with two distinct points; c1: that batch's
+    point farthest from c0 (ties: lowest key).  Fails when no batch has two."""
     keys = [key_col] if isinstance(key_col, str) else list(key_col)
-    first_batch = points.agg(F.min(batch_col)).first()[0]
-    if first_batch is None:
-        raise ValueError("k-means needs at least one batch of points")
-    fb = points.where(F.col(batch_col) == F.lit(first_batch))
+    seeding = seeding_batch(points, batch_col)
+    if seeding is None:
+        raise ValueError("k-means needs a batch with two distinct points to seed two clusters")
+    fb = points.where(F.col(batch_col) == F.lit(seeding))
     p0 = fb.orderBy(*keys).select("x1", "x2").first()
     c0 = np.array([p0.x1, p0.x2])
     d = (F.col("x1") - F.lit(float(c0[0]))) ** 2 + (F.col("x2") - F.lit(float(c0[1]))) ** 2
     p1 = fb.withColumn("_d", d).orderBy(F.col("_d").desc(), *[F.col(k).asc() for k in keys]) \
         .first()
-    if p1 is None or p1._d == 0:
-        raise ValueError("the first batch needs two distinct points to seed two clusters")
     return np.array([c0, [p1.x1, p1.x2]])
 
 

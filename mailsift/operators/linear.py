@@ -83,7 +83,9 @@ def _dot(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.cumsum(a * b)[-1])
 
 
-def _pass_dense(learner: str, w: np.ndarray, b: float, t: int, X: np.ndarray, Y: np.ndarray):
+def pass_dense(learner: str, w: np.ndarray, b: float, t: int, X: np.ndarray, Y: np.ndarray,
+               param: float | None = None):
+    """Fold rows into (w, b, t); ``param`` replaces SGD's alpha or the passive-aggressive C."""
     if learner == PERCEPTRON:
         for i in range(len(Y)):
             x = X[i]
@@ -92,17 +94,20 @@ def _pass_dense(learner: str, w: np.ndarray, b: float, t: int, X: np.ndarray, Y:
                 w += y * x
                 b += y
     elif learner == SGD:
+        alpha = SGD_ALPHA if param is None else param
+        t0 = SGD_T0 if alpha == SGD_ALPHA else alpha**-0.75
         for i in range(len(Y)):
             x = X[i]
             y = Y[i]
             m = _dot(w, x) + b
-            eta = 1.0 / (SGD_ALPHA * (SGD_T0 + t - 1))
-            w *= 1.0 - eta * SGD_ALPHA
+            eta = 1.0 / (alpha * (t0 + t - 1))
+            w *= 1.0 - eta * alpha
             if y * m <= 1.0:
                 w += (eta * y) * x
                 b += eta * y
             t += 1
     elif learner == PASSIVE_AGGRESSIVE:
+        c = PA_C if param is None else param
         norms = np.cumsum(X * X, axis=1)[:, -1] if X.shape[1] else np.zeros(len(X))
         for i in range(len(Y)):
             sq = norms[i]
@@ -111,7 +116,7 @@ def _pass_dense(learner: str, w: np.ndarray, b: float, t: int, X: np.ndarray, Y:
             x = X[i]
             y = Y[i]
             m = _dot(w, x) + b
-            tau = min(PA_C, max(0.0, 1.0 - y * m) / sq)
+            tau = min(c, max(0.0, 1.0 - y * m) / sq)
             w += (tau * y) * x
             b += tau * y
     else:
@@ -224,7 +229,7 @@ class LinearState:
             idx, val = sparse
             w, b, t = _pass_sparse(learner, w, b, t, idx, val, Y)
         else:
-            w, b, t = _pass_dense(learner, w, b, t, X, Y)
+            w, b, t = pass_dense(learner, w, b, t, X, Y)
         self.shard_model = (w, b, t, n + len(Y))
         self.batch_rows += len(Y)
         return finished
@@ -500,6 +505,19 @@ def _train_sharded(spark: SparkSession, rows: DataFrame, learner: str, dim: int,
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_dir)
 
 
+def stored_model(snapshots: DataFrame, learner: str, dim: int) -> DataFrame:
+    """The newest snapshot as a row of ``linear_models``; equal models get equal ids.
+
+    ``batch_id`` is the batch's day, counted from 1970-01-01."""
+    newest = snapshots.orderBy(F.col("batch_date").desc()).limit(1)
+    return newest.select(
+        F.abs(F.xxhash64(F.lit(learner), "weights", "intercept", "steps")).alias("model_id"),
+        F.lit(learner).alias("learner"), F.lit(dim).alias("dim"),
+        F.unix_date("batch_date").cast("long").alias("batch_id"), "weights", "intercept", "steps",
+        F.current_timestamp().alias("saved_at"),
+    )
+
+
 def final_model(snapshots: DataFrame):
     """(weights, intercept, steps, t) of the newest snapshot (model-sized)."""
     r = snapshots.orderBy(F.col("batch_date").desc()).limit(1).collect()
@@ -512,12 +530,13 @@ def score_snapshots(feats: DataFrame, chosen: list, keep: list[str],
 
     ``chosen`` holds model-sized rows (model_id, weights, intercept) collected from a bounded
     snapshot table.  Each snapshot's weights become a literal vector; the per-snapshot margins
-    are unnested, so no join (and no cross product with a table) is planned.
+    are unnested, so no join (and no cross product with a table) is planned.  ``features`` may
+    hold ``{dim}`` where the columns differ by width.
     """
     per = [
         F.struct(
             F.lit(s.model_id).cast("bigint").alias("model_id"),
-            (dot(F.col(features), F.lit([float(v) for v in s.weights]).cast("array<double>"))
+            (dot(F.col(features.format(dim=s.dim)), F.lit([float(v) for v in s.weights]).cast("array<double>"))
              + F.lit(float(s.intercept))).alias("margin"),
         )
         for s in chosen

@@ -116,3 +116,24 @@ def rank_quality(scored: DataFrame) -> DataFrame:
         "model_id", "n_spam", "n_ham", (1 - F.try_divide("wrong", pairs)).alias("auc"),
         *[F.col(f"best.{c}") for c in ("threshold", "precision", "recall", "f1")],
     )
+
+
+def compare_by_mail(new: DataFrame, stored: DataFrame, models: DataFrame) -> DataFrame:
+    """Where a new model and each stored run were right, over the mails that both scored.
+
+    Both are judged by the labels of ``new``.  Runs missing from ``models`` keep a null learner."""
+    ours, theirs = F.col("prediction") == F.col("label"), F.col("stored") == F.col("label")
+    both = stored.select("model_id", "mail_id", F.col("prediction").alias("stored")).join(
+        new.select("mail_id", "label", "prediction"), "mail_id"
+    )
+    counts = both.groupBy("model_id").agg(
+        F.count("*").alias("n"), F.count_if(ours & theirs).alias("both_right"),
+        F.count_if(ours & ~theirs).alias("only_new_right"), F.count_if(~ours & theirs).alias("only_stored_right"),
+        F.count_if(~ours & ~theirs).alias("both_wrong"),
+    )
+    meta = models.select("model_id", "learner", "dim").dropDuplicates(["model_id"])
+    right = lambda own: (F.col("both_right") + F.col(own)) / F.col("n")
+    return counts.join(meta, "model_id", "left").select(
+        "model_id", "learner", "dim", "n", "both_right", "only_new_right", "only_stored_right", "both_wrong",
+        right("only_new_right").alias("new_accuracy"), right("only_stored_right").alias("stored_accuracy"),
+    )

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from mailsift.functions.metrics import confusion_aggs, ratio_columns
 from mailsift.operators import corpus, linear, snapshots
+from mailsift.operators.embedding import embed
 from mailsift.operators.linear import PASSIVE_AGGRESSIVE, PERCEPTRON, SGD, LinearState
+from mailsift.plans.corpus import token_table
 from mailsift.session import new_run_dir
 from mailsift.sources import tables
 from mailsift.store import materialize, write_table
@@ -95,41 +97,44 @@ def resume_training(spark: SparkSession, tables_dir: str,
                   snapshot_dir=snapshot_dir)
 
 
-def _scored_snapshots(spark: SparkSession, tables_dir: str, split: str) -> DataFrame:
-    """Rows of ``split`` scored by every chosen snapshot with features of its own width."""
+def _scored_snapshots(spark: SparkSession, tables_dir: str, split: str, models: str | None) -> DataFrame:
+    """Rows of ``split`` scored by every chosen snapshot with features of its own width.
+
+    Mails are tokenised once and embedded at all widths in the same pass."""
+    models = models or tables_dir
     # At most one chosen snapshot per (learner, width): a small, bounded set of models.
-    chosen = snapshots.latest_linear(tables.linear_models(spark, tables_dir)).select(
+    chosen = snapshots.latest_linear(tables.linear_models(spark, models)).select(
         "model_id", "learner", "dim", "weights", "intercept"
     ).collect()
     if not chosen:
         raise ValueError("no complete stored linear snapshot")
     meta = spark.createDataFrame([(s.model_id, s.learner, s.dim) for s in chosen],
                                  "model_id long, learner string, dim int")
-    parts = []
+    rows = token_table(spark, tables_dir).where(F.col("split") == split).select(
+        "mail_id", "label", "stop_tokens"
+    )
     for d in sorted({s.dim for s in chosen}):
-        feats = feature_table(spark, tables_dir, d).where(F.col("split") == split)
-        parts.append(linear.score_snapshots(feats, [s for s in chosen if s.dim == d],
-                                            ["mail_id", "label"]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        rows = embed(rows, tables.word_vectors(spark, models), d, out_col=f"features_{d}", key="mail_id")
     return (
-        out.join(F.broadcast(meta), "model_id")
+        linear.score_snapshots(rows, chosen, ["mail_id", "label"], "features_{dim}")
+        .join(F.broadcast(meta), "model_id")
         .withColumn("prediction", F.when(F.col("margin") > 0, 1.0).otherwise(0.0))
     )
 
 
-def predict_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every labelled test mail scored by the newest complete snapshot of each learner/width."""
-    return _scored_snapshots(spark, tables_dir, "test").select(
+def predict_linear(spark: SparkSession, tables_dir: str, models: str | None = None) -> DataFrame:
+    """Every labelled test mail scored by the newest complete snapshot of each learner/width.
+
+    ``models`` is the folder of the models and word vectors, by default ``tables_dir``."""
+    return _scored_snapshots(spark, tables_dir, "test", models).select(
         "mail_id", "model_id", "learner", "dim", "label", "margin", "prediction"
     )
 
 
-def evaluate_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+def evaluate_saved_models(spark: SparkSession, tables_dir: str, models: str | None = None) -> DataFrame:
     """Confusion counts and ratios of each chosen snapshot on the test mails, stored."""
-    scored = _scored_snapshots(spark, tables_dir, "test")
-    chosen = snapshots.latest_linear(tables.linear_models(spark, tables_dir)).select(
+    scored = _scored_snapshots(spark, tables_dir, "test", models)
+    chosen = snapshots.latest_linear(tables.linear_models(spark, models or tables_dir)).select(
         "model_id", "learner", "dim")
     counts = scored.groupBy("model_id").agg(*confusion_aggs())
     result = (
@@ -139,9 +144,9 @@ def evaluate_saved_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(result, f"{new_run_dir(spark, 'evaluate_saved_models')}/results")
 
 
-def snapshot_training_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+def snapshot_training_accuracy(spark: SparkSession, tables_dir: str, models: str | None = None) -> DataFrame:
     """Accuracy of each chosen snapshot on the training mails it was meant to fit."""
-    scored = _scored_snapshots(spark, tables_dir, "train")
+    scored = _scored_snapshots(spark, tables_dir, "train", models)
     return scored.groupBy("model_id", "learner", "dim").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("train_accuracy"),

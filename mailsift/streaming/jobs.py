@@ -347,8 +347,9 @@ def train_kmeans_stream(spark: SparkSession, source_dir: str, root: str, tables_
     """Two-cluster k-means over daily batches of projected training records.
 
     A day's update needs all of that day's points, so a micro-batch refolds from the
-    centres after the day before its earliest record (or from a fresh seed when it touches
-    the first day), over every landed point of the later days."""
+    centres after the day before its earliest record, over every landed point of the later
+    days.  A record of the seeding day or an earlier one may change the seed, which every
+    day depends on; then all days are folded again."""
     from mailsift.plans.clustering import Projection
 
     opts.setdefault("streams", ("train",))
@@ -383,7 +384,9 @@ def train_kmeans_stream(spark: SparkSession, source_dir: str, root: str, tables_
         touched = sorted({r.epoch for r in spans} | {epoch})
         days = effective_days(epoch)
         prev = None
-        if days is not None:
+        seeds = fs.read("seeds")
+        seed = seeds.where(F.col("epoch") < epoch).agg(F.max_by("day", "epoch")).first()[0] if seeds is not None else None
+        if seed is not None and d_min > seed:
             prev_day = days.where(F.col("batch_date") < F.lit(d_min)) \
                 .agg(F.max("batch_date")).first()[0]
             if prev_day is not None:
@@ -392,11 +395,12 @@ def train_kmeans_stream(spark: SparkSession, source_dir: str, root: str, tables_
         landed_pts = fs.read("points")
         if prev is None:
             todo = landed_pts.where(F.col("epoch") <= epoch).drop("epoch")
-            try:
-                centres = kmeans.initial_centres(todo, key_col=["line_id", "pos"])
-            except ValueError:
-                # The first day has no two distinct points yet; they may still arrive.
+            seed = kmeans.seeding_batch(todo)
+            if seed is None:
+                # No day has two distinct points yet; they may still arrive.
                 return
+            fs.write_epoch(spark.createDataFrame([(seed,)], "day date"), "seeds", epoch)
+            centres = kmeans.initial_centres(todo, key_col=["line_id", "pos"])
             counts = (0, 0)
         else:
             todo = landed_pts.where(F.col("epoch").isin(*touched)).drop("epoch") \
