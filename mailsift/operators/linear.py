@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -505,15 +505,16 @@ def _train_sharded(spark: SparkSession, rows: DataFrame, learner: str, dim: int,
     return spark.read.schema(SNAPSHOT_SCHEMA).parquet(snapshot_dir)
 
 
-def stored_model(snapshots: DataFrame, learner: str, dim: int) -> DataFrame:
+def stored_model(snapshots: DataFrame, learner: str, dim: int, batch_id: Column | None = None) -> DataFrame:
     """The newest snapshot as a row of ``linear_models``; equal models get equal ids.
 
-    ``batch_id`` is the batch's day, counted from 1970-01-01."""
-    newest = snapshots.orderBy(F.col("batch_date").desc()).limit(1)
+    ``batch_id`` orders the snapshots; by default it is the batch's day, counted from 1970-01-01."""
+    batch_id = F.unix_date("batch_date") if batch_id is None else batch_id
+    newest = snapshots.withColumn("batch_id", batch_id.cast("long")).orderBy(F.desc("batch_id")).limit(1)
     return newest.select(
         F.abs(F.xxhash64(F.lit(learner), "weights", "intercept", "steps")).alias("model_id"),
         F.lit(learner).alias("learner"), F.lit(dim).alias("dim"),
-        F.unix_date("batch_date").cast("long").alias("batch_id"), "weights", "intercept", "steps",
+        "batch_id", "weights", "intercept", "steps",
         F.current_timestamp().alias("saved_at"),
     )
 

@@ -69,6 +69,15 @@ def stream_train_kmeans(spark: SparkSession, tables_dir: str, root: str | None =
                                     tables_dir, **options)
 
 
+def stream_cluster_label_mix(spark: SparkSession, tables_dir: str, root: str | None = None, **options) -> DataFrame:
+    return jobs.cluster_label_mix(spark, tables_dir, _root(spark, "stream_cluster_label_mix", root),
+                                  tables_dir, **options)
+
+
+def train_and_score_feed(spark: SparkSession, tables_dir: str, root: str | None = None, **options) -> DataFrame:
+    return jobs.train_and_score(spark, tables_dir, _root(spark, "train_and_score_feed", root), **options)
+
+
 def stream_training_scores(spark: SparkSession, tables_dir: str, root: str | None = None, **options) -> DataFrame:
     """Training accuracy after each micro-batch of the streaming perceptron."""
     root = _root(spark, "stream_training_scores", root)

@@ -42,7 +42,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     # As the one element of an array: text after the value makes a second element or an error.
     whole = F.from_json(F.concat(F.lit("["), "value", F.lit("]")), f"array<{RECORDS_SCHEMA}>", STRICT)
-    parsed = lines.withColumn("records", F.when(F.size(whole) == 1, F.get(whole, 0)))
+    # A surplus bracket would close that array early, and whatever follows it is not read. As the value
+    # of a member the same text is invalid; what is invalid only there, the array has found.
+    member = F.from_json(F.concat(F.lit('{"v":'), "value", F.lit("}")), f"map<string,{RECORDS_SCHEMA}>", STRICT)
+    parsed = lines.withColumn("records", F.when((F.size(whole) == 1) & (F.size(member) == 1), F.get(whole, 0)))
     # The parser rewrites numbers; in quotes they stay as they are.
     quoted = F.from_json(F.regexp_replace("value", F.lit(_BARE_NUMBER), F.lit('$1"$2"')), RECORDS_SCHEMA, STRICT)
     nested = lambda text: text.rlike(r"^[\[{]")

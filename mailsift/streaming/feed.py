@@ -1,8 +1,10 @@
 """Structured Streaming over the raw message feed, with exactly-once file sinks.
 
-* The feed is read with its declared schema from a folder of parquet files.
-* A stateful ``dropDuplicates(line_id)`` lets each line through once, however often it is
-  redelivered; its state lives in the query checkpoint.
+* The feed is read with its declared schema from a folder of parquet files, or from any
+  streaming DataFrame with the same columns.
+* Each line gets through once, however often and however late it is delivered again.  The ids
+  seen so far are kept in files by the day of arrival, which a copy shares with its line; so a
+  micro-batch looks into the files of its own days only, and no streaming state builds up.
 * Every attempt at a micro-batch writes its outputs to a fresh
   ``<table>/epoch=<batch id>/attempt=<id>`` folder; readers take the newest committed attempt
   of each epoch, so a micro-batch delivered again after a failure supersedes its earlier
@@ -20,35 +22,57 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailsift.operators.labels import utc_date
 from mailsift.sources import feed as feed_source
 from mailsift.sources.tables import MAIL_LINES
 from mailsift.store import read_if_written
 
 
+#: How often a running job asks whether it should stop.
+POLL_SECONDS = 1
+
+
 class FeedStream:
-    """One streaming job over the feed files in ``source_dir`` writing below ``root``."""
+    """One streaming job over the feed files in ``source_dir`` writing below ``root``.
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str,
+    ``source_dir`` may also be a streaming DataFrame with the feed's columns.  By default a job
+    takes what is there and stops.  With ``every``, such as ``"10 seconds"``, it keeps running and
+    looks for new lines that often, until ``until()`` is true; what has arrived by then is still
+    processed."""
+
+    def __init__(self, spark: SparkSession, source_dir: str | DataFrame, root: str,
                  pattern: str = "mail_lines*.parquet", streams=("train", "test"),
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None, every: str | None = None,
+                 until: Callable[[], bool] = lambda: False):
         self.spark = spark
         self.source_dir = source_dir
         self.root = root.rstrip("/")
         self.pattern = pattern
         self.streams = tuple(streams)
         self.max_files_per_trigger = max_files_per_trigger
+        self.every = every
+        self.until = until
         self.attempt = None
 
     def lines(self) -> DataFrame:
-        # The pattern names tables, each a file or a folder of part files.
-        reader = self.spark.readStream.schema(MAIL_LINES)
-        if self.max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        return (
-            reader.parquet(f"{self.source_dir.rstrip('/')}/{self.pattern}")
-            .where(F.col("stream").isin(*self.streams))
-            .dropDuplicates(["line_id"])
-        )
+        feed = self.source_dir
+        if not isinstance(feed, DataFrame):
+            # The pattern names tables, each a file or a folder of part files.
+            reader = self.spark.readStream.schema(MAIL_LINES)
+            if self.max_files_per_trigger:
+                reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
+            feed = reader.parquet(f"{feed.rstrip('/')}/{self.pattern}")
+        return feed.where(F.col("stream").isin(*self.streams))
+
+    def unseen(self, batch: DataFrame, epoch: int) -> DataFrame:
+        """The lines that no earlier micro-batch had, each once, with their ``day``."""
+        once = batch.dropDuplicates(["line_id"]).withColumn("day", utc_date(F.col("received_at")))
+        seen = self.read("seen_lines")
+        if seen is None:
+            return once
+        days = [r.day for r in once.select("day").distinct().collect()]
+        old = seen.where((F.col("epoch") < epoch) & F.col("day").isin(days)).select("line_id")
+        return once.join(old, "line_id", "left_anti")
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -57,8 +81,8 @@ class FeedStream:
         """This attempt's folder for ``epoch`` of ``table``."""
         return f"{self.path(table)}/epoch={epoch}/attempt={self.attempt}"
 
-    def write_epoch(self, df: DataFrame, table: str, epoch: int) -> None:
-        df.write.mode("errorifexists").parquet(self.epoch_path(table, epoch))
+    def write_epoch(self, df: DataFrame, table: str, epoch: int, partition_by: tuple[str, ...] = ()) -> None:
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(self.epoch_path(table, epoch))
 
     def read_epoch(self, table: str, epoch: int) -> DataFrame:
         return self.spark.read.parquet(self.epoch_path(table, epoch))
@@ -68,26 +92,29 @@ class FeedStream:
         return read_latest(self.spark, self.path(table))
 
     def run(self, handler: Callable[[DataFrame, int], None], name: str = "feed") -> None:
-        """Process everything available now (resuming from the checkpoint), then stop."""
+        """Process the feed, resuming from the checkpoint, until it ends (see the class)."""
 
         def each_batch(batch: DataFrame, epoch: int) -> None:
             # Attempt ids sort by time, so the newest committed attempt wins on read.
             self.attempt = f"a{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
-            batch = batch.persist()
+            batch = self.unseen(batch, epoch).persist()
             try:
                 if batch.isEmpty():
                     return
-                handler(batch, epoch)
+                handler(batch.drop("day"), epoch)
+                self.write_epoch(batch.select("line_id", "day").sort("line_id"), "seen_lines", epoch, ("day",))
             finally:
                 batch.unpersist()
 
-        query = (
-            self.lines().writeStream.foreachBatch(each_batch)
-            .option("checkpointLocation", f"{self.root}/checkpoint/{name}")
-            .trigger(availableNow=True)
-            .start()
+        writer = self.lines().writeStream.foreachBatch(each_batch).option(
+            "checkpointLocation", f"{self.root}/checkpoint/{name}"
         )
-        query.awaitTermination()
+        writer = writer.trigger(processingTime=self.every) if self.every else writer.trigger(availableNow=True)
+        query = writer.start()
+        while not query.awaitTermination(POLL_SECONDS):
+            if self.every and self.until():
+                query.processAllAvailable()
+                query.stop()
         if query.exception() is not None:
             raise RuntimeError(f"stream {name} failed: {query.exception()}")
 

@@ -16,15 +16,17 @@ the job fold again from the newest snapshot that precedes it, over the landed re
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mailsift.functions.metrics import confusion_aggs, ratio_columns
 from mailsift.functions.vectors import dot
-from mailsift.operators import kmeans, linear, pca, snapshots, terms
+from mailsift.models import ModelStore
+from mailsift.operators import kmeans, linear, pca, snapshots, terms, word2vec
 from mailsift.operators.embedding import FrozenEmbedding, with_tokens
 from mailsift.operators.labels import utc_date
 from mailsift.operators.linear import LinearState
@@ -156,14 +158,11 @@ def evaluate(spark: SparkSession, source_dir: str, root: str, tables_dir: str,
     return full.select("model_id", "learner", "dim", "tn", "fp", "fn", "tp", *ratio_columns())
 
 
-def assign_clusters(spark: SparkSession, source_dir: str, root: str, tables_dir: str,
-                    **opts) -> DataFrame:
-    """Project each test record with the frozen components and assign it to the newest
-    stored k-means snapshot's nearest centre; store the plot table."""
+def _cluster_points(spark: SparkSession, tables_dir: str):
+    """A function that projects records with the frozen components and assigns each to the nearest
+    centre of the newest stored k-means snapshot."""
     from mailsift.plans.clustering import Projection
 
-    opts.setdefault("streams", ("test",))
-    fs = FeedStream(spark, source_dir, root, **opts)
     loadings = Projection(spark, tables_dir).loadings
     latest = snapshots.latest_kmeans(tables.kmeans_models(spark, tables_dir)).collect()
     if not latest:
@@ -177,6 +176,16 @@ def assign_clusters(spark: SparkSession, source_dir: str, root: str, tables_dir:
         return pts.select("line_id", "pos", "x1", "x2", F.col("label").alias("y_true"),
                           cluster.alias("y_pred"))
 
+    return points_of
+
+
+def assign_clusters(spark: SparkSession, source_dir: str, root: str, tables_dir: str,
+                    **opts) -> DataFrame:
+    """Assign each test record to a stored k-means cluster and store the plot table."""
+    opts.setdefault("streams", ("test",))
+    fs = FeedStream(spark, source_dir, root, **opts)
+    points_of = _cluster_points(spark, tables_dir)
+
     def handle(batch: DataFrame, epoch: int) -> None:
         fs.write_epoch(points_of(fs.land(batch, epoch)), "points", epoch)
 
@@ -184,6 +193,26 @@ def assign_clusters(spark: SparkSession, source_dir: str, root: str, tables_dir:
     return fs.table("points", lambda: points_of(fs.empty_records()))
 
 
+def cluster_label_mix(spark: SparkSession, source_dir: str, root: str, tables_dir: str, **opts) -> DataFrame:
+    """How spam and ham of the test feed spread over the newest stored k-means clusters.
+
+    Every micro-batch adds its counts; the result is their sum."""
+    points_of = _cluster_points(spark, tables_dir)
+    opts.setdefault("streams", ("test",))
+    fs = FeedStream(spark, source_dir, root, **opts)
+    spam, ham = (F.count_if(F.col("y_true") == y).alias(name) for y, name in ((1.0, "spam"), (0.0, "ham")))
+
+    def counts_of(recs: DataFrame) -> DataFrame:
+        return points_of(recs).groupBy(F.col("y_pred").alias("cluster")).agg(spam, ham)
+
+    fs.run(lambda batch, epoch: fs.write_epoch(counts_of(fs.land(batch, epoch)), "counts", epoch), "cluster_label_mix")
+    counts = fs.table("counts", lambda: counts_of(fs.empty_records()), distinct=False)
+    n = F.col("spam") + F.col("ham")
+    return counts.groupBy("cluster").agg(F.sum("spam").alias("spam"), F.sum("ham").alias("ham")).select(
+        "cluster", n.alias("n"), "spam", "ham", (F.col("spam") / n).alias("spam_share")
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Sequential learners on the stream.
 # ---------------------------------------------------------------------------------------------
@@ -206,12 +235,11 @@ _LINEAR_SNAPSHOT = T.StructType([
 ])
 
 
-def _epochs_after(fs: FeedStream, epoch: int, hw: tuple) -> list[int]:
+def _epochs_after(saved: DataFrame | None, epoch: int, hw: tuple) -> list[int]:
     """Earlier epochs that landed a record after key ``hw``, plus ``epoch`` itself.
 
     Each snapshot records its own epoch's key range, so a micro-batch reads only the epochs
     that can hold records to fold (normally just its own) instead of the whole history."""
-    saved = fs.read("snapshots")
     if saved is None or hw[0] is None:
         older = [] if saved is None else [
             r.epoch for r in saved.where(F.col("epoch") < epoch).select("epoch").collect()]
@@ -222,9 +250,8 @@ def _epochs_after(fs: FeedStream, epoch: int, hw: tuple) -> list[int]:
     return sorted(set(keep) | {epoch})
 
 
-def _base_snapshot(fs: FeedStream, epoch: int, new_min: tuple):
+def _base_snapshot(saved: DataFrame | None, epoch: int, new_min: tuple):
     """The newest earlier snapshot that no later-landed record precedes (or None)."""
-    saved = fs.read("snapshots")
     if saved is None:
         return None
     meta = saved.where(F.col("epoch") < epoch).select(
@@ -240,47 +267,54 @@ def _base_snapshot(fs: FeedStream, epoch: int, new_min: tuple):
     return None
 
 
+def _fold(fs: FeedStream, epoch: int, learner: str, dim: int, table: str, sparse: bool = False) -> Row | None:
+    """Fold the micro-batch's ``train_rows`` into the learner's model and store it in ``table``.
+
+    Returns the model, or None if the micro-batch has no rows (see module doc)."""
+    mine = fs.read_epoch("train_rows", epoch)
+    first = mine.orderBy(*ORDER_KEY).select(*ORDER_KEY).first()
+    if first is None:
+        return None
+    new_min = _key_tuple(first)
+    top = mine.orderBy(*[F.col(c).desc() for c in ORDER_KEY]).select(*ORDER_KEY).first()
+    saved = fs.read(table)
+    base = _base_snapshot(saved, epoch, new_min)
+    if base is None:
+        state, n0, hw = LinearState.initial(dim), 0, (None, None, None)
+    else:
+        state = LinearState.initial(dim, base.weights, base.intercept, base.t, base.steps)
+        n0, hw = base.n_rows, (base.hw_received_at, base.hw_line_id, base.hw_pos)
+    epochs = _epochs_after(saved, epoch, hw)
+    pending = fs.read("train_rows").where(F.col("epoch").isin(*epochs) & _after(*hw)).drop("epoch")
+    snaps = linear.train_linear(pending, learner, dim, start=state, batch_col=F.lit(_ONE_BATCH),
+                                key_col=ORDER_KEY, sparse=sparse,
+                                snapshot_dir=new_run_dir(fs.spark, "stream_fold"))
+    model = snaps.first()
+    last = pending.orderBy(*[F.col(c).desc() for c in ORDER_KEY]).select(*ORDER_KEY).first()
+    snap = fs.spark.createDataFrame([(
+        n0 + model.n_rows, model.weights, model.intercept, model.steps, model.t,
+        last.received_at, last.line_id, last.pos, *new_min, *_key_tuple(top),
+    )], _LINEAR_SNAPSHOT)
+    fs.write_epoch(snap, table, epoch)
+    return model
+
+
 def _linear_stream(spark: SparkSession, fs: FeedStream, learner: str, dim: int, rows_of,
                    sparse: bool = False) -> DataFrame:
     """Fold the records of every micro-batch into one sequential model (see module doc)."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        recs = fs.land(batch, epoch)
-        fs.write_epoch(rows_of(recs), "train_rows", epoch)
-        mine = fs.read_epoch("train_rows", epoch)
-        first = mine.orderBy(*ORDER_KEY).select(*ORDER_KEY).first()
-        if first is None:
+        fs.write_epoch(rows_of(fs.land(batch, epoch)), "train_rows", epoch)
+        model = _fold(fs, epoch, learner, dim, "snapshots", sparse)
+        if model is None:
             return
-        new_min = _key_tuple(first)
-        top = mine.orderBy(*[F.col(c).desc() for c in ORDER_KEY]).select(*ORDER_KEY).first()
-        base = _base_snapshot(fs, epoch, new_min)
-        if base is None:
-            state, n0, hw = LinearState.initial(dim), 0, (None, None, None)
-        else:
-            state = LinearState.initial(dim, base.weights, base.intercept, base.t, base.steps)
-            n0, hw = base.n_rows, (base.hw_received_at, base.hw_line_id, base.hw_pos)
-        epochs = _epochs_after(fs, epoch, hw)
-        pending = fs.read("train_rows").where(
-            F.col("epoch").isin(*epochs) & _after(*hw)
-        ).drop("epoch")
-        snaps = linear.train_linear(pending, learner, dim, start=state, batch_col=F.lit(_ONE_BATCH),
-                                    key_col=ORDER_KEY, sparse=sparse,
-                                    snapshot_dir=new_run_dir(spark, "stream_fold"))
-        model = snaps.first()
-        last = pending.orderBy(*[F.col(c).desc() for c in ORDER_KEY]).select(*ORDER_KEY).first()
-        n_new = model.n_rows
-        snap = spark.createDataFrame([(
-            n0 + n_new, model.weights, model.intercept, model.steps, model.t,
-            last.received_at, last.line_id, last.pos, *new_min, *_key_tuple(top),
-        )], _LINEAR_SNAPSHOT)
-        fs.write_epoch(snap, "snapshots", epoch)
         # Training accuracy of the updated model on this micro-batch's records.
         if sparse:
             m = linear.sparse_margin(spark, model.weights, model.intercept)
         else:
             w = F.lit([float(v) for v in model.weights]).cast("array<double>")
             m = dot(F.col("features"), w) + F.lit(float(model.intercept))
-        acc = mine.agg(
+        acc = fs.read_epoch("train_rows", epoch).agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.avg((F.when(m > 0, 1.0).otherwise(0.0) == F.col("label")).cast("double"))
             .alias("train_accuracy"),
@@ -330,6 +364,43 @@ def train_perceptron_tfidf_stream(spark: SparkSession, source_dir: str, root: st
     return _linear_stream(spark, fs, linear.PERCEPTRON, size, rows_of, sparse=True)
 
 
+def train_and_score(spark: SparkSession, source_dir: str, root: str, dim: int = 32, **opts) -> DataFrame:
+    """The whole project on one feed: fit word vectors, train the three learners, score, report.
+
+    Each step reads the feed as a stream of its own and takes its models from storage: the word
+    vectors are fitted on the training records, saved, and stay as they are when the job is started
+    again; the learners' final models are saved beside them, and the test records are scored with
+    what was saved.  One row per learner, counted from the stored predictions."""
+    store, learners = ModelStore(spark, f"{root}/models"), linear.LEARNERS
+    if store.find("word_vectors") is None:
+        fs = FeedStream(spark, source_dir, f"{root}/vectors", streams=("train",), **opts)
+        fs.run(fs.land, "vectors")
+        fitted = word2vec.fit(_tokens(fs.table("records", fs.empty_records)), dim)
+        store.save("word_vectors", word_vectors=word2vec.vector_table(fitted, dim))
+    vectors = store.load("word_vectors").table("word_vectors")
+
+    fs = FeedStream(spark, source_dir, f"{root}/training", streams=("train",), **opts)
+    emb = FrozenEmbedding(vectors, dim)
+
+    def train(batch: DataFrame, epoch: int) -> None:
+        rows = emb.apply(_tokens(fs.land(batch, epoch)), key=RECORD_KEY)
+        fs.write_epoch(rows.select(*ORDER_KEY, "label", "features"), "train_rows", epoch)
+        for learner in learners:
+            _fold(fs, epoch, learner, dim, f"snapshots_{learner}")
+
+    fs.run(train, "training")
+    models = [linear.stored_model(fs.read(f"snapshots_{x}"), x, dim, F.col("epoch")) for x in learners]
+    saved = store.save("spam_filter", word_vectors=vectors, linear_models=reduce(DataFrame.unionByName, models))
+
+    scored = score(spark, source_dir, f"{root}/scoring", saved.folder, **opts)
+    counts = scored.groupBy("model_id").agg(*confusion_aggs())
+    known = saved.table("linear_models").select("learner", "model_id", F.col("steps").alias("n_train"))
+    cells = ("tn", "fp", "fn", "tp")
+    return known.join(counts, "model_id", "left").na.fill(0, cells).select(
+        "learner", "n_train", sum(F.col(c) for c in cells).alias("n_test"), *cells, *ratio_columns()
+    )
+
+
 def training_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per micro-batch: records used and training accuracy of the updated model."""
     scores = read_latest(spark, f"{root.rstrip('/')}/scores")

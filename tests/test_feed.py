@@ -83,6 +83,8 @@ def test_decoding_outcomes(spark):
     # Made-up feed lines.
     ('[["s","b","spam"]]', 1), ('[]', 0), ('[null]', 1), ('null', None), ('{"a":1}', None), (None, None),
     ('[["s","b","spam"]] tail', None), ('[["s","b","spam"]],[["s","b","ham"]]', None),
+    ('[["s","b","spam"]]]', None), ('[["s","b","spam"]]] junk', None), ('[["s","b","spam"]]}', None),
+    ('[["s","b","spam"]],', None), ('[["s","b","spam"]]},{"v":[]', None), ('[["s","b","spam"]],"w":[]', None),
     ("[['s','b','spam']]", None), ('[["s",NaN,"spam"]]', None), ('[["s","b"', None), ("", None),
 ])
 def test_only_valid_json_arrays_are_read(spark, value, n_records):

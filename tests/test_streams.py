@@ -224,3 +224,82 @@ def test_stopped_job_resumes_by_name(spark, sf_mid, feed_table, tmp_path):
     _write_parts(src, parts)  # more files arrive after the stop
     whole = streams.stream_ingest_feed(spark, src, root=root, max_files_per_trigger=1)
     assert first < whole.count() == feed_plans.decode_feed(spark, sf_mid).count()
+
+
+def test_copies_that_come_days_later_are_dropped_without_streaming_state(spark, feed_table, tmp_path):
+    from mailsift.streaming.feed import FeedStream
+
+    src, root = str(tmp_path / "src"), str(tmp_path / "root")
+    parts = _split(feed_table, 3, seed=9)
+    _write_parts(src, [*parts, parts[0]])  # all lines of the first file once more
+    once = jobs.ingest(spark, src, root, max_files_per_trigger=1)
+    assert once.count() == once.select("line_id", "pos").distinct().count()
+    seen = FeedStream(spark, src, root).read("seen_lines")
+    assert seen.count() == len(set(feed_table["line_id"].to_pylist()))
+    assert "state" not in os.listdir(os.path.join(root, "checkpoint", "ingest"))
+
+
+def test_running_stream_takes_in_later_files_until_it_is_stopped(spark, sf_mid, feed_table, tmp_path):
+    parts, src, asked = _split(feed_table, 3, seed=10), str(tmp_path / "src"), []
+    _write_parts(src, parts[:1])
+
+    def until():
+        asked.append(1)
+        if len(asked) < 3:
+            _write_parts(src, parts[:len(asked) + 1])  # a file arrives while the job runs
+        return len(asked) == 4
+
+    feed = spark.readStream.schema(tables.MAIL_LINES).parquet(f"{src}/*.parquet")
+    got = jobs.ingest(spark, feed, str(tmp_path / "root"), every="1 second", until=until)
+    want = feed_plans.decode_feed(spark, sf_mid)
+    assert got.count() == want.count() and got.select(*want.columns).exceptAll(want).count() == 0
+
+
+def test_whole_feed_is_trained_and_scored_from_saved_models(spark, sf_mid, feed_table, tmp_path):
+    from mailsift.models import ModelStore
+
+    records = feed_plans.decode_feed(spark, sf_mid)
+    n_train, n_test = (records.where(F.col("stream") == s).count() for s in ("train", "test"))
+    src, root = str(tmp_path / "src"), str(tmp_path / "root")
+    _write_parts(src, _split(feed_table, 2, seed=11))
+    for _ in range(2):  # started again, it goes on from what it saved
+        rows = jobs.train_and_score(spark, src, root, max_files_per_trigger=1).collect()
+        assert {r.learner for r in rows} == set(linear.LEARNERS)
+        assert {(r.n_train, r.n_test) for r in rows} == {(n_train, n_test)}
+        assert all(r.tn + r.fp + r.fn + r.tp == n_test for r in rows)
+    # A new session scores mails with what the job saved, and reports on the stored scores.
+    from mailsift.plans import training
+    saved = ModelStore(spark.newSession(), f"{root}/models").load("spam_filter")
+    assert training.evaluate_saved_models(spark.newSession(), sf_mid, saved.folder).count() == 3
+
+
+def test_feed_without_test_records_gives_a_row_per_learner(spark, feed_table, tmp_path):
+    import pyarrow.compute as pc
+
+    src = str(tmp_path / "src")
+    _write_parts(src, [feed_table.filter(pc.equal(feed_table["stream"], "train"))])
+    rows = jobs.train_and_score(spark, src, str(tmp_path / "root")).collect()
+    assert len(rows) == 3 and all((r.n_test, r.tp, r.f1) == (0, 0, 0.0) and r.n_train > 0 for r in rows)
+
+
+def test_cluster_counts_equal_the_assigned_points(spark, sf_mid, feed_table, tmp_path):
+    src = str(tmp_path / "src")
+    _write_parts(src, _split(feed_table, 3, seed=12))
+    mix = jobs.cluster_label_mix(spark, src, str(tmp_path / "a"), sf_mid, max_files_per_trigger=1).collect()
+    points = jobs.assign_clusters(spark, src, str(tmp_path / "b"), sf_mid).toPandas()
+    assert {(r.cluster, r.n, r.spam, r.ham) for r in mix} == {
+        (c, len(p), (p.y_true == 1).sum(), (p.y_true == 0).sum()) for c, p in points.groupby("y_pred")}
+
+
+def test_late_record_can_change_the_seeding_day(spark, sf_mid, tmp_path):
+    known = tables.word_vectors(spark, sf_mid).where("dim = 128 AND word RLIKE '^[a-z]{4,}$'").orderBy("word")
+    schema, texts = tables.MAIL_LINES, [r.word for r in known.limit(4).collect()]
+    line = lambda i, day: (i, "train", dt.datetime(2026, 4, day), dt.datetime(2026, 4, day), f'[["s","{texts[i % 4]}","ham"]]')
+    # Made-up lines: at first only the third has two points; then the first day gets its second one.
+    parts = [[line(0, 1), line(1, 3), line(2, 3)], [line(3, 4)], [line(5, 1)]]
+    arrow = [spark.createDataFrame(p, schema).toArrow() for p in parts]
+    _write_parts(str(tmp_path / "src"), arrow)
+    cut = jobs.train_kmeans_stream(spark, str(tmp_path / "src"), str(tmp_path / "a"), sf_mid, max_files_per_trigger=1)
+    whole = jobs.train_kmeans_stream(spark, str(tmp_path / "src"), str(tmp_path / "b"), sf_mid)
+    key = lambda df: sorted((r.cluster, r.n, round(r.center_x1, 9), round(r.center_x2, 9)) for r in df.collect())
+    assert key(cut) == key(whole) and sum(k[1] for k in key(whole)) == 5
