@@ -1,10 +1,11 @@
 """Line de-duplication over levelled, sorted runs of line hashes.
 
 A line's key is the line without white space at its ends and with A-Z in lower case. The index
-counts, for every key, the documents that hold it. Each batch of documents adds one sorted run
-to level 0; when a level has ``fanout`` runs, they are merged into one run of the next level, so
-an index over n batches has about log(n) runs to read. Documents are then joined with the runs,
-and lines whose keys are common are removed from all but the last document that holds them.
+counts, for every key, the documents that hold it. Batches come in falling order of document ids.
+Each is anti-joined with the runs: a key that no run has yet gets its last document there and then.
+The batch is then added as a sorted run of level 0; when a level has ``fanout`` runs, they are merged
+into one run of the next level, so an index over n batches has about log(n) runs to read. Lines whose
+keys are common are removed from all but the last document that holds them.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import reduce
+from operator import add
 
 import pyarrow as pa
 import xxhash
@@ -72,7 +74,8 @@ def drop_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arra
 class LineIndex:
     """How many documents hold each line key, and the largest document id among them.
 
-    A document belongs to one batch; rows that share an id count as one document.
+    Among all runs, one row of each key has ``last_id``. Batches must come in falling order of ids,
+    with rows that share an id in one batch; they count as one document.
     """
 
     spark: SparkSession
@@ -83,8 +86,16 @@ class LineIndex:
         """Add a batch of (id, keys) rows as a sorted run; merge the levels that are full."""
         held = keys.select("id", F.explode("keys").alias("key")).distinct()
         run = held.groupBy("key").agg(F.count("*").alias("n_docs"), F.max("id").alias("last_id"))
+        if runs := self._runs():
+            known = reduce(DataFrame.unionByName, runs).where("last_id IS NOT NULL").select("key", F.lit(True).alias("known"))
+            run = run.join(known, "key", "left").select(
+                "key", "n_docs", F.when(F.col("known").isNull(), F.col("last_id")).alias("last_id")
+            )
         self._put(run, 0)
 
+    def _runs(self) -> list[DataFrame]:
+        return [run for level in self.levels for run in level]
+
     def _put(self, run: DataFrame, level: int) -> None:
         if level == len(self.levels):
             self.levels.append([])
@@ -96,8 +107,7 @@ class LineIndex:
 
     def common(self, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
         """The keys that at least so many documents hold, with the last of these documents."""
-        runs = [run for level in self.levels for run in level]
-        return _merged(runs).where(F.col("n_docs") >= min_documents).select("key", "last_id")
+        return _merged(self._runs()).where(F.col("n_docs") >= min_documents).select("key", "last_id")
 
 
 def _merged(runs: list[DataFrame]) -> DataFrame:
@@ -125,11 +135,13 @@ def deduplicate_lines(
     keys_of = arrow_function(spark, line_keys, "array<binary>")
     kept_of = arrow_function(spark, drop_lines, "struct<text:string,n_lines:bigint,n_dropped:bigint>")
     ids = docs.select(id_or_lowest().alias("id"), text_or_empty().alias("text"))
+    cuts = ids.agg(F.percentile_approx("id", [i / batches for i in range(1, batches)])).first()[0] or []
     keys = materialize(
         spark,
         ids.select(
             "id", keys_of("text").alias("keys"),
-            F.pmod(F.xxhash64("id"), F.lit(batches)).alias("batch"),
+            # The highest ids make up batch 0.
+            reduce(add, [(F.col("id") <= cut).cast("int") for cut in cuts], F.lit(0)).alias("batch"),
         ).where(F.size("keys") > 0),
         "line-keys", partition_by=["batch"],
     )

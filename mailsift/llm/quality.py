@@ -2,8 +2,10 @@
 
 A document's statistics become a vector. For every language and source, the minimum covariance
 determinant method finds the centre and covariance of the most central three quarters of the
-documents, and a document too far from the centre by Mahalanobis distance is rejected. Rejected
-kinds of text therefore can't pull the estimates towards themselves.
+documents. It starts from several points at once, moves each to the documents nearest to it until
+the determinants fall no more, and takes the smallest. A document too far from that centre by
+Mahalanobis distance is rejected, so rejected kinds of text can't pull the estimates towards
+themselves.
 """
 
 from __future__ import annotations
@@ -37,7 +39,10 @@ CONSISTENCY = 1.486
 MAX_DISTANCE = 23.5
 #: Sources with fewer documents of a language are estimated together.
 MIN_GROUP = 100
-STEPS = 4
+#: The estimates start from these quantiles of every part of the vector.
+STARTS = (0.5, 0.2, 0.8)
+#: A fall of the determinant's logarithm that still counts.
+LEAST_FALL = 1e-3
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -59,27 +64,17 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         (F.char_length(text) - F.char_length(F.regexp_replace(text, r"[#*$%&|<>]", "")))
         .cast("long").alias("n_symbols"),
     )
-    # Hash and place of three words share a number, so that plain numbers are sorted: the low
-    # bits, as many as the last place needs, hold the place.
-    bits, runs = F.col("__bits"), F.col("__runs")
     words = [lambda i, k=k: F.get("__words", i + k) for k in (-1, 0, 1)]
     hashed = F.transform(
         F.sequence(F.lit(1), F.size("__words") - 2),
-        lambda i: F.call_function("shiftleft", F.xxhash64(*[w(i) for w in words]), bits).bitwiseOR(
-            i.cast("long")
-        ),
+        lambda i: F.struct(F.xxhash64(*[w(i) for w in words]).alias("run"), i.cast("long").alias("place")),
     )
-    run_of = lambda x: F.call_function("shiftright", x, bits)
-    found_again = F.filter(runs, lambda x, i: (
-        F.coalesce(run_of(x) == run_of(F.get(runs, i - 1)), F.lit(False))
-        | F.coalesce(run_of(x) == run_of(F.get(runs, i + 1)), F.lit(False))
-    ))
-    place = lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1)
-    places = F.col("__places")
+    runs, places = F.col("__runs"), F.col("__places")
+    same = lambda x, i: F.coalesce(x["run"] == F.get(runs, i)["run"], F.lit(False))
+    found_again = F.filter(runs, lambda x, i: same(x, i - 1) | same(x, i + 1))
     return (
-        split.withColumn("__bits", F.length(F.bin(F.size("__words").cast("long"))))
-        .withColumn("__runs", F.when(F.size("__words") > 2, F.sort_array(hashed)))
-        .withColumn("__places", F.sort_array(F.transform(found_again, place)))
+        split.withColumn("__runs", F.when(F.size("__words") > 2, F.sort_array(hashed)))
+        .withColumn("__places", F.sort_array(F.transform(found_again, lambda x: x["place"])))
         .select(
             *given,
             F.size("__words").cast("long").alias("n_words"),
@@ -124,7 +119,11 @@ def _whitened(moments: DataFrame) -> DataFrame:
         for i in range(j + 1, size):
             rest = reduce(add, [F.col(f"l{i}{k}") * F.col(f"w{k}{j}") for k in range(j, i)])
             out = out.withColumn(f"w{i}{j}", -rest / F.col(f"l{i}{i}"))
-    return out.select("lang_key", "pool", *_estimate_columns())
+    return out.select("__lang", "pool", "start", *_estimate_columns())
+
+
+def _log_determinant() -> Column:
+    return -2 * reduce(add, [F.log(f"w{i}{i}") for i in range(len(VECTOR))])
 
 
 def _estimate_columns() -> list[str]:
@@ -144,16 +143,46 @@ def _central_step(vectors: DataFrame, pools: DataFrame, estimates: DataFrame) ->
     }
     band = F.floor(8 * F.log2(_squared_distance() + 1e-4))
     bands = (
-        vectors.join(pools.join(estimates, ["lang_key", "pool"]), ["lang_key", "source_key"])
+        vectors.join(pools.join(estimates, ["__lang", "pool"]), ["__lang", "__source"])
         .withColumn("band", band)
-        .groupBy("lang_key", "pool", "band").agg(*[F.sum(c).alias(name) for name, c in sums.items()])
+        .groupBy("__lang", "pool", "start", "band").agg(*[F.sum(c).alias(name) for name, c in sums.items()])
     )
-    group = Window.partitionBy("lang_key", "pool")
+    group = Window.partitionBy("__lang", "pool", "start")
     inner = group.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     central = bands.withColumns({
         "inside": F.coalesce(F.sum("n").over(inner), F.lit(0)), "all": F.sum("n").over(group),
     }).where(F.col("inside") < CENTRAL * F.col("all"))
-    return _whitened(central.groupBy("lang_key", "pool").agg(*[F.sum(s).alias(s) for s in sums]))
+    return _whitened(central.groupBy("__lang", "pool", "start").agg(*[F.sum(s).alias(s) for s in sums]))
+
+
+def minimum_determinants(vectors: DataFrame, pools: DataFrame) -> DataFrame:
+    """The estimate with the smallest determinant for each language and pool of sources.
+
+    Steps end when no determinant falls any more. The estimates are small: a row per start, pool
+    and language, stored after each step as each depends on the one before."""
+    spark = vectors.sparkSession
+    points = vectors.join(pools, ["__lang", "__source"]).groupBy("__lang", "pool").agg(
+        *[F.percentile_approx(name, list(STARTS)).alias(f"q{i}") for i, name in enumerate(VECTOR)]
+    )
+    starts = F.explode(F.sequence(F.lit(0), F.lit(len(STARTS) - 1))).alias("start")
+    estimates = points.select("*", starts).select(
+        "__lang", "pool", "start", *[F.get(f"q{i}", F.col("start")).alias(f"m{i}") for i in range(len(VECTOR))],
+        # At first with the least spreads.
+        *[F.lit(1 / floor if i == j else 0.0).alias(f"w{i}{j}")
+          for i, floor in enumerate(VECTOR.values()) for j in range(i + 1)],
+    )
+    # The first step has no determinant to compare with.
+    estimates, lowest = materialize(spark, _central_step(vectors, pools, estimates), "quality-estimates"), None
+    while True:
+        total = estimates.agg(F.sum(_log_determinant())).first()[0]
+        if total is None or lowest is not None and total > lowest - LEAST_FALL:
+            break
+        lowest = total
+        estimates = materialize(spark, _central_step(vectors, pools, estimates), "quality-estimates")
+    ranked = F.struct(_log_determinant().alias("determinant"), "start", *_estimate_columns())
+    return estimates.groupBy("__lang", "pool").agg(F.min(ranked).alias("best")).select(
+        "__lang", "pool", *[f"best.{c}" for c in _estimate_columns()]
+    )
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -167,10 +196,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     sources are one group. A group whose documents are all alike rejects none of them.
     """
     spark = docs.sparkSession
-    names = ("base_failed", "distance", "kept", "lang_key", "source_key", *VECTOR)
+    names = ("base_failed", "distance", "kept", "__lang", "__source", *VECTOR)
     measured = text_statistics(
         without(docs, *names).withColumns({
-            "lang_key": F.coalesce("lang", F.lit("")), "source_key": F.coalesce("source", F.lit("")),
+            "__lang": F.coalesce("lang", F.lit("")), "__source": F.coalesce("source", F.lit("")),
         })
     )
     stored = materialize(spark, measured.withColumns({
@@ -182,30 +211,22 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         "repeat_word_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
     }), "text-statistics")
 
-    vectors = stored.where(~F.col("base_failed")).select("lang_key", "source_key", *VECTOR)
-    sizes = vectors.groupBy("lang_key", "source_key").count()
+    vectors = stored.where(~F.col("base_failed")).select("__lang", "__source", *VECTOR)
+    sizes = vectors.groupBy("__lang", "__source").count()
     pools = sizes.select(
-        "lang_key", "source_key",
-        F.when(F.col("count") >= MIN_GROUP, F.col("source_key")).otherwise("").alias("pool"),
-    )
-    # Start from the medians and the least spreads.
-    first = vectors.join(pools, ["lang_key", "source_key"]).groupBy("lang_key", "pool").agg(
-        *[F.percentile_approx(name, 0.5).alias(f"m{i}") for i, name in enumerate(VECTOR)]
+        "__lang", "__source",
+        # Small sources share a pool that no source is named like.
+        F.when(F.col("count") >= MIN_GROUP, F.concat(F.lit("="), "__source")).otherwise("").alias("pool"),
     )
-    estimates = first.withColumns({
-        f"w{i}{j}": F.lit(1 / floor if i == j else 0.0)
-        for i, floor in enumerate(VECTOR.values()) for j in range(i + 1)
-    })
-    for _ in range(STEPS):
-        estimates = _central_step(vectors, pools, estimates)
+    estimates = minimum_determinants(vectors, pools)
 
     # One small row per language and source, stored because the plan behind it is long.
-    known = materialize(spark, pools.join(estimates, ["lang_key", "pool"]), "quality-estimates")
+    known = materialize(spark, pools.join(estimates, ["__lang", "pool"]), "quality-estimates")
     distance = F.when(~F.col("base_failed"), _squared_distance())
     return (
-        stored.join(known, ["lang_key", "source_key"], "left")
+        stored.join(known, ["__lang", "__source"], "left")
         .withColumn("distance", distance)
         .withColumn("kept", F.coalesce(F.col("distance") <= MAX_DISTANCE, F.lit(False)))
-        .select(*[F.col(f"`{c}`") for c in measured.columns if not c.endswith("_key")],
+        .select(*[F.col(f"`{c}`") for c in measured.columns if c not in ("__lang", "__source")],
                 "base_failed", "distance", "kept")
     )

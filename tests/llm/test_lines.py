@@ -52,7 +52,7 @@ def test_matches_the_rule(spark, batches):
 
 def test_full_levels_are_merged(spark):
     index = LineIndex(spark, fanout=2)
-    for i in range(5):
+    for i in reversed(range(5)):
         index.add(spark.createDataFrame([(i, [b"k", bytes([i])])], "id long, keys array<binary>"))
     assert [len(level) for level in index.levels] == [1, 0, 1]
     assert [(bytes(r.key), r.last_id) for r in index.common(5).collect()] == [(b"k", 4)]

@@ -56,3 +56,23 @@ def test_outliers_of_a_source_go_and_other_documents_stay(spark):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert judge_quality(docs).count() == 0
+
+
+def test_the_larger_of_two_kinds_of_text_sets_the_centre(spark):
+    from mailsift.llm import quality
+
+    rng = random.Random(4)
+    # Two kinds of one source: the median of the parts lies between them, and only one start finds the wide kind.
+    kinds = [[rng.gauss(2, 0.05), rng.gauss(0.1, 0.02)] for _ in range(780)] + [[rng.gauss(0.5, 0.02), rng.gauss(0.9, 0.02)] for _ in range(220)]
+    vectors = spark.createDataFrame([("en", "s", *v, 0.0, 0.0) for v in kinds], ["__lang", "__source", *quality.VECTOR])
+    pools = spark.createDataFrame([("en", "s", "=s")], "__lang string, __source string, pool string")
+    best = quality.minimum_determinants(vectors, pools).first()
+    assert abs(best.m0 - 2) < 0.05 and abs(best.m1 - 0.1) < 0.05
+
+
+def test_documents_without_a_source_are_not_judged_with_small_sources(spark):
+    rng = random.Random(5)
+    rows = [(i, prose(rng), "en", None, "k") for i in range(200)] + [(1000 + i, prose(rng, "###"), "en", "small", "k") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, url_key string")
+    out = judge_quality(docs)
+    assert "url_key" in out.columns and all(r.kept for r in out.collect() if r.doc_id >= 1000)
