@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import re
 from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import AnyStr
 
 import pyarrow as pa
@@ -39,7 +41,20 @@ def id_or_lowest(column: str = "doc_id") -> Column:
 def arrow_function(spark: SparkSession, function: Callable, returns: str) -> Callable[..., Column]:
     """A column function that runs ``function`` on batches of Arrow arrays."""
     ship_package(spark)
-    return F.arrow_udf(function, returns)
+
+    @wraps(function)
+    def run(batches: Iterator) -> Iterator[pa.Array]:
+        yield from function(batches)
+        give_back_memory()
+
+    return F.arrow_udf(run, returns)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system: workers live on from stage to stage and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def slices(arrays: tuple[pa.Array, ...], most: int = 1 << 21) -> Iterator[tuple[pa.Array, ...]]:

@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.llm.columns import arrow_function, text_or_empty, without
+from mailsift.llm.columns import arrow_function, slices, text_or_empty, without
 
 #: Split pattern of the public byte-level BPE vocabularies.
 SPLIT_PATTERN = (
@@ -87,7 +87,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, column: str = "text") -> Dat
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoding(shared.value)
-        for texts in batches:
+        for (texts,) in (part for batch in batches for part in slices((batch,))):
             ids = [encode_text(encoder, text.as_py() or "") for text in texts]
             sizes = np.array([len(x) for x in ids], dtype=np.int64)
             values = np.concatenate([*ids, np.empty(0, "<u4")]).astype(np.int32)
@@ -119,8 +119,7 @@ def decode_documents(docs: DataFrame, ranks: bytes, column: str = "token_ids") -
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoding(shared.value)
-        for lists in batches:
-            lists = lists.fill_null([])
+        for (lists,) in (part for batch in batches for part in slices((batch.fill_null([]),))):
             ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
             yield pa.array(
                 [encoder.decode_bytes(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])],
