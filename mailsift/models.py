@@ -4,7 +4,8 @@ Every save makes a new version, a folder with one Parquet table for each part of
 are named as in the data set, such as ``linear_models``, ``word_vectors`` and ``scored_mails``; so jobs
 that read these from a folder of tables can read them from a saved version as well. A version
 counts once its mark is written, which happens last; so a reader never sees half a model, and a save
-that fails leaves the version before it in use. Nothing is overwritten or removed.
+that fails leaves the version before it in use. Nothing is overwritten or removed. Fitted Spark ML
+models can be parts too.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ class SavedModel:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(table_path(self.folder, name))
 
+    def pipeline(self, name: str) -> PipelineModel:
+        return PipelineModel.load(f"{self.folder}/{name}")
+
 
 class ModelStore:
     """Named models below ``folder``; without one, below a fresh folder of the shared scratch root."""
@@ -37,12 +42,15 @@ class ModelStore:
         self.spark = spark
         self.folder = (folder or new_run_dir(spark, "models")).rstrip("/")
 
-    def save(self, name: str, **tables: DataFrame) -> SavedModel:
-        """Store all ``tables`` as the newest version of ``name`` and return it as stored."""
+    def save(self, name: str, **parts: DataFrame | PipelineModel) -> SavedModel:
+        """Store all ``parts`` as the newest version of ``name`` and return it as stored."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         saved = SavedModel(self.spark, f"{self.folder}/{name}/{version}")
-        for table, rows in tables.items():
-            rows.write.parquet(table_path(saved.folder, table))
+        for part, content in parts.items():
+            if isinstance(content, PipelineModel):
+                content.write().save(f"{saved.folder}/{part}")
+            else:
+                content.write.parquet(table_path(saved.folder, part))
         mark = self.spark.range(1).select(F.current_timestamp().alias("saved_at"))
         mark.coalesce(1).write.parquet(f"{self.folder}/{name}/complete/version={version}")
         return saved

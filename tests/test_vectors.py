@@ -1,8 +1,10 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
-from mailsift.operators import word2vec
+from mailsift.models import ModelStore
+from mailsift.operators import network, word2vec
 from mailsift.plans import corpus, vectors
 
 
@@ -14,8 +16,6 @@ def test_fitted_words_are_the_vocabulary(spark, sf_mid):
 
 
 def test_refit_is_reproducible(spark, sf_small):
-    from pyspark.sql import functions as F
-
     tokens = corpus.token_table(spark, sf_small).where(F.col("split") == "train")
 
     def fit_once():
@@ -36,3 +36,26 @@ def test_width_comparison_counts_cover_test_set(spark, sf_small):
     assert sorted(r.dim for r in rows) == [32, 64, 128]
     for r in rows:
         assert r.tn + r.fp + r.fn + r.tp == r.n_test
+
+
+def test_network_beats_guessing_and_can_be_loaded(spark, sf_small, tmp_path):
+    row = vectors.classify_mlp(spark, sf_small, str(tmp_path)).first()
+    assert 0 < row.train_loss < row.base_loss
+    assert row.tn + row.fp + row.fn + row.tp == row.n_test
+    later = ModelStore(spark.newSession(), str(tmp_path)).load("neural_network").pipeline("network")
+    assert later.stages[-1].numFeatures == 32
+
+
+def test_network_learns_what_no_line_can_separate(spark):
+    # Spam if both features agree; repeated rows count each.
+    rows = [(float(a == b), [float(a), float(b)]) for a in (0, 1) for b in (0, 1)] * 5
+    rows = spark.createDataFrame(rows + [(1.0, [0.0, 0.0])] * 3, "label double, features array<double>")
+    found = network.predict(rows.withColumn("split", F.lit("train")), network.fit(rows, 2)).collect()
+    assert all(r.label == r.prediction for r in found)
+    assert all(math.isfinite(r.loss) and 0 <= r.loss < math.log(2) for r in found)
+
+
+def test_network_needs_both_labels(spark):
+    rows = spark.createDataFrame([(0.0, [1.0]), (0.0, [2.0])], "label double, features array<double>")
+    with pytest.raises(ValueError, match="label 1.0"):
+        network.fit(rows, 1)
