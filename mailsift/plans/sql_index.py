@@ -50,6 +50,7 @@ def statements() -> dict[str, str]:
         "classify_unlabelled_mails": naive_bayes_sql.CLASSIFY_UNLABELLED_MAILS,
         "explain_decisions": naive_bayes_sql.EXPLAIN_DECISIONS,
         "choose_spam_threshold": evaluation_sql.CHOOSE_SPAM_THRESHOLD,
+        "run_live_filter": streams_sql.RUN_LIVE_FILTER,
         "stream_ingest_feed": streams_sql.STREAM_INGEST_FEED,
         "stream_featurize_feed": streams_sql.STREAM_FEATURIZE_FEED,
         "stream_score_feed": streams_sql.STREAM_SCORE_FEED,

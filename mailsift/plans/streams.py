@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mailsift.operators.linear import PASSIVE_AGGRESSIVE, PERCEPTRON, SGD
 from mailsift.session import new_run_dir
 from mailsift.streaming import jobs
+from mailsift.streaming.live_filter import LiveFilter
 
 
 def _root(spark: SparkSession, name: str, root: str | None) -> str:
@@ -83,3 +84,8 @@ def stream_training_scores(spark: SparkSession, tables_dir: str, root: str | Non
     root = _root(spark, "stream_training_scores", root)
     jobs.train_linear_stream(spark, tables_dir, root, tables_dir, PERCEPTRON, 32, **options)
     return jobs.training_scores(spark, root)
+
+
+def run_live_filter(spark: SparkSession, tables_dir: str, root: str | None = None, **options) -> DataFrame:
+    """How a filter fares that judges each day's records by what earlier days taught it."""
+    return LiveFilter(spark, tables_dir, _root(spark, "run_live_filter", root), **options).run()

@@ -6,6 +6,7 @@ A stream job's final tables must equal these whatever the micro-batch boundaries
 from __future__ import annotations
 
 from mailsift.plans.corpus_sql import embedded_cte, seq_dot, tokens_cte
+from mailsift.plans.evaluation_sql import COUNTS, RATIOS
 from mailsift.plans.feed_sql import DECODE_FEED, RECORDS_CTE
 from mailsift.plans.training_sql import _step
 
@@ -107,3 +108,36 @@ FROM walk WHERE rn = (SELECT max(rn) FROM walk)
 STREAM_TRAIN_PERCEPTRON = stream_train_sql("perceptron", 32)
 STREAM_TRAIN_SGD = stream_train_sql("sgd", 128)
 STREAM_TRAIN_PASSIVE_AGGRESSIVE = stream_train_sql("passive_aggressive", 32)
+
+RUN_LIVE_FILTER = f"""
+WITH {ACCEPTED_CTE},
+dated AS (SELECT *, CAST(timezone('UTC', received_at) AS DATE) AS day FROM stopped),
+known AS (
+  SELECT d.day, count(*) AS n_known, count(*) FILTER (WHERE label = 1) AS spam, count(*) FILTER (WHERE label = 0) AS ham
+  FROM (SELECT DISTINCT day FROM dated) d JOIN dated r ON r.stream = 'train' AND r.day < d.day
+  GROUP BY d.day HAVING spam > 0 AND ham > 0
+),
+counted AS (
+  SELECT day, u.term, count(*) FILTER (WHERE label = 1) AS spam, count(*) FILTER (WHERE label = 0) AS ham
+  FROM dated, unnest(stop_tokens) AS u(term) WHERE stream = 'train' GROUP BY day, u.term
+),
+terms AS (
+  SELECT k.day, term, sum(c.spam) AS spam, sum(c.ham) AS ham FROM known k JOIN counted c ON c.day < k.day GROUP BY k.day, term
+),
+sums AS (SELECT day, count(*) AS n_terms, sum(spam) AS spam, sum(ham) AS ham FROM terms GROUP BY day),
+odds AS (
+  SELECT day, term,
+    ln((t.spam + 1.0::DOUBLE) / (s.spam + n_terms)) - ln((t.ham + 1.0::DOUBLE) / (s.ham + n_terms)) AS weight
+  FROM terms t JOIN sums s USING (day)
+),
+words AS (
+  SELECT line_id, pos, day, label, unnest(CASE WHEN len(stop_tokens) = 0 THEN [NULL] ELSE stop_tokens END) AS term FROM dated
+),
+scored AS (
+  SELECT day, label, (any_value(ln(k.spam::DOUBLE / k.ham)) + coalesce(sum(weight), 0) > 0)::INT::DOUBLE AS prediction
+  FROM words JOIN known k USING (day) LEFT JOIN odds USING (day, term) GROUP BY line_id, pos, day, label
+),
+c AS (SELECT day, {COUNTS} FROM scored GROUP BY day)
+SELECT day, n_known, coalesce(n_terms, 0)::BIGINT AS n_terms, tn, fp, fn, tp, {RATIOS}
+FROM c JOIN known USING (day) LEFT JOIN sums USING (day)
+"""
