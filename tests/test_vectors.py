@@ -25,6 +25,14 @@ def test_refit_is_reproducible(spark, sf_small):
     assert fit_once() == fit_once()
 
 
+def test_training_is_shared_out_among_the_cores(spark):
+    """Each task still gets enough tokens to learn from, and small corpora stay whole."""
+    mails = spark.range(4).select(F.array_repeat(F.lit("a"), 1_000_000).alias("stop_tokens"))
+    assert word2vec.training_partitions(mails, "stop_tokens") == 2
+    assert word2vec.training_partitions(mails.limit(1), "stop_tokens") == 1
+    assert word2vec.training_partitions(mails.limit(0), "stop_tokens") == 1
+
+
 def test_empty_vocabulary_fails_clearly(spark):
     df = spark.createDataFrame([(["a", "b"],), (["c"],)], "stop_tokens array<string>")
     with pytest.raises(word2vec.EmptyVocabularyError):
