@@ -4,7 +4,7 @@ from zlib import crc32
 import numpy as np
 
 from mailsift.llm import toxicity
-from mailsift.llm.convolution import BLOCK_WORDS, Classifier, WordCodes, word_codes
+from mailsift.llm.convolution import BLOCK_WORDS, Classifier, Learner, WordCodes, word_codes
 
 
 def made_up(n=600):
@@ -27,7 +27,7 @@ def test_held_out_accuracy_and_odd_rows(spark):
            (9002, "word " * (2 * BLOCK_WORDS) + "zorkels", "yy", 0.0)]
     frame = spark.createDataFrame(docs + odd, "doc_id long, text string, lang string, SCORE double")
     marks = spark.createDataFrame(labels + [(9001, None), (None, 1)], "doc_id long, toxic int")
-    model = toxicity.fit(frame, marks, per_label=150, steps=150)
+    model = toxicity.fit(frame, marks, steps=150)
     out = toxicity.score(frame, model).select("*", toxicity.held_out().alias("held_out")).collect()
     assert len(out) == len(docs) + len(odd)
     truth = dict(labels)
@@ -38,6 +38,23 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert next(r.rejected for r in out if r.doc_id == 9002)  # its last word decides
 
 
+def test_every_labelled_document_is_learnt_from(spark):
+    """However long the texts are, and however many. The words are invented."""
+    docs = [(i, "word " * 20_001 + ("zorkel" if i % 3 == 0 else "fine"), "xx") for i in range(60)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, lang string")
+    marks = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(60)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in toxicity.score(frame, toxicity.fit(frame, marks, steps=40)).collect()}
+    assert min(scores[i] for i in range(0, 60, 3)) > max(s for i, s in scores.items() if i % 3)
+
+    # Both labels come up in every batch, and no text is left out.
+    seen = []
+    learner = Learner.start()
+    learner.step = lambda texts, labels: seen.append(([int(t[0]) for t in texts], labels.mean()))
+    learner.learn((np.array([i], np.uint32), int(i % 10 == 0)) for i in range(5000))
+    assert {i for texts, _ in seen for i in texts} == set(range(5000))
+    assert all(share == 0.5 for _, share in seen[1:-1])
+
+
 def test_without_labels_or_documents(spark):
     frame = spark.createDataFrame([(1, "a b", "xx")], "doc_id long, text string, lang string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
