@@ -149,12 +149,13 @@ class FeedStream:
 def read_latest(spark: SparkSession, path: str) -> DataFrame | None:
     """A stream table with, per epoch, only its newest committed attempt; None if empty.
 
-    The (epoch, newest attempt) pairs form a small table with one row per micro-batch."""
+    The (epoch, newest attempt) pairs form a small table with one row per micro-batch, so it goes to
+    the rows; dealt out by epoch, all rows of a large micro-batch would meet in one task."""
     df = read_if_written(spark.read, path)
     if df is None:
         return None
     newest = df.groupBy("epoch").agg(F.max("attempt").alias("attempt"))
-    return df.join(newest, ["epoch", "attempt"], "left_semi").drop("attempt")
+    return df.join(F.broadcast(newest), ["epoch", "attempt"], "left_semi").drop("attempt")
 
 
 def landed(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ from mailsift.plans import feed as feed_plans
 from mailsift.sources import feed as feed_source
 from mailsift.sources import tables
 from mailsift.streaming import jobs
+from mailsift.streaming.feed import read_latest
 
 
 def _write_parts(src_dir, parts):
@@ -198,6 +199,18 @@ def test_replayed_epoch_supersedes_without_deleting(spark, tmp_path):
     assert os.path.isdir(str(tmp_path / "root" / "t" / "epoch=0" / "attempt=a0001"))
 
 
+def test_rows_of_one_micro_batch_stay_spread_when_read(spark, tmp_path):
+    spark.range(10).withColumns({"epoch": F.lit(0), "attempt": F.lit("a1")}).write.partitionBy("epoch", "attempt").parquet(f"{tmp_path}/rows")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        stored = read_latest(spark, f"{tmp_path}/rows")
+        assert "SortMergeJoin" not in stored._jdf.queryExecution().executedPlan().toString()
+        assert stored.count() == 10
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_table_stored_as_a_folder_is_read(spark, sf_mid, feed_table, tmp_path):
     folder = tmp_path / "tables"
     _write_parts(str(folder / "mail_lines.parquet"), _split(feed_table, 3))
