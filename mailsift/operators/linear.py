@@ -49,6 +49,7 @@ PA_C = 1.0
 
 # Bytes of training rows one chunk task sorts and streams.
 CHUNK_BYTES = 256 * 1024 * 1024
+FILES_PER_CHUNK = 16
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("batch_date", T.DateType()),
@@ -352,8 +353,8 @@ def _snapshots_so_far(spark: SparkSession, snapshot_dir: str | None) -> DataFram
     return read_if_written(spark.read.schema(SNAPSHOT_SCHEMA), snapshot_dir)
 
 
-def _chunked(spark: SparkSession, rows: DataFrame, order: list[str], row_bytes: int,
-             job: str) -> tuple[DataFrame, int]:
+def chunked(spark: SparkSession, rows: DataFrame, order: list[str], row_bytes: int,
+            job: str) -> tuple[DataFrame, int]:
     """Rows tagged with ``chunk``: consecutive ranges of the training order, each small
     enough for one task.  A single chunk needs no staging; several are range-partitioned
     and written once, so each chunk job reads only its own files."""
@@ -363,7 +364,8 @@ def _chunked(spark: SparkSession, rows: DataFrame, order: list[str], row_bytes:
         return rows.withColumn("chunk", F.lit(0)), 1
     path = f"{new_run_dir(spark, job)}/rows"
     staged = rows.repartitionByRange(chunks, *order).withColumn("chunk", F.spark_partition_id())
-    staged.write.partitionBy("chunk").parquet(path)
+    # Several files for each chunk, so that work before the learner can share it out.
+    staged.write.option("maxRecordsPerFile", math.ceil(n / chunks / FILES_PER_CHUNK)).partitionBy("chunk").parquet(path)
     return spark.read.parquet(path), chunks
 
 
@@ -413,7 +415,7 @@ def train_linear(
     if shards > 1:
         return _train_sharded(spark, rows.select(*cols), learner, dim, shards, state,
                               snapshot_dir, order, row_bytes, sparse)
-    staged, chunks = _chunked(spark, rows.select(*cols), order, row_bytes, "linear_rows")
+    staged, chunks = chunked(spark, rows.select(*cols), order, row_bytes, "linear_rows")
 
     blob = pickle.dumps(state)
     for k in range(chunks):

@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailsift.operators.linear import pass_dense
+from mailsift.operators.linear import chunked, pass_dense
 from mailsift.session import ship_package
 
 #: Rows scored at once; their margins under every model are held together.
@@ -64,25 +64,38 @@ def train_without_folds(rows: DataFrame, settings: list[tuple[str, float | None]
     """One model for every setting and fold, trained on the rows of all other folds.
 
     ``settings`` are pairs of a learner and its parameter.  ``rows`` has ``fold``, ``batch_date``,
-    ``mail_id``, ``label`` and ``features``, and each model takes them by date and id.  Every model
-    is one task that streams its rows; the tasks run side by side.  Returns ``setting`` (its place
-    in the list), ``fold``, ``weights`` and ``intercept``.
+    ``mail_id``, ``label`` and ``features``, and each model takes them by date and id.  The models
+    learn side by side, one task each, from one chunk of the rows after another; so no task reads
+    more than a chunk, and only the models travel between chunks.  Returns ``setting`` (its place in
+    the list), ``fold``, ``weights`` and ``intercept``.
     """
-    ship_package(rows.sparkSession)
-    tasks = len(settings) * folds
+    spark = rows.sparkSession
+    ship_package(spark)
+    tasks, order = len(settings) * folds, ["batch_date", "mail_id"]
     others = F.filter(F.sequence(F.lit(0), F.lit(tasks - 1)), lambda task: task % folds != F.col("fold"))
-    copies = rows.select(F.explode(others).alias("task"), "batch_date", "mail_id", "label", "features")
-    ordered = copies.repartitionById(tasks, F.col("task")).sortWithinPartitions("task", "batch_date", "mail_id")
+    staged, chunks = chunked(spark, rows.select("fold", *order, "label", "features"), order, 64 + 8 * dim, "trial_rows")
+    known = {}
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        task, w, b, t = None, np.zeros(dim), 0.0, 1
+        task = None
         for batch in batches:
             if len(batch):
-                task = int(batch["task"].iloc[0])
+                if task is None:
+                    task = int(batch["task"].iloc[0])
+                    weights, b, t = known.get(task, (np.zeros(dim), 0.0, 1))
+                    w = np.array(weights, dtype=np.float64)
                 learner, param = settings[task // folds]
                 y = 2 * batch["label"].to_numpy(float) - 1
                 w, b, t = pass_dense(learner, w, b, t, _matrix(batch["features"], dim), y, param)
         if task is not None:
-            yield pd.DataFrame({"setting": [task // folds], "fold": [task % folds], "weights": [w], "intercept": [b]})
-
-    return ordered.mapInPandas(fit, "setting int, fold int, weights array<double>, intercept double")
+            yield pd.DataFrame({"task": [task], "weights": [w], "intercept": [b], "t": [t]})
+
+    for k in range(chunks):
+        copies = staged.where(F.col("chunk") == k).select(F.explode(others).alias("task"), *order, "label", "features")
+        ordered = copies.repartitionById(tasks, F.col("task")).sortWithinPartitions("task", *order)
+        learnt = ordered.mapInPandas(fit, "task int, weights array<double>, intercept double, t long").collect()
+        known |= {r.task: (r.weights, r.intercept, r.t) for r in learnt}
+    return spark.createDataFrame(
+        [(task // folds, task % folds, w, b) for task, (w, b, _) in sorted(known.items())],
+        "setting int, fold int, weights array<double>, intercept double",
+    )

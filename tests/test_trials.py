@@ -68,6 +68,21 @@ def test_each_setting_trains_without_its_fold(spark):
         assert np.allclose(r.weights, w) and r.intercept == pytest.approx(b)
 
 
+def test_models_learn_the_same_in_chunks(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    rows = [(i % 5, i // 7, i, float(i % 3 == 0), rng.normal(size=3).tolist()) for i in range(200)]
+    frame = spark.createDataFrame(rows, "fold int, batch_date int, mail_id long, label double, features array<double>")
+    train = lambda: sorted(model_trials.train_without_folds(frame, trials.SETTINGS, 5, 3).collect())
+    whole = train()
+    monkeypatch.setattr(linear, "CHUNK_BYTES", 6000)
+    sizes = []
+    original = model_trials.chunked
+    monkeypatch.setattr(model_trials, "chunked", lambda *a: sizes.append(original(*a)) or sizes[-1])
+    assert train() == whole
+    staged, chunks = sizes[0]
+    assert chunks == 3 and max(r["count"] for r in staged.groupBy("chunk").count().collect()) < 120
+
+
 def test_tuning_judges_every_training_mail_once(spark, sf_mid):
     found = trials.tune_linear_models(spark, sf_mid).orderBy("place").collect()
     n = training.feature_table(spark, sf_mid, 32).where("split = 'train'").count()
