@@ -56,7 +56,7 @@ def assemble_tfidf_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _tfidf_rows(spark: SparkSession, ft: FrozenTerms) -> DataFrame:
     """Every labelled mail's frozen TF-IDF vector, written once for all learning steps."""
     rows = terms.sparse_tfidf_rows(ft.tokens, ft.vocab, ft.idf, ["split", "batch_date", "label"])
-    return materialize(spark, rows, "tfidf_rows", partition_by=["split"])
+    return materialize(spark, rows, "tfidf_rows")
 
 
 def _train_tfidf(spark: SparkSession, ft: FrozenTerms, rows: DataFrame, snapshot_dir=None):

@@ -27,7 +27,7 @@ def feature_table(spark: SparkSession, tables_dir: str, dim: int) -> DataFrame:
     feats = corpus.featurize(
         tables.mails(spark, tables_dir), tables.word_vectors(spark, tables_dir), dim
     ).select("mail_id", "split", "label", "batch_date", "features")
-    return materialize(spark, feats, f"features_{dim}", partition_by=["split"])
+    return materialize(spark, feats, f"features_{dim}")
 
 
 def _train(feats: DataFrame, learner: str, dim: int, shards: int = 1,

@@ -43,6 +43,17 @@ def test_vocabulary_cap_keeps_most_frequent(spark):
     assert got == [("c", 0), ("b", 1)]
 
 
+def test_tokens_are_stored_without_sorting_them(spark, sf_small, monkeypatch):
+    from mailsift import store
+    from mailsift.plans import corpus
+
+    layouts = []
+    monkeypatch.setattr(corpus, "materialize", lambda *args, **options: layouts.append(options) or store.materialize(*args, **options))
+    stored = corpus.stored_tokens(spark, sf_small)
+    assert not layouts[0].get("partition_by")
+    assert stored.count() == corpus.token_table(spark, sf_small).count()
+
+
 def test_encoding_comparison_agrees_with_training_jobs(spark, sf_mid):
     from mailsift.plans import training
 
