@@ -8,24 +8,36 @@ every lookup table broadcast here.  Sparse vectors are carried as sorted ``indic
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mailsift.operators.ranking import global_rank
+from mailsift.session import ship_package
 
 VOCAB_CAP = 262144
 # Largest vocabulary lookup shipped to every executor; bigger ones are joined by shuffle.
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
+_VECTOR = T.StructType([
+    T.StructField("indices", T.ArrayType(T.IntegerType())),
+    T.StructField("values", T.ArrayType(T.DoubleType())),
+])
+
 
 def bounded_broadcast(lookup: DataFrame, text_col: str = "term") -> DataFrame:
-    """Broadcast ``lookup`` when its size, measured, fits :data:`MAX_BROADCAST_BYTES`.
+    """Broadcast ``lookup`` when its size, measured, fits :data:`MAX_BROADCAST_BYTES`."""
+    return F.broadcast(lookup) if text_bytes(lookup, text_col) <= MAX_BROADCAST_BYTES else lookup
+
 
-    The term count is capped, but a term's length is not, so the bytes are summed first."""
-    size = lookup.agg(
+def text_bytes(lookup: DataFrame, text_col: str = "term") -> int:
+    """The size of ``lookup``: the term count is capped, but a term's length is not."""
+    return lookup.agg(
         F.coalesce(F.sum(F.octet_length(text_col) + F.lit(32)), F.lit(0))
     ).first()[0]
-    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else lookup
 
 
 def term_vocabulary(train_tokens: DataFrame, cap: int = VOCAB_CAP) -> DataFrame:
@@ -92,13 +104,52 @@ def sparse_tfidf_rows(tokens: DataFrame, vocab: DataFrame, idf: DataFrame,
     """One row per mail with ``keep`` columns and its TF-IDF vector as sorted
     ``indices`` / ``values``.  Mails without vocabulary terms get empty arrays.
 
-    Columns that depend only on the mail ride along in the grouping keys, so no join back
-    to the mail table is needed.
+    Every mail is counted where it is read, so no token is shuffled; only a vocabulary too
+    large to ship is joined instead.
     """
     key = key or ["mail_id"]
-    lookup = bounded_broadcast(
-        vocab.select("term", "term_index").join(idf.select("term_index", "idf"), "term_index")
+    lookup = vocab.select("term", "term_index").join(idf.select("term_index", "idf"), "term_index")
+    if text_bytes(lookup) > MAX_BROADCAST_BYTES:
+        return sparse_rows_by_join(tokens, lookup, keep, key)
+    spark = tokens.sparkSession
+    ship_package(spark)
+    known = lookup.toPandas().sort_values("term_index")
+    shared = spark.sparkContext.broadcast(
+        (known["term"].tolist(), known["term_index"].to_numpy(), known["idf"].to_numpy())
     )
+    kept = tokens.select(*key, *keep)
+    schema = T.StructType([*kept.schema.fields, *_VECTOR.fields])
+    return tokens.select(*key, *keep, "stop_tokens").mapInArrow(_count_terms(shared), schema)
+
+
+def _count_terms(shared):
+    """Replace ``stop_tokens``, the last column, by each row's sorted indices and weights."""
+    def run(batches):
+        words, term_index, idf = shared.value
+        for batch in batches:
+            tokens = batch.column(batch.num_columns - 1)
+            flat = tokens.flatten()
+            place = pc.fill_null(pc.index_in(flat, value_set=pa.array(words, flat.type)), -1).to_numpy()
+            lengths = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy()
+            row = np.repeat(np.arange(len(tokens)), lengths)
+            size = max(1, len(words))
+            entries, count = np.unique((row * size + place)[place >= 0], return_counts=True)
+            row, place = np.divmod(entries, size)
+            starts = pa.array(np.searchsorted(row, np.arange(len(tokens) + 1)), pa.int32())
+            vector = [pa.array(term_index[place], pa.int32()), pa.array(count * idf[place], pa.float64())]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:-1], *[pa.ListArray.from_arrays(starts, part) for part in vector]],
+                names=[*batch.schema.names[:-1], *_VECTOR.names],
+            )
+    return run
+
+
+def sparse_rows_by_join(tokens: DataFrame, lookup: DataFrame, keep: list[str], key: list[str]) -> DataFrame:
+    """:func:`sparse_tfidf_rows` for a ``lookup`` (term, term_index, idf) too large to ship.
+
+    Columns that depend only on the mail ride along in the grouping keys, so no join back
+    to the mail table is needed.
+    """
     exploded = tokens.select(*key, *keep, F.explode_outer("stop_tokens").alias("term"))
     counted = (
         exploded.join(lookup, "term", "left")

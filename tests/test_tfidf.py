@@ -43,6 +43,21 @@ def test_vocabulary_cap_keeps_most_frequent(spark):
     assert got == [("c", 0), ("b", 1)]
 
 
+def test_vectors_are_counted_without_moving_tokens(spark):
+    docs = spark.createDataFrame(
+        [(1, "train", ["win", "", "cash", "new", "win"]), (2, "test", ["new"]), (3, "test", []), (4, None, None)],
+        "mail_id long, split string, stop_tokens array<string>",
+    )
+    vocab = spark.createDataFrame([("cash", 0), ("win", 1), ("", 2)], "term string, term_index int")
+    idf = spark.createDataFrame([(0, 0.5), (1, 1.5), (2, 0.0)], "term_index int, idf double")
+    rows = terms.sparse_tfidf_rows(docs, vocab, idf, ["split"])
+    assert "Exchange" not in rows._jdf.queryExecution().executedPlan().toString()
+    got = sorted(map(tuple, rows.collect()))
+    assert got == [(1, "train", [0, 1, 2], [0.5, 3.0, 0.0]), (2, "test", [], []), (3, "test", [], []), (4, None, [], [])]
+    joined = terms.sparse_rows_by_join(docs, vocab.join(idf, "term_index"), ["split"], ["mail_id"])
+    assert sorted(map(tuple, joined.collect())) == got
+
+
 def test_tokens_are_stored_without_sorting_them(spark, sf_small, monkeypatch):
     from mailsift import store
     from mailsift.plans import corpus
