@@ -59,13 +59,16 @@ def test_vectors_are_counted_without_moving_tokens(spark):
 
 
 def test_tokens_are_stored_without_sorting_them(spark, sf_small, monkeypatch):
-    from mailsift import store
+    from pyspark.sql import DataFrameWriter
+
     from mailsift.plans import corpus
 
-    layouts = []
-    monkeypatch.setattr(corpus, "materialize", lambda *args, **options: layouts.append(options) or store.materialize(*args, **options))
+    setting, during, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.parquet
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args: during.append(int(spark.conf.get(setting))) or write(*args))
     stored = corpus.stored_tokens(spark, sf_small)
-    assert not layouts[0].get("partition_by")
+    # Room for the files of both splits; without it, each task sorts its rows by split.
+    assert during[0] >= 2 and spark.conf.get(setting) == before
     assert stored.count() == corpus.token_table(spark, sf_small).count()
 
 
