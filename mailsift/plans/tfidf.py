@@ -84,7 +84,8 @@ def _evaluate(test: DataFrame, margin) -> DataFrame:
 def compare_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Perceptron on frozen word vectors (32) against frozen TF-IDF, same test mails."""
     run = new_run_dir(spark, "compare_encodings")
-    feats = feature_table(spark, tables_dir, 32)
+    ft = FrozenTerms(spark, tables_dir)
+    feats = feature_table(spark, tables_dir, 32, ft.tokens)
     wv_snaps = linear.train_linear(feats.where(F.col("split") == "train"), PERCEPTRON, 32,
                                    snapshot_dir=f"{run}/snapshots/word_vectors")
     w, b, _, _ = linear.final_model(wv_snaps)
@@ -92,7 +93,6 @@ def compare_encodings(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_test"), *confusion_aggs()
     ).withColumn("encoding", F.lit("word_vectors"))
 
-    ft = FrozenTerms(spark, tables_dir)
     rows = _tfidf_rows(spark, ft)
     _train, snaps = _train_tfidf(spark, ft, rows, snapshot_dir=f"{run}/snapshots/tfidf")
     tw, tb, _, _ = linear.final_model(snaps)

@@ -20,12 +20,13 @@ ORIGINAL_WIDTH = {SGD: 128, PERCEPTRON: 32, PASSIVE_AGGRESSIVE: 32}
 REPORT_COLUMNS = ["batch_date", "n_rows", "weights", "intercept", "steps", "train_accuracy"]
 
 
-def feature_table(spark: SparkSession, tables_dir: str, dim: int) -> DataFrame:
+def feature_table(spark: SparkSession, tables_dir: str, dim: int, tokens: DataFrame | None = None) -> DataFrame:
     """Labelled mails with batch_date and frozen width-``dim`` features, written once per call.
 
-    Training and scoring read the features several times."""
+    Training and scoring read the features several times.  ``tokens`` may supply the mails already
+    tokenised."""
     feats = corpus.featurize(
-        tables.mails(spark, tables_dir), tables.word_vectors(spark, tables_dir), dim
+        tables.mails(spark, tables_dir), tables.word_vectors(spark, tables_dir), dim, tokens
     ).select("mail_id", "split", "label", "batch_date", "features")
     return materialize(spark, feats, f"features_{dim}", partition_by=["split"])
 

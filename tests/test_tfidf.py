@@ -83,6 +83,15 @@ def test_encoding_comparison_agrees_with_training_jobs(spark, sf_mid):
     assert tf.n_test == wv.n_test == tf.tn + tf.fp + tf.fn + tf.tp
 
 
+def test_encoding_comparison_tokenises_the_mails_once(spark, sf_small, monkeypatch):
+    from mailsift.operators import corpus
+
+    calls, tokenise = [], corpus.with_tokens
+    monkeypatch.setattr(corpus, "with_tokens", lambda *args: calls.append(args) or tokenise(*args))
+    assert tfidf.compare_encodings(spark, sf_small).count() == 2
+    assert len(calls) == 1
+
+
 def test_scores_with_a_full_vocabulary(spark):
     from mailsift.operators import linear
 
