@@ -1,8 +1,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from mailsift.plans import corpus, corpus_sql
+from mailsift.sources import tables
 from tests.compare import assert_matches_sql
 
 CASES = [
@@ -39,3 +41,21 @@ def test_jobs_see_rows_added_to_a_table(spark, sf_small, tmp_path):
     after = [job(spark, str(tmp_path)).count() for job in (corpus.text_length, corpus.tokenize_mails)]
     assert before[0] == before[1] < after[0] == after[1]
     assert after[0] == corpus.text_length(spark, sf_small).count()
+
+
+def test_a_file_of_one_row_group_is_spread_over_the_cores(spark, tmp_path):
+    """One task reads a whole row group, however many partitions its file is cut into."""
+    rows = spark.range(4000).select(F.col("id").alias("mail_id"), F.sha2(F.col("id").cast("string"), 256).alias("body"))
+    rows.coalesce(1).write.parquet(f"{tmp_path}/mails.parquet")
+    settings = {"spark.sql.files.maxPartitionBytes": "8k", "spark.sql.files.openCostInBytes": "1k"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        mails = tables.mails(spark, str(tmp_path))
+        sizes = [r["count"] for r in mails.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 4000
+    assert max(sizes) < 1000
