@@ -375,7 +375,9 @@ def train_and_score(spark: SparkSession, source_dir: str, root: str, dim: int =
     if store.find("word_vectors") is None:
         fs = FeedStream(spark, source_dir, f"{root}/vectors", streams=("train",), **opts)
         fs.run(fs.land, "vectors")
-        fitted = word2vec.fit(_tokens(fs.table("records", fs.empty_records)), dim)
+        sentences = _tokens(fs.table("records", fs.empty_records)).select("stop_tokens")
+        # Fitting reads the tokens several times.
+        fitted = word2vec.fit(materialize(spark, sentences, "feed_tokens"), dim)
         store.save("word_vectors", word_vectors=word2vec.vector_table(fitted, dim))
     vectors = store.load("word_vectors").table("word_vectors")
 
