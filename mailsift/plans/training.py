@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mailsift.functions.metrics import confusion_aggs, ratio_columns
 from mailsift.operators import corpus, linear, snapshots
 from mailsift.operators.embedding import embed
-from mailsift.operators.linear import PASSIVE_AGGRESSIVE, PERCEPTRON, SGD, LinearState
+from mailsift.operators.linear import LEARNERS, PASSIVE_AGGRESSIVE, PERCEPTRON, SGD, LinearState
 from mailsift.plans.corpus import token_table
 from mailsift.session import new_run_dir
 from mailsift.sources import tables
@@ -61,10 +61,9 @@ def train_passive_aggressive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_linear_sharded(spark: SparkSession, tables_dir: str, shards: int = 4) -> DataFrame:
     """All three learners at width 32, four shards per batch mixed by row-weighted averaging."""
     feats = feature_table(spark, tables_dir, 32)
-    parts = [
-        _train(feats, learner, 32, shards=shards).withColumn("learner", F.lit(learner))
-        for learner in (SGD, PERCEPTRON, PASSIVE_AGGRESSIVE)
-    ]
+    parts = linear.side_by_side(
+        spark, lambda learner: _train(feats, learner, 32, shards=shards).withColumn("learner", F.lit(learner)), LEARNERS
+    )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -180,11 +179,15 @@ def compare_learners(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three learners as originally run (SGD 128-wide, others 32-wide) on one test set."""
     run = new_run_dir(spark, "compare_learners")
     feats = {d: feature_table(spark, tables_dir, d) for d in sorted(set(ORIGINAL_WIDTH.values()))}
+
+    def train(learner: str) -> DataFrame:
+        d = ORIGINAL_WIDTH[learner]
+        return linear.train_linear(feats[d].where(F.col("split") == "train"), learner, d,
+                                   snapshot_dir=f"{run}/snapshots/{learner}")
+
     parts = []
-    for learner in (SGD, PERCEPTRON, PASSIVE_AGGRESSIVE):
+    for learner, snaps in zip(LEARNERS, linear.side_by_side(spark, train, LEARNERS)):
         d = ORIGINAL_WIDTH[learner]
-        snaps = linear.train_linear(feats[d].where(F.col("split") == "train"), learner, d,
-                                    snapshot_dir=f"{run}/snapshots/{learner}")
         parts.append(_evaluate_final(snaps, feats[d].where(F.col("split") == "test"))
                      .withColumn("learner", F.lit(learner)).withColumn("dim", F.lit(d)))
     out = parts[0]
@@ -205,10 +208,13 @@ def compare_shard_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pass (one shard) upwards.  Width-32 stored word-vector features, daily batches."""
     run = new_run_dir(spark, "compare_shard_counts")
     feats = feature_table(spark, tables_dir, 32)
+
+    def train(shards: int) -> DataFrame:
+        return linear.train_linear(feats.where(F.col("split") == "train"), PERCEPTRON, 32,
+                                   shards=shards, snapshot_dir=f"{run}/snapshots/{shards}")
+
     parts = []
-    for s in SHARD_COUNTS:
-        snaps = linear.train_linear(feats.where(F.col("split") == "train"), PERCEPTRON, 32,
-                                    shards=s, snapshot_dir=f"{run}/snapshots/{s}")
+    for s, snaps in zip(SHARD_COUNTS, linear.side_by_side(spark, train, SHARD_COUNTS)):
         parts.append(_evaluate_final(snaps, feats.where(F.col("split") == "test"))
                      .withColumn("shards", F.lit(s)))
     out = parts[0]

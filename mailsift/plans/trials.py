@@ -32,11 +32,16 @@ def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality on the test mails after each daily batch, for the three learners as originally run."""
     run = new_run_dir(spark, "learning_curve")
     feats = {dim: feature_table(spark, tables_dir, dim) for dim in sorted(set(ORIGINAL_WIDTH.values()))}
+
+    def train(learner: str) -> DataFrame:
+        dim = ORIGINAL_WIDTH[learner]
+        return linear.train_linear(feats[dim].where(F.col("split") == "train"), learner, dim,
+                                   snapshot_dir=f"{run}/snapshots/{learner}")
+
     curves = []
-    for learner, dim in ORIGINAL_WIDTH.items():
+    for learner, saved in zip(linear.LEARNERS, linear.side_by_side(spark, train, linear.LEARNERS)):
+        dim = ORIGINAL_WIDTH[learner]
         rows = feats[dim]
-        saved = linear.train_linear(rows.where(F.col("split") == "train"), learner, dim,
-                                    snapshot_dir=f"{run}/snapshots/{learner}")
         models = saved.withColumn("model", F.unix_date("batch_date").cast("long"))
         counts = model_trials.confusion_by_model(rows.where(F.col("split") == "test"), models, dim)
         curves.append(models.join(counts, "model").select(

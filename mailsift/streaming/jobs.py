@@ -387,8 +387,7 @@ def train_and_score(spark: SparkSession, source_dir: str, root: str, dim: int =
     def train(batch: DataFrame, epoch: int) -> None:
         rows = emb.apply(_tokens(fs.land(batch, epoch)), key=RECORD_KEY)
         fs.write_epoch(rows.select(*ORDER_KEY, "label", "features"), "train_rows", epoch)
-        for learner in learners:
-            _fold(fs, epoch, learner, dim, f"snapshots_{learner}")
+        linear.side_by_side(spark, lambda learner: _fold(fs, epoch, learner, dim, f"snapshots_{learner}"), learners)
 
     fs.run(train, "training")
     models = [linear.stored_model(fs.read(f"snapshots_{x}"), x, dim, F.col("epoch")) for x in learners]

@@ -1,10 +1,11 @@
 import math
+import threading
 
 import pytest
 from pyspark.sql import functions as F
 
 from mailsift.models import ModelStore
-from mailsift.operators import network, word2vec
+from mailsift.operators import linear, network, word2vec
 from mailsift.plans import corpus, vectors
 
 
@@ -46,6 +47,20 @@ def test_width_comparison_counts_cover_test_set(spark, sf_small):
         assert r.tn + r.fp + r.fn + r.tp == r.n_test
 
 
+def test_learners_do_not_wait_for_each_other(spark, sf_small, monkeypatch):
+    # No training goes on until all three have begun.
+    begun, train = threading.Barrier(3, timeout=60), linear.train_linear
+
+    def together(*args, **options):
+        begun.wait()
+        return train(*args, **options)
+
+    monkeypatch.setattr(linear, "train_linear", together)
+    rows = vectors.classify_with_learned_vectors(spark, sf_small).collect()
+    assert sorted(r.learner for r in rows) == sorted(linear.LEARNERS)
+    assert all(r.tn + r.fp + r.fn + r.tp == r.n_test > 0 for r in rows)
+
+
 def test_network_beats_guessing_and_can_be_loaded(spark, sf_small, tmp_path):
     row = vectors.classify_mlp(spark, sf_small, str(tmp_path)).first()
     assert 0 < row.train_loss < row.base_loss
